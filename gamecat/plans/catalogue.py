@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamecat.functions.platforms import PLATFORM_REQUESTS, platform_label, supports
 from gamecat.operators.ranking import by_recommendations, top_k, top_k_per_group, with_global_position
-from gamecat.plans.common import valid_listings
+from gamecat.plans.common import PLATFORM_LABEL_SQL, VALID_LISTINGS_SQL, valid_listings
 
 
 def most_recommended(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -170,3 +170,74 @@ def approx_price_quantiles_by_score(spark: SparkSession, data_dir: str, accuracy
     return prices.groupBy("metacritic").agg(F.count(F.lit(1)).alias("n_prices"), q.alias("q")).select(
         "metacritic", "n_prices", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports above.
+# ---------------------------------------------------------------------------
+
+_V = f"WITH valid AS ({VALID_LISTINGS_SQL}) "
+_REC_ORDER = "recommendationcount DESC, row_no DESC"
+
+MOST_RECOMMENDED_SQL = (
+    _V + f"SELECT CAST(row_number() OVER (ORDER BY {_REC_ORDER}) AS INTEGER) AS rank, row_no, "
+    f"responsename AS title, recommendationcount FROM valid QUALIFY rank <= 10"
+)
+
+MOST_RECOMMENDED_MAC_SQL = (
+    _V + ", kept AS (SELECT * FROM valid WHERE platformmac) "
+    f"SELECT CAST(row_number() OVER (ORDER BY {_REC_ORDER}) AS INTEGER) AS rank, row_no, responsename AS title, "
+    "platformwindows, platformlinux, platformmac, (SELECT count(*) FROM valid) AS n_valid, "
+    "(SELECT count(*) FROM kept) AS n_kept FROM kept QUALIFY rank <= 10"
+)
+
+AVG_SCORE_MAC_SQL = (
+    _V + "SELECT count(*) AS n_rows, CAST(sum(metacritic) AS BIGINT) AS score_sum, "
+    "CAST(sum(metacritic) AS DOUBLE) / nullif(count(*), 0) AS avg_score FROM valid WHERE platformmac"
+)
+
+AVG_SCORE_BY_PLATFORM_REQUEST_SQL = (
+    _V + ", req AS (SELECT * FROM (VALUES (false), (true)) a(pc), (VALUES (false), (true)) b(linux), "
+    "(VALUES (false), (true)) c(mac)) "
+    "SELECT pc, linux, mac, count(row_no) AS n_rows, CAST(sum(metacritic) AS BIGINT) AS score_sum, "
+    "CAST(sum(metacritic) AS DOUBLE) / nullif(count(row_no), 0) AS avg_score FROM req LEFT JOIN valid "
+    "ON (NOT pc OR platformwindows) AND (NOT linux OR platformlinux) AND (NOT mac OR platformmac) "
+    "GROUP BY pc, linux, mac"
+)
+
+PLATFORM_FILTER_COUNTS_SQL = (
+    _V + ", req AS (SELECT * FROM (VALUES (false), (true)) a(pc), (VALUES (false), (true)) b(linux), "
+    "(VALUES (false), (true)) c(mac)) "
+    "SELECT pc, linux, mac, count(row_no) AS n_kept FROM req LEFT JOIN valid "
+    "ON (NOT pc OR platformwindows) AND (NOT linux OR platformlinux) AND (NOT mac OR platformmac) "
+    "GROUP BY pc, linux, mac"
+)
+
+LISTINGS_PER_PLATFORM_LABEL_SQL = _V + f"SELECT {PLATFORM_LABEL_SQL} AS label, count(*) AS n_rows FROM valid GROUP BY 1"
+
+PLATFORM_LABEL_SCORE_SUMMARY_SQL = (
+    _V + f"SELECT {PLATFORM_LABEL_SQL} AS label, metacritic, count(*) AS n_rows, avg(priceinitial) AS avg_price, "
+    "avg(recommendationcount) AS avg_recs FROM valid GROUP BY 1, 2"
+)
+
+AVG_PRICE_BY_SCORE_SQL = _V + "SELECT metacritic, avg(priceinitial) AS avg_price FROM valid GROUP BY metacritic"
+
+PRICE_TOTALS_BY_SCORE_SQL = (
+    _V + "SELECT metacritic, count(*) AS n_rows, sum(priceinitial) AS price_sum, "
+    "sum(priceinitial) / count(*) AS avg_price FROM valid GROUP BY metacritic"
+)
+
+RECOMMENDATION_RANKING_SQL = (
+    _V + f"SELECT row_number() OVER (ORDER BY {_REC_ORDER}) AS position, row_no, recommendationcount FROM valid"
+)
+
+TOP_RECOMMENDED_PER_SCORE_SQL = (
+    _V + f"SELECT metacritic, CAST(row_number() OVER (PARTITION BY metacritic ORDER BY {_REC_ORDER}) AS INTEGER) "
+    "AS rank, row_no, responsename AS title, recommendationcount FROM valid QUALIFY rank <= 3"
+)
+
+TOP_RECOMMENDED_PER_PLATFORM_LABEL_SQL = (
+    _V + f", l AS (SELECT {PLATFORM_LABEL_SQL} AS label, * FROM valid) "
+    f"SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY {_REC_ORDER}) AS INTEGER) AS rank, "
+    "row_no, responsename AS title, recommendationcount FROM l QUALIFY rank <= 10"
+)

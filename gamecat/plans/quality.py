@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gamecat.operators import ingest as ingest_ops
 from gamecat.operators.sequence import with_predecessor
+from gamecat.plans.common import VALID_LISTINGS_SQL
 from gamecat.sources import tables
 
 
@@ -47,3 +48,38 @@ def late_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.where(F.col("crawled_at") < F.col("prev_crawled_at")).select(
         "row_no", "crawled_at", "prev_row_no", behind.alias("behind_us")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the delivery checks.
+# ---------------------------------------------------------------------------
+def _quarantine_sql() -> str:
+    from gamecat.plans.common import _sql_int, _sql_price
+    from gamecat.schema import INT_FIELDS, NUMERIC_FIELDS
+
+    parts = ", ".join(
+        f"CASE WHEN ({_sql_int(c) if c in INT_FIELDS else _sql_price(c)}) IS NULL THEN '{c}' END"
+        for c in NUMERIC_FIELDS
+    )
+    return (
+        f"SELECT row_no, crawled_at, bad_fields FROM (SELECT row_no, crawled_at, "
+        f"list_filter([{parts}], lambda x: x IS NOT NULL) AS bad_fields FROM game_features) WHERE len(bad_fields) > 0"
+    )
+
+
+# Rows that fail ingest, with the failing fields in column order.
+QUARANTINE_INVALID_LISTINGS_SQL = _quarantine_sql()
+
+DAILY_LISTING_COUNTS_SQL = (
+    f"WITH v AS (SELECT row_no FROM ({VALID_LISTINGS_SQL})) "
+    "SELECT CAST(timezone('UTC', crawled_at) AS DATE) AS day, count(*) AS n_rows, "
+    "count(v.row_no) AS n_valid, count(DISTINCT coalesce(responsename, chr(0) || 'null')) AS n_titles "
+    "FROM game_features g LEFT JOIN v USING (row_no) GROUP BY 1"
+)
+
+LATE_LISTING_ROWS_SQL = (
+    "SELECT row_no, crawled_at, prev_row_no, epoch_us(prev_crawled_at) - epoch_us(crawled_at) AS behind_us FROM "
+    "(SELECT row_no, crawled_at, lag(row_no) OVER (ORDER BY row_no) AS prev_row_no, "
+    "lag(crawled_at) OVER (ORDER BY row_no) AS prev_crawled_at FROM game_features) "
+    "WHERE crawled_at < prev_crawled_at"
+)

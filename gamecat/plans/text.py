@@ -19,7 +19,9 @@ from gamecat.functions.text import (
     count_content_tokens, has_all_tokens, has_token, is_stopword, rebuild_text, tokens,
 )
 from gamecat.operators.sketches import approx_distinct, frequent_items
-from gamecat.plans.common import Stopwords, load_stopword_set, valid_listings
+from gamecat.plans.common import (
+    PLATFORM_LABEL_SQL, STOPWORDS_SQL, TOKENS_SQL, VALID_LISTINGS_SQL, Stopwords, load_stopword_set, valid_listings,
+)
 from gamecat.sources import tables
 
 KEYWORDS = ("co-op", "story")
@@ -288,3 +290,114 @@ def word_stats_by_platform_label(spark: SparkSession, data_dir: str, min_price:
         F.count("detaileddescrip").alias("descriptions"),
         F.coalesce(F.sum("n_content"), F.lit(0)).cast("bigint").alias("words"),
     ).select("label", "kept_rows", "descriptions", "words", F.try_divide(F.col("words"), F.col("descriptions")).alias("words_per_description"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the text jobs. Tokens are unnested with their
+# positions and matched against the stopword table with a join.
+# ---------------------------------------------------------------------------
+_T = (
+    f"WITH valid AS ({VALID_LISTINGS_SQL}), stop AS ({STOPWORDS_SQL}), "
+    f"d AS (SELECT *, {TOKENS_SQL} AS tokens FROM valid), "
+    "e AS (SELECT row_no, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS position FROM d), "
+    "c AS (SELECT * FROM e WHERE lower(token) NOT IN (SELECT word FROM stop)) "
+)
+
+DESCRIPTION_TOKENS_SQL = f"WITH valid AS ({VALID_LISTINGS_SQL}) SELECT row_no, {TOKENS_SQL} AS tokens FROM valid"
+
+CONTENT_TOKEN_ROWS_SQL = _T + "SELECT row_no, CAST(position AS INTEGER) AS position, token FROM c"
+
+DESCRIPTION_TOKEN_STATS_SQL = (
+    _T + ", s AS (SELECT row_no, count(*) AS n_content FROM c GROUP BY row_no) "
+    "SELECT d.row_no, CAST(len(tokens) AS INTEGER) AS n_tokens, "
+    "CAST(len(tokens) - coalesce(n_content, 0) AS INTEGER) AS n_stopwords, "
+    "CAST(CASE WHEN tokens IS NOT NULL THEN coalesce(n_content, 0) END AS INTEGER) AS n_content, "
+    "CAST(len(list_filter(tokens, lambda x: x = '')) AS INTEGER) AS n_empty FROM d LEFT JOIN s USING (row_no)"
+)
+
+CLEAN_DESCRIPTIONS_SQL = (
+    _T + ", k AS (SELECT row_no, string_agg(token || ' ', '' ORDER BY position) AS cleaned FROM c GROUP BY row_no) "
+    "SELECT d.row_no, CASE WHEN tokens IS NOT NULL THEN coalesce(k.cleaned, '') END AS cleaned, "
+    "coalesce(list_contains(list_transform(tokens, lambda x: lower(x)), 'co-op'), false) AS has_coop, "
+    "coalesce(list_contains(list_transform(tokens, lambda x: lower(x)), 'story'), false) AS has_story "
+    "FROM d LEFT JOIN k USING (row_no)"
+)
+
+KEYWORD_DOC_COUNTS_BY_SCORE_SQL = (
+    f"WITH valid AS ({VALID_LISTINGS_SQL}), d AS (SELECT metacritic, {TOKENS_SQL} AS tokens FROM valid) "
+    "SELECT metacritic, count(*) AS n_rows, "
+    "count(*) FILTER (WHERE list_contains(list_transform(tokens, lambda x: lower(x)), 'co-op')) AS n_coop, "
+    "count(*) FILTER (WHERE list_contains(list_transform(tokens, lambda x: lower(x)), 'story')) AS n_story "
+    "FROM d GROUP BY metacritic"
+)
+
+DESCRIPTION_TERM_SEARCH_SQL = (
+    f"WITH valid AS ({VALID_LISTINGS_SQL}), d AS (SELECT row_no, responsename, {TOKENS_SQL} AS tokens FROM valid) "
+    "SELECT row_no, responsename AS title FROM d "
+    "WHERE list_contains(list_transform(tokens, lambda x: lower(x)), 'co-op') "
+    "AND list_contains(list_transform(tokens, lambda x: lower(x)), 'story')"
+)
+
+_TERMS = (
+    "terms AS (SELECT DISTINCT trim(lower(term), ' ') AS term FROM tracked_terms "
+    "WHERE term IS NOT NULL AND trim(lower(term), ' ') <> '')"
+)
+
+TRACKED_TERM_DOC_COUNTS_SQL = (
+    f"WITH valid AS ({VALID_LISTINGS_SQL}), {_TERMS}, "
+    f"d AS (SELECT row_no, list_transform({TOKENS_SQL}, lambda x: lower(x)) AS words FROM valid) "
+    "SELECT term, count(row_no) AS n_docs FROM terms LEFT JOIN d ON list_contains(words, term) GROUP BY term"
+)
+
+TRACKED_TERM_DOC_COUNTS_BY_PLATFORM_LABEL_SQL = (
+    f"WITH valid AS ({VALID_LISTINGS_SQL}), {_TERMS}, "
+    f"d AS (SELECT row_no, {PLATFORM_LABEL_SQL} AS label, list_transform({TOKENS_SQL}, lambda x: lower(x)) AS words "
+    "FROM valid) SELECT label, term, count(*) AS n_docs FROM terms JOIN d ON list_contains(words, term) "
+    "GROUP BY label, term"
+)
+
+CONTENT_WORD_FREQUENCIES_SQL = (
+    _T + "SELECT lower(token) AS word, count(*) AS n_occurrences, count(DISTINCT row_no) AS n_docs FROM c GROUP BY 1"
+)
+
+TOP_CONTENT_WORDS_SQL = (
+    _T + ", f AS (SELECT lower(token) AS word, count(*) AS n_occurrences FROM c GROUP BY 1) "
+    "SELECT CAST(row_number() OVER (ORDER BY n_occurrences DESC, word) AS INTEGER) AS rank, word, n_occurrences "
+    "FROM f QUALIFY rank <= 20"
+)
+
+_W = (
+    _T + ", n AS (SELECT row_no, count(*) AS n_content FROM c GROUP BY row_no), "
+    "r AS (SELECT d.*, CASE WHEN tokens IS NOT NULL THEN coalesce(n_content, 0) END AS n_content "
+    "FROM d LEFT JOIN n USING (row_no)) "
+)
+
+
+def _word_stats_sql(thresholds: list[float]) -> str:
+    values = ", ".join(f"({float(t)})" for t in thresholds)
+    return (
+        _W + f", t AS (SELECT * FROM (VALUES {values}) v(min_price)), "
+        "s AS (SELECT min_price, count(row_no) AS kept_rows, count(detaileddescrip) AS descriptions, "
+        "count(detaileddescrip) FILTER (WHERE platformmac) AS mac_descriptions, "
+        "CAST(coalesce(sum(n_content) FILTER (WHERE platformmac), 0) AS BIGINT) AS mac_words "
+        "FROM t LEFT JOIN r ON priceinitial >= min_price AND NOT isnan(priceinitial) GROUP BY min_price) "
+        "SELECT *, mac_words / nullif(descriptions, 0) AS words_per_description, "
+        "mac_words / nullif(mac_descriptions, 0) AS words_per_mac_description FROM s"
+    )
+
+
+WORD_STATS_BY_PRICE_THRESHOLD_SQL = _word_stats_sql(DEFAULT_THRESHOLDS)
+
+PRICED_DESCRIPTION_STATS_SQL = (
+    f"SELECT kept_rows, descriptions, mac_descriptions, mac_words, words_per_description, "
+    f"words_per_mac_description FROM ({_word_stats_sql([10.0])})"
+)
+
+WORD_STATS_BY_PLATFORM_LABEL_SQL = (
+    _W + f"SELECT {PLATFORM_LABEL_SQL} AS label, count(*) AS kept_rows, count(detaileddescrip) AS descriptions, "
+    "CAST(coalesce(sum(n_content), 0) AS BIGINT) AS words, "
+    "CAST(coalesce(sum(n_content), 0) AS DOUBLE) / nullif(count(detaileddescrip), 0) AS words_per_description "
+    "FROM r WHERE priceinitial >= 10 AND NOT isnan(priceinitial) GROUP BY 1"
+)
+
+LOAD_STOPWORDS_SQL = STOPWORDS_SQL

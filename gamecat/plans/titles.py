@@ -16,7 +16,7 @@ from gamecat.functions.text import contains_phrase
 from gamecat.operators.dedup import latest_per_key
 from gamecat.operators.ranking import by_recommendations, top_k, with_global_position
 from gamecat.operators.sketches import approx_distinct
-from gamecat.plans.common import valid_listings
+from gamecat.plans.common import VALID_LISTINGS_SQL, valid_listings
 from gamecat.schema import LISTING_FIELDS
 from gamecat.sources import tables
 
@@ -148,3 +148,70 @@ def repeated_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("row_no")).alias("row_nos"),
     )
     return groups.where(F.col("n_rows") >= 2).select("first_row_no", "n_rows", "row_nos")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the title jobs.
+# ---------------------------------------------------------------------------
+_V = f"WITH valid AS ({VALID_LISTINGS_SQL}) "
+_LATEST = "latest AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY responsename ORDER BY row_no DESC) = 1)"
+_REC_ORDER = "recommendationcount DESC, row_no DESC"
+
+LATEST_LISTING_PER_TITLE_SQL = (
+    _V + f", {_LATEST} SELECT responsename AS title, row_no, crawled_at, metacritic, recommendationcount, "
+    "priceinitial FROM latest"
+)
+
+COUNT_DISTINCT_TITLES_SQL = _V + "SELECT count(*) AS n_titles FROM (SELECT DISTINCT responsename FROM valid)"
+
+TITLE_LISTING_COUNTS_SQL = (
+    _V + "SELECT responsename AS title, count(*) AS n_rows, max(recommendationcount) AS max_recs, "
+    "min(row_no) AS first_row_no, max(row_no) AS last_row_no FROM valid GROUP BY responsename"
+)
+
+LISTINGS_BY_TITLE_SQL = (
+    _V + "SELECT responsename AS title, list(row_no ORDER BY row_no) AS row_nos FROM valid GROUP BY responsename"
+)
+
+TITLE_CASE_VARIANTS_SQL = (
+    "WITH t AS (SELECT responsename, count(*) AS n FROM game_features WHERE responsename IS NOT NULL "
+    "GROUP BY responsename) SELECT trim(lower(responsename), ' ') AS norm_title, count(*) AS n_variants, "
+    "list(responsename ORDER BY responsename) AS variants, sum(n)::BIGINT AS n_rows FROM t GROUP BY 1 "
+    "HAVING count(*) >= 2"
+)
+
+TOP_RECOMMENDED_UNIQUE_TITLES_SQL = (
+    _V + f", {_LATEST} SELECT CAST(row_number() OVER (ORDER BY {_REC_ORDER}) AS INTEGER) AS rank, "
+    "responsename AS title, row_no, recommendationcount FROM latest QUALIFY rank <= 10"
+)
+
+UNIQUE_TITLES_BY_REQUIREMENT_SQL = (
+    _V + ", m AS (SELECT * FROM valid WHERE coalesce(contains(lower(pcminreqstext), 'windows xp'), false)), "
+    "latest AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY responsename ORDER BY row_no DESC) = 1) "
+    f"SELECT row_number() OVER (ORDER BY {_REC_ORDER}) AS rank, responsename AS title, row_no, "
+    "recommendationcount FROM latest"
+)
+
+REQUIREMENT_TITLES_AFTER_DEDUP_SQL = (
+    _V + f", {_LATEST} SELECT row_number() OVER (ORDER BY {_REC_ORDER}) AS rank, responsename AS title, row_no, "
+    "recommendationcount FROM latest WHERE coalesce(contains(lower(pcminreqstext), 'windows xp'), false)"
+)
+
+REQUIREMENT_PHRASE_COUNTS_SQL = (
+    _V + ", p AS (SELECT * FROM (VALUES ('windows xp'), ('windows vista'), ('windows 7'), ('windows 10')) t(phrase)) "
+    "SELECT phrase, count(row_no) AS n_rows, count(DISTINCT coalesce(responsename, chr(0) || 'null')) "
+    "FILTER (WHERE row_no IS NOT NULL) AS n_titles "
+    "FROM p LEFT JOIN valid ON contains(lower(pcminreqstext), phrase) GROUP BY phrase"
+)
+
+
+def _repeated_listing_groups_sql() -> str:
+    cols = ", ".join(LISTING_FIELDS)
+    return (
+        f"SELECT min(row_no) AS first_row_no, count(*) AS n_rows, list(row_no ORDER BY row_no) AS row_nos "
+        f"FROM game_features GROUP BY {cols} HAVING count(*) >= 2"
+    )
+
+
+# Groups of rows with identical listing fields.
+REPEATED_LISTING_GROUPS_SQL = _repeated_listing_groups_sql()

@@ -1,0 +1,62 @@
+"""A keyed table kept as versioned Parquet snapshots under one folder.
+
+``upsert`` writes version ``n`` as the previous version merged with new rows
+(the latest row per key wins), to ``<path>/version=<n>``. Writing a version
+only reads older versions, so re-running the same version after a failure
+rewrites the same content: the step is idempotent and a restarted job
+never applies a change twice. Readers always pick the highest version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamecat.operators.dedup import latest_per_key
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions present under ``path`` (empty when the table does not exist yet)."""
+    try:
+        found = spark.read.parquet(path).select("version").distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted(int(r.version) for r in found)
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{path}/version={version}")
+
+
+def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Highest version (below ``before`` if given), or None when there is none."""
+    found = [v for v in versions(spark, path) if before is None or v < before]
+    return read_version(spark, path, found[-1]) if found else None
+
+
+def upsert(
+    spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column], version: int
+) -> DataFrame:
+    """Write ``version`` = latest row per key over the previous version and ``incoming``.
+
+    Rows are compared by ``order`` (first wins), so an older incoming row
+    never replaces a newer stored one.
+    """
+    current = read_latest(spark, path, before=version)
+    merged_input = incoming if current is None else current.unionByName(incoming)
+    merged = latest_per_key(merged_input, keys, order)
+    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return read_version(spark, path, version)
+
+
+def replace(spark: SparkSession, path: str, rows: DataFrame, version: int) -> DataFrame:
+    """Write ``rows`` as the whole content of ``version``."""
+    rows.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return read_version(spark, path, version)
+
+
+def with_source_rank(df: DataFrame, source: str, rank: int) -> DataFrame:
+    return df.withColumn("source", F.lit(source)).withColumn("source_rank", F.lit(rank))

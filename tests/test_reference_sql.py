@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gamecat.plans import catalogue, quality, text, titles
+from gamecat.plans import catalogue, quality, text, titles, updates
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
 CASES = {
@@ -57,6 +57,9 @@ CASES = {
     "quarantine_invalid_listings": (quality.quarantine_invalid_listings, quality.QUARANTINE_INVALID_LISTINGS_SQL),
     "daily_listing_counts": (quality.daily_listing_counts, quality.DAILY_LISTING_COUNTS_SQL),
     "late_listing_rows": (quality.late_listing_rows, quality.LATE_LISTING_ROWS_SQL),
+    "merge_listing_update": (updates.merge_listing_update, updates.MERGE_LISTING_UPDATE_SQL),
+    "listing_update_changes": (updates.listing_update_changes, updates.LISTING_UPDATE_CHANGES_SQL),
+    "new_titles_in_update": (updates.new_titles_in_update, updates.NEW_TITLES_IN_UPDATE_SQL),
 }
 
 

@@ -10,9 +10,9 @@ from gamecat.operators.ranking import by_recommendations, top_k, top_k_per_group
 from gamecat.plans.common import PLATFORM_LABEL_SQL, VALID_LISTINGS_SQL, valid_listings
 
 
-def most_recommended(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def most_recommended(spark: SparkSession, data_dir: str, k: int = 10, valid: DataFrame | None = None) -> DataFrame:
     """The k most recommended listings, numbered, ties to the later row."""
-    rows = valid_listings(spark, data_dir).select(
+    rows = valid_listings(spark, data_dir, valid=valid).select(
         "row_no", F.col("responsename").alias("title"), "recommendationcount"
     )
     return top_k(rows, by_recommendations(), k).select(
@@ -21,14 +21,15 @@ def most_recommended(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 
 def most_recommended_on_platform(
-    spark: SparkSession, data_dir: str, pc: bool = False, linux: bool = False, mac: bool = True, k: int = 10
+    spark: SparkSession, data_dir: str, pc: bool = False, linux: bool = False, mac: bool = True, k: int = 10,
+    valid: DataFrame | None = None,
 ) -> DataFrame:
     """Top k listings supporting every requested platform, with counts before and after the filter.
 
     Both counts come from one aggregation over the valid rows; the ranking
     is a top-k on the filtered rows. The two plans share the scan.
     """
-    valid = valid_listings(spark, data_dir)
+    valid = valid_listings(spark, data_dir, valid=valid)
     counts = valid.agg(
         F.count(F.lit(1)).alias("n_valid"), F.count_if(supports(pc, linux, mac)).alias("n_kept")
     )
@@ -46,10 +47,11 @@ def most_recommended_on_platform(
 
 
 def avg_score_on_platform(
-    spark: SparkSession, data_dir: str, pc: bool = False, linux: bool = False, mac: bool = True
+    spark: SparkSession, data_dir: str, pc: bool = False, linux: bool = False, mac: bool = True,
+    valid: DataFrame | None = None,
 ) -> DataFrame:
     """Row count, 64-bit critic-score sum and mean of rows supporting the requested platforms."""
-    kept = valid_listings(spark, data_dir).where(supports(pc, linux, mac))
+    kept = valid_listings(spark, data_dir, valid=valid).where(supports(pc, linux, mac))
     return kept.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("metacritic").cast("bigint")).alias("score_sum"),
@@ -115,15 +117,15 @@ def platform_label_score_summary(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def avg_price_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_score(spark: SparkSession, data_dir: str, valid: DataFrame | None = None) -> DataFrame:
     """Mean initial price per critic score (0 included). A NaN price makes its mean NaN."""
-    return valid_listings(spark, data_dir).groupBy("metacritic").agg(F.avg("priceinitial").alias("avg_price"))
+    return valid_listings(spark, data_dir, valid=valid).groupBy("metacritic").agg(F.avg("priceinitial").alias("avg_price"))
 
 
-def price_totals_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_totals_by_score(spark: SparkSession, data_dir: str, valid: DataFrame | None = None) -> DataFrame:
     """Row count, price total and mean from that total, per critic score."""
     return (
-        valid_listings(spark, data_dir)
+        valid_listings(spark, data_dir, valid=valid)
         .groupBy("metacritic")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("priceinitial").alias("price_sum"))
         .select("metacritic", "n_rows", "price_sum", F.try_divide(F.col("price_sum"), F.col("n_rows")).alias("avg_price"))

@@ -15,8 +15,12 @@ from gamecat.sources import tables
 MAX_INLINE_STOPWORDS = 100_000
 
 
-def valid_listings(spark: SparkSession, data_dir: str, table: str = tables.LISTINGS) -> DataFrame:
-    """Typed listings that pass ingest."""
+def valid_listings(
+    spark: SparkSession, data_dir: str, table: str = tables.LISTINGS, valid: DataFrame | None = None
+) -> DataFrame:
+    """Typed listings that pass ingest (or ``valid`` when already ingested)."""
+    if valid is not None:
+        return valid
     return ingest(tables.raw_listings(spark, data_dir, table))
 
 

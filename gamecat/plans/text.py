@@ -34,8 +34,8 @@ def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_stopword_set(spark, data_dir).frame
 
 
-def _described(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return valid_listings(spark, data_dir).select("row_no", *cols, tokens(F.col("detaileddescrip")).alias("tokens"))
+def _described(spark: SparkSession, data_dir: str, *cols, valid: DataFrame | None = None) -> DataFrame:
+    return valid_listings(spark, data_dir, valid=valid).select("row_no", *cols, tokens(F.col("detaileddescrip")).alias("tokens"))
 
 
 def token_rows(df: DataFrame, stop: Stopwords, key: str = "row_no") -> DataFrame:
@@ -98,10 +98,12 @@ def description_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_descriptions(
+    spark: SparkSession, data_dir: str, valid: DataFrame | None = None, stop: Stopwords | None = None
+) -> DataFrame:
     """Every valid description without stopwords, with co-op and story flags."""
-    stop = load_stopword_set(spark, data_dir)
-    df = with_content(_described(spark, data_dir), stop)
+    stop = stop or load_stopword_set(spark, data_dir)
+    df = with_content(_described(spark, data_dir, valid=valid), stop)
     return df.select(
         "row_no",
         rebuild_text(F.col("kept")).alias("cleaned"),
@@ -224,9 +226,11 @@ def _word_stat_aggs(stop: Stopwords, min_price: float) -> list[Column]:
     ]
 
 
-def _priced_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Stopwords]:
-    stop = load_stopword_set(spark, data_dir)
-    df = valid_listings(spark, data_dir).select(
+def _priced_frame(
+    spark: SparkSession, data_dir: str, valid: DataFrame | None = None, stop: Stopwords | None = None
+) -> tuple[DataFrame, Stopwords]:
+    stop = stop or load_stopword_set(spark, data_dir)
+    df = valid_listings(spark, data_dir, valid=valid).select(
         "row_no", "priceinitial", "platformmac", "platformwindows", "platformlinux", "detaileddescrip",
         tokens(F.col("detaileddescrip")).alias("tokens"),
     )
@@ -234,10 +238,11 @@ def _priced_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Stopwo
 
 
 def word_stats_by_price_threshold(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+    valid: DataFrame | None = None, stop: Stopwords | None = None,
 ) -> DataFrame:
     """The priced-description statistic for several thresholds in one scan and one aggregation."""
-    df, stop = _priced_frame(spark, data_dir)
+    df, stop = _priced_frame(spark, data_dir, valid, stop)
     aggs = []
     for i, t in enumerate(thresholds):
         for name, agg in zip(("kept", "desc", "macdesc", "words"), _word_stat_aggs(stop, float(t))):
@@ -264,19 +269,24 @@ def word_stats_by_price_threshold(
     )
 
 
-def priced_description_stats(spark: SparkSession, data_dir: str, min_price: float = 10.0) -> DataFrame:
+def priced_description_stats(
+    spark: SparkSession, data_dir: str, min_price: float = 10.0, valid: DataFrame | None = None,
+    stop: Stopwords | None = None,
+) -> DataFrame:
     """Listings priced at or above ``min_price`` with the words-per-description figures.
 
     ``words_per_description`` divides the Mac rows' content words by all
     kept descriptions, as the catalogue has always computed it;
     ``words_per_mac_description`` divides by the Mac descriptions only.
     """
-    return word_stats_by_price_threshold(spark, data_dir, [min_price]).drop("min_price")
+    return word_stats_by_price_threshold(spark, data_dir, [min_price], valid, stop).drop("min_price")
 
 
-def priced_description_rows(spark: SparkSession, data_dir: str, min_price: float = 10.0) -> DataFrame:
+def priced_description_rows(
+    spark: SparkSession, data_dir: str, min_price: float = 10.0, valid: DataFrame | None = None
+) -> DataFrame:
     """The kept rows themselves: ``row_no``, price and original description."""
-    return valid_listings(spark, data_dir).where(
+    return valid_listings(spark, data_dir, valid=valid).where(
         (F.col("priceinitial") >= F.lit(min_price)) & ~F.isnan("priceinitial")
     ).select("row_no", "priceinitial", "detaileddescrip")
 

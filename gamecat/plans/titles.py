@@ -97,12 +97,14 @@ def _ranked(df: DataFrame) -> DataFrame:
     )
 
 
-def unique_titles_by_requirement(spark: SparkSession, data_dir: str, phrase: str = "windows xp") -> DataFrame:
+def unique_titles_by_requirement(
+    spark: SparkSession, data_dir: str, phrase: str = "windows xp", valid: DataFrame | None = None
+) -> DataFrame:
     """Titles of rows whose minimum PC requirements mention ``phrase``, latest matching row each, ranked.
 
     Matching happens before de-duplication.
     """
-    matching = valid_listings(spark, data_dir).where(contains_phrase(F.col("pcminreqstext"), phrase))
+    matching = valid_listings(spark, data_dir, valid=valid).where(contains_phrase(F.col("pcminreqstext"), phrase))
     return _ranked(latest_rows(matching))
 
 

@@ -1,0 +1,18 @@
+"""Partition sizing helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy per-row work (such as tokenising).
+
+    An input with fewer partitions than the cluster's default parallelism is
+    round-robin repartitioned; a large input already has at least that many
+    splits and is returned unchanged, so at scale this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

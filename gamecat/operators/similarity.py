@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamecat.session import ensure_checkpoint_dir
+
 
 def jaccard_links(sets: DataFrame, threshold_num: int = 9, threshold_den: int = 10) -> DataFrame:
     """Pairs ``(src, dst)`` of ids whose word sets have Jaccard >= num/den.
@@ -23,15 +25,20 @@ def jaccard_links(sets: DataFrame, threshold_num: int = 9, threshold_den: int =
     (a star, not all pairs); distinct sets are linked when verified.
     """
     t_num, t_den = threshold_num, threshold_den
+    ensure_checkpoint_dir(sets.sparkSession)
+    # Materialised once: every branch below reads the sets, and recomputing
+    # them would repeat the tokenisation of every description.
     keyed = sets.select(
         "id", "words", F.size("words").alias("n"),
         F.sha2(F.array_join(F.array_sort("words"), " "), 256).alias("set_key"),
-    )
+    ).checkpoint(eager=True)
     reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("n").alias("n"))
     copies = keyed.join(reps.select("set_key", "rep"), "set_key").where(F.col("id") != F.col("rep")).select(
         F.col("id").alias("src"), F.col("rep").alias("dst")
     )
-    distinct_sets = keyed.join(reps, ["set_key", "n"]).where(F.col("id") == F.col("rep")).select("rep", "words", "n")
+    distinct_sets = (
+        keyed.join(reps, ["set_key", "n"]).where(F.col("id") == F.col("rep")).select("rep", "words", "n")
+    ).checkpoint(eager=True)
 
     exploded = distinct_sets.select("rep", "n", F.explode("words").alias("word"))
     freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df"))

@@ -27,7 +27,24 @@ def test_top_k_has_no_full_sort(spark, sf001):
 
 
 def test_clean_descriptions_do_not_shuffle_text(spark, sf001):
-    assert "Exchange" not in plan(text.clean_descriptions(spark, sf001))
+    exchanges = [ln for ln in plan(text.clean_descriptions(spark, sf001)).splitlines() if "Exchange" in ln]
+    # A one-split input is only spread round-robin over the cores before tokenising.
+    assert all("RoundRobinPartitioning" in ln for ln in exchanges)
+
+
+def test_many_split_input_is_not_repartitioned(spark, sf001):
+    import tempfile
+
+    from tests.builders import TEST_STOPWORDS
+
+    folder = tempfile.mkdtemp(prefix="gamecat-split-")
+    spark.read.parquet(f"{sf001}/game_features.parquet").repartition(16).write.parquet(f"{folder}/game_features.parquet")
+    spark.createDataFrame([(w,) for w in TEST_STOPWORDS], "line string").write.parquet(f"{folder}/stopword_lines.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert "Exchange" not in plan(text.clean_descriptions(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):

@@ -9,7 +9,7 @@ from gamecat.functions.text import tokens
 from gamecat.operators.components import connected_components
 from gamecat.operators.partitioning import spread_for_cpu
 from gamecat.operators.similarity import jaccard_links
-from gamecat.plans.common import load_stopword_set, valid_listings
+from gamecat.plans.common import VALID_LISTINGS_SQL, load_stopword_set, valid_listings
 from gamecat.plans.text import token_rows
 from gamecat.sources import tables
 
@@ -69,3 +69,23 @@ def near_duplicate_description_clusters(
     sets = description_word_sets(spark, data_dir, min_words)
     links = jaccard_links(sets, threshold_num, threshold_den)
     return connected_components(links).select(F.col("id").alias("row_no"), F.col("component").alias("cluster"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): reachability by recursive CTE, smallest reachable node.
+# ---------------------------------------------------------------------------
+LISTING_ID_COMPONENTS_SQL = (
+    f"WITH RECURSIVE v AS (SELECT queryid AS a, responseid AS b FROM ({VALID_LISTINGS_SQL})), "
+    "e AS (SELECT a, b FROM v UNION SELECT b, a FROM v), "
+    "reach(id, other) AS (SELECT a, a FROM e UNION SELECT r.id, e.b FROM reach r JOIN e ON r.other = e.a) "
+    "SELECT id, CAST(min(other) AS INTEGER) AS component FROM reach GROUP BY id"
+)
+
+TITLE_ALIAS_COMPONENTS_SQL = (
+    "WITH RECURSIVE v AS (SELECT queryname AS a, responsename AS b FROM game_features), "
+    "e AS (SELECT a, b FROM v WHERE a IS NOT NULL AND b IS NOT NULL UNION "
+    "SELECT b, a FROM v WHERE a IS NOT NULL AND b IS NOT NULL), "
+    "n AS (SELECT a AS id FROM v WHERE a IS NOT NULL UNION SELECT b FROM v WHERE b IS NOT NULL), "
+    "reach(id, other) AS (SELECT id, id FROM n UNION SELECT r.id, e.b FROM reach r JOIN e ON r.other = e.a) "
+    "SELECT id AS name, min(other COLLATE \"binary\") AS component FROM reach GROUP BY id"
+)

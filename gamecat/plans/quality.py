@@ -83,3 +83,25 @@ LATE_LISTING_ROWS_SQL = (
     "lag(crawled_at) OVER (ORDER BY row_no) AS prev_crawled_at FROM game_features) "
     "WHERE crawled_at < prev_crawled_at"
 )
+
+
+def _conversion_error_counts_sql() -> str:
+    from gamecat.plans.common import _sql_int, _sql_price
+    from gamecat.schema import FLAG_FIELDS, INT_FIELDS, PRICE_FIELDS
+
+    parts = []
+    for kind, fields in (("int", INT_FIELDS), ("price", PRICE_FIELDS), ("flag", FLAG_FIELDS)):
+        for c in fields:
+            if kind == "flag":
+                bad = f"{c} NOT IN ('True', 'False')"
+            else:
+                bad = f"({_sql_int(c) if kind == 'int' else _sql_price(c)}) IS NULL"
+            parts.append(
+                f"SELECT '{c}' AS field, '{kind}' AS kind, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+                f"count(*) FILTER (WHERE {c} IS NOT NULL AND {bad}) AS n_bad FROM game_features"
+            )
+    return " UNION ALL ".join(parts)
+
+
+# Null and off-form raw values per typed field.
+CONVERSION_ERROR_COUNTS_SQL = _conversion_error_counts_sql()

@@ -30,8 +30,9 @@ from gamecat.operators import store
 from gamecat.operators.dedup import latest_per_key
 from gamecat.operators.ingest import ingest, valid_rows
 from gamecat.operators.ranking import by_recommendations, top_k
-from gamecat.plans.common import Stopwords, load_stopword_set
-from gamecat.plans.text import with_content
+from gamecat.plans.common import TOKENS_SQL, VALID_LISTINGS_SQL, Stopwords, load_stopword_set
+from gamecat.plans.text import CLEAN_DESCRIPTIONS_SQL, with_content
+from gamecat.plans.titles import UNIQUE_TITLES_BY_REQUIREMENT_SQL
 from gamecat.plans.updates import CATALOGUE_FIELDS, catalogue_rows, latest_first
 from gamecat.schema import RAW_SCHEMA
 from gamecat.session import work_dir
@@ -285,3 +286,24 @@ def stream_latest_listing_per_title(spark: SparkSession, data_dir: str) -> DataF
     base = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
     update = listing_stream(spark, data_dir, f"{tables.LISTING_UPDATES}.parquet")
     return run_latest_listing_per_title(spark, base, update, work_dir(spark, "stream_latest_listing_per_title"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of the streams that plain SQL states.
+# ---------------------------------------------------------------------------
+STREAM_KEYWORD_DOC_COUNTS_SQL = (
+    f"WITH valid AS ({VALID_LISTINGS_SQL}), d AS (SELECT {TOKENS_SQL} AS tokens FROM valid) "
+    "SELECT count(*) AS n_rows, "
+    "count(*) FILTER (WHERE list_contains(list_transform(tokens, lambda x: lower(x)), 'co-op')) AS n_coop, "
+    "count(*) FILTER (WHERE list_contains(list_transform(tokens, lambda x: lower(x)), 'story')) AS n_story FROM d"
+)
+
+STREAM_CLEAN_DESCRIPTIONS_SINK_SQL = f"SELECT row_no, cleaned FROM ({CLEAN_DESCRIPTIONS_SQL})"
+
+STREAM_REQUIREMENT_TITLES_SQL = f"SELECT title, row_no, recommendationcount FROM ({UNIQUE_TITLES_BY_REQUIREMENT_SQL})"
+
+STREAM_HOURLY_LISTING_COUNTS_SQL = (
+    f"WITH v AS (SELECT row_no FROM ({VALID_LISTINGS_SQL})) "
+    "SELECT CAST(date_trunc('hour', timezone('UTC', crawled_at)) AS TIMESTAMP) AS window_start, count(*) AS n_rows, "
+    "count(v.row_no) AS n_valid FROM game_features g LEFT JOIN v USING (row_no) GROUP BY 1"
+)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from gamecat.plans import catalogue, quality, text, titles, updates
+from gamecat.plans import catalogue, graph, quality, text, titles, updates
+from gamecat.streaming import jobs as streams
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
 CASES = {
@@ -60,6 +61,18 @@ CASES = {
     "merge_listing_update": (updates.merge_listing_update, updates.MERGE_LISTING_UPDATE_SQL),
     "listing_update_changes": (updates.listing_update_changes, updates.LISTING_UPDATE_CHANGES_SQL),
     "new_titles_in_update": (updates.new_titles_in_update, updates.NEW_TITLES_IN_UPDATE_SQL),
+    "conversion_error_counts": (quality.conversion_error_counts, quality.CONVERSION_ERROR_COUNTS_SQL),
+    "listing_id_components": (graph.listing_id_components, graph.LISTING_ID_COMPONENTS_SQL),
+    "title_alias_components": (graph.title_alias_components, graph.TITLE_ALIAS_COMPONENTS_SQL),
+    "stream_keyword_doc_counts": (streams.stream_keyword_doc_counts, streams.STREAM_KEYWORD_DOC_COUNTS_SQL),
+    "stream_clean_descriptions_sink": (
+        streams.stream_clean_descriptions_sink, streams.STREAM_CLEAN_DESCRIPTIONS_SINK_SQL,
+    ),
+    "stream_requirement_titles": (streams.stream_requirement_titles, streams.STREAM_REQUIREMENT_TITLES_SQL),
+    "stream_hourly_listing_counts": (streams.stream_hourly_listing_counts, streams.STREAM_HOURLY_LISTING_COUNTS_SQL),
+    "stream_avg_price_by_score": (streams.stream_avg_price_by_score, catalogue.PRICE_TOTALS_BY_SCORE_SQL),
+    "stream_top_recommended": (streams.stream_top_recommended, catalogue.MOST_RECOMMENDED_SQL),
+    "stream_latest_listing_per_title": (streams.stream_latest_listing_per_title, updates.MERGE_LISTING_UPDATE_SQL),
 }
 
 

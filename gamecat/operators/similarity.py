@@ -6,7 +6,11 @@ to most common; two sets with Jaccard similarity at least t must share a
 word among the first ``|x| - ceil(t*|x|) + 1`` words of each. Candidates are
 pairs of sets sharing such a prefix word and passing the size filter; each
 is then verified exactly. Identical sets are collapsed first and linked to
-their smallest member, so exact copies never produce candidate pairs.
+their smallest member, so exact copies never produce candidate pairs. Within
+a group of sets sharing a prefix word, every set is first compared with the
+group's pivot; pairs of sets that are both near the pivot are already
+connected through it and are not generated, so a large cluster of near
+copies costs a pass over the cluster rather than all of its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +21,9 @@ from pyspark.sql import functions as F
 from gamecat.session import ensure_checkpoint_dir
 
 
-def jaccard_links(sets: DataFrame, threshold_num: int = 9, threshold_den: int = 10) -> DataFrame:
+def jaccard_links(
+    sets: DataFrame, threshold_num: int = 9, threshold_den: int = 10, max_direct_group: int = 64
+) -> DataFrame:
     """Pairs ``(src, dst)`` of ids whose word sets have Jaccard >= num/den.
 
     ``sets`` has ``id`` (orderable, unique) and ``words`` (array of distinct
@@ -51,26 +57,68 @@ def jaccard_links(sets: DataFrame, threshold_num: int = 9, threshold_den: int =
         .where(F.col("pos") <= prefix_len)
         .select("word", "rep", "n")
     )
-    left = prefixes.select("word", F.col("rep").alias("r1"), F.col("n").alias("n1"))
-    right = prefixes.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2"))
-    candidates = (
-        left.join(right, "word")
-        .where(
-            (F.col("r1") < F.col("r2"))
-            # size filter: t*n1 <= n2 <= n1/t
-            & (F.col("n2") * t_den >= F.col("n1") * t_num)
-            & (F.col("n1") * t_den >= F.col("n2") * t_num)
+    words_of = distinct_sets.select(F.col("rep").alias("_r"), F.col("words").alias("_w"))
+
+    def similar(a: str, na: str, b: str, nb: str) -> DataFrame:
+        """Jaccard test of two set columns that were joined in as ``_wa`` and ``_wb``."""
+        inter = F.size(F.array_intersect("_wa", "_wb"))
+        return inter * t_den >= (F.col(na) + F.col(nb) - inter) * t_num
+
+    def size_ok(na: str, nb: str):
+        return (F.col(nb) * t_den >= F.col(na) * t_num) & (F.col(na) * t_den >= F.col(nb) * t_num)
+
+    # Groups of up to ``max_direct_group`` sets sharing a prefix word pair up
+    # directly (a bounded number of pairs per group). In a larger group every
+    # set is first verified against the group's pivot, its smallest set; sets
+    # near the pivot are connected through it, so only pairs with at least one
+    # side far from the pivot are generated.
+    groups = prefixes.groupBy("word").agg(
+        F.count(F.lit(1)).alias("g"), F.min(F.struct("rep", "n")).alias("p")
+    ).select("word", "g", F.col("p.rep").alias("pivot"), F.col("p.n").alias("pn"))
+    grouped = prefixes.join(groups, "word").checkpoint(eager=True)
+    small = grouped.where(F.col("g") <= max_direct_group)
+    direct = (
+        small.select("word", F.col("rep").alias("r1"), F.col("n").alias("n1"))
+        .join(small.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2")), "word")
+        .where((F.col("r1") < F.col("r2")) & size_ok("n1", "n2"))
+        .select(F.col("r1").alias("a"), F.col("r2").alias("b"), F.col("n1").alias("na"), F.col("n2").alias("nb"))
+    )
+    large = grouped.where(F.col("g") > max_direct_group)
+    if large.limit(1).count() == 0:
+        return copies.unionByName(_verify(direct.distinct(), words_of, similar))
+    against_pivot = (
+        large
+        .join(words_of.withColumnRenamed("_w", "_wa"), F.col("rep") == F.col("_r")).drop("_r")
+        .join(words_of.withColumnRenamed("_w", "_wb"), F.col("pivot") == F.col("_r")).drop("_r")
+        .select(
+            "word", "rep", "n", "pivot",
+            ((F.col("rep") == F.col("pivot")) | (size_ok("n", "pn") & similar("_wa", "n", "_wb", "pn"))).alias("near"),
         )
-        .select("r1", "r2", "n1", "n2")
-        .distinct()
+    ).checkpoint(eager=True)
+    pivot_links = against_pivot.where(F.col("near") & (F.col("rep") != F.col("pivot"))).select(
+        F.col("rep").alias("src"), F.col("pivot").alias("dst")
     )
-    s1 = distinct_sets.select(F.col("rep").alias("r1"), F.col("words").alias("w1"))
-    s2 = distinct_sets.select(F.col("rep").alias("r2"), F.col("words").alias("w2"))
-    inter = F.size(F.array_intersect("w1", "w2"))
-    union = F.col("n1") + F.col("n2") - inter
-    verified = (
-        candidates.join(s1, "r1").join(s2, "r2")
-        .where(inter * t_den >= union * t_num)
-        .select(F.col("r1").alias("src"), F.col("r2").alias("dst"))
+    far = against_pivot.where(~F.col("near")).select("word", F.col("rep").alias("r1"), F.col("n").alias("n1"))
+    members = against_pivot.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2"))
+    beyond_pivot = (
+        far.join(members, "word")
+        .where((F.col("r1") != F.col("r2")) & size_ok("n1", "n2"))
+        .select(
+            F.least("r1", "r2").alias("a"), F.greatest("r1", "r2").alias("b"),
+            F.when(F.col("r1") < F.col("r2"), F.col("n1")).otherwise(F.col("n2")).alias("na"),
+            F.when(F.col("r1") < F.col("r2"), F.col("n2")).otherwise(F.col("n1")).alias("nb"),
+        )
+    )
+    candidates = direct.unionByName(beyond_pivot).distinct()
+    verified = _verify(candidates, words_of, similar)
+    return copies.unionByName(pivot_links).unionByName(verified)
+
+
+def _verify(candidates: DataFrame, words_of: DataFrame, similar) -> DataFrame:
+    """Keep candidate pairs ``(a, b, na, nb)`` whose word sets pass the exact Jaccard test."""
+    return (
+        candidates.join(words_of.withColumnRenamed("_w", "_wa"), F.col("a") == F.col("_r")).drop("_r")
+        .join(words_of.withColumnRenamed("_w", "_wb"), F.col("b") == F.col("_r")).drop("_r")
+        .where(similar("_wa", "na", "_wb", "nb"))
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
-    return copies.unionByName(verified)

@@ -118,3 +118,17 @@ def test_approx_distinct_within_five_percent(spark):
     df = spark.createDataFrame(rows, T.StructType([T.StructField("t", T.StringType())])).repartition(6)
     est = df.agg(approx_distinct(F.col("t")).alias("n")).first().n
     assert abs(est - 7001) <= 0.05 * 7001
+
+
+def test_large_near_copy_cluster_links_into_one_component(spark):
+    base = [f"w{i}" for i in range(60)]
+    sets = [(0, base)] + [(i, [w for j, w in enumerate(base) if j != i % 60]) for i in range(1, 240)]
+    sets += [(1000 + i, [f"u{i}_{j}" for j in range(12)]) for i in range(20)]  # unrelated sets
+    df = spark.createDataFrame(sets, "id long, words array<string>").repartition(6)
+    links = [(r.src, r.dst) for r in jaccard_links(df).collect()]
+    by_id = {i: set(w) for i, w in sets}
+    truth = {(a, b) for a in by_id for b in by_id if a < b and jaccard(by_id[a], by_id[b]) >= 0.9}
+    ids = [i for i, _ in sets]
+    assert union_find_components(ids, links) == union_find_components(ids, truth)
+    # The cluster is connected through pivots: far fewer links than similar pairs.
+    assert len(links) < len(truth) / 10

@@ -1,14 +1,23 @@
 """A keyed table kept as versioned Parquet snapshots under one folder.
 
-``upsert`` writes version ``n`` as the previous version merged with new rows
-(the latest row per key wins), to ``<path>/version=<n>``. Writing a version
-only reads older versions, so re-running the same version after a failure
-rewrites the same content: the step is idempotent and a restarted job
-never applies a change twice. Readers always pick the highest version.
+Layout under ``<path>``:
+
+* ``data/<version>-<attempt>/``: the rows of one version, written once to a
+  fresh folder;
+* ``_commits/``: an append-only table of ``(version, folder)`` records,
+  written after a version's rows are complete.
+
+A version exists once its commit record does. Writing a version that is
+already committed does nothing, so a job or stream batch that is replayed
+after a failure applies its change exactly once. Nothing is ever deleted
+or overwritten: an attempt that failed before committing is simply never
+read. ``upsert`` builds version ``n`` from the latest committed version below
+``n`` and the incoming rows, keeping the first row per key in a given order.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,44 +27,64 @@ from pyspark.sql import functions as F
 from gamecat.operators.dedup import latest_per_key
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions present under ``path`` (empty when the table does not exist yet)."""
+def _commits(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Committed ``(version, folder)`` records, one per version (small: one row per version)."""
     try:
-        found = spark.read.parquet(path).select("version").distinct().collect()
+        rows = spark.read.parquet(f"{path}/_commits").groupBy("version").agg(F.min("folder").alias("folder")).collect()
     except AnalysisException:
         return []
-    return sorted(int(r.version) for r in found)
+    return sorted((int(r.version), r.folder) for r in rows)
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions (empty when the table does not exist yet)."""
+    return [v for v, _ in _commits(spark, path)]
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path}/version={version}")
+    folders = dict(_commits(spark, path))
+    return spark.read.parquet(folders[version])
 
 
 def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Highest version (below ``before`` if given), or None when there is none."""
-    found = [v for v in versions(spark, path) if before is None or v < before]
-    return read_version(spark, path, found[-1]) if found else None
+    """Highest committed version (below ``before`` if given), or None when there is none."""
+    found = [(v, f) for v, f in _commits(spark, path) if before is None or v < before]
+    return spark.read.parquet(found[-1][1]) if found else None
+
+
+def write_version(spark: SparkSession, path: str, rows: DataFrame, version: int) -> DataFrame:
+    """Store ``rows`` as ``version`` unless that version is already committed; return the version."""
+    if version not in versions(spark, path):
+        folder = f"{path}/data/{version:012d}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(folder)
+        record = spark.createDataFrame([(version, folder)], "version bigint, folder string")
+        record.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
+    return read_version(spark, path, version)
 
 
 def upsert(
     spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column], version: int
 ) -> DataFrame:
-    """Write ``version`` = latest row per key over the previous version and ``incoming``.
+    """Version ``version`` = first row per key, in ``order``, over the previous version and ``incoming``.
 
-    Rows are compared by ``order`` (first wins), so an older incoming row
-    never replaces a newer stored one.
+    An older incoming row never replaces a newer stored one.
     """
+    if version in versions(spark, path):
+        return read_version(spark, path, version)
     current = read_latest(spark, path, before=version)
     merged_input = incoming if current is None else current.unionByName(incoming)
-    merged = latest_per_key(merged_input, keys, order)
-    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
-    return read_version(spark, path, version)
+    return write_version(spark, path, latest_per_key(merged_input, keys, order), version)
 
 
 def replace(spark: SparkSession, path: str, rows: DataFrame, version: int) -> DataFrame:
-    """Write ``rows`` as the whole content of ``version``."""
-    rows.write.mode("overwrite").parquet(f"{path}/version={version}")
-    return read_version(spark, path, version)
+    """Store ``rows`` as the whole content of ``version``."""
+    return write_version(spark, path, rows, version)
+
+
+def committed_union(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """All committed versions' rows together (for append-only tables such as sinks)."""
+    folders = [f for _, f in _commits(spark, path)]
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema_ddl)
 
 
 def with_source_rank(df: DataFrame, source: str, rank: int) -> DataFrame:

@@ -38,8 +38,8 @@ def _lines(df: DataFrame, section: int, seq: Column, line: Column) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the lines in report order as text files under ``path``."""
-    lines.orderBy("section", "seq").select("line").write.mode("overwrite").text(path)
+    """Write the lines in report order as text files under ``path`` (which must not exist yet)."""
+    lines.orderBy("section", "seq").select("line").write.mode("errorifexists").text(path)
 
 
 def most_recommended_lines(ranked: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def catalogue_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
     per report: its name, folder and number of lines.
     """
     out = out_dir or work_dir(spark, "catalogue_reports")
-    ingest(tables.raw_listings(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/ingested")
+    ingest(tables.raw_listings(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/ingested")
     valid = spark.read.parquet(f"{out}/ingested")
     stop = load_stopword_set(spark, data_dir)
     written = []

@@ -53,7 +53,7 @@ def merge_listing_update(
     if 0 not in store.versions(spark, table):
         store.replace(spark, table, _latest_titles(valid_listings(spark, data_dir), "base", 0), 0)
     raw_update = tables.raw_listings(spark, data_dir, tables.LISTING_UPDATES)
-    ingest_ops.quarantine(raw_update).write.mode("overwrite").parquet(f"{path}/quarantine/version={update_version}")
+    store.write_version(spark, f"{path}/quarantine", ingest_ops.quarantine(raw_update), update_version)
     incoming = _latest_titles(ingest_ops.ingest(raw_update), "update", 1)
     merged = store.upsert(spark, table, incoming, ["title"], latest_first(), update_version)
     return merged.select(*CATALOGUE_FIELDS)

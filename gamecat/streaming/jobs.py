@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,27 +197,25 @@ CLEANED_DDL = "row_no bigint, cleaned string"
 
 
 def run_clean_descriptions_sink(spark: SparkSession, source: DataFrame, stop: Stopwords, out_dir: str) -> DataFrame:
-    """Append ``row_no`` and the stopword-free description of every valid row to ``out_dir``.
+    """Append ``row_no`` and the stopword-free description of every valid row under ``out_dir``.
 
-    Each micro-batch goes to ``out_dir/batch=<id>``; a batch replayed after a
-    restart overwrites its own folder, so every row lands exactly once.
+    Each micro-batch is stored once as its own committed part of the folder;
+    a batch replayed after a restart finds its part committed and writes
+    nothing, so every row lands exactly once.
     """
     rows = ingest(source).select("row_no", tokens(F.col("detaileddescrip")).alias("tokens"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = with_content(batch, stop).select("row_no", rebuild_text(F.col("kept")).alias("cleaned"))
-        cleaned.write.mode("overwrite").parquet(f"{out_dir}/data/batch={int(batch_id)}")
+        store.write_version(spark, f"{out_dir}/data", cleaned, int(batch_id))
 
     _run(rows, f"{out_dir}/checkpoint", apply)
     return read_clean_sink(spark, out_dir)
 
 
 def read_clean_sink(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows written by the clean-description sink (batch folders that completed)."""
-    try:
-        return spark.read.parquet(f"{out_dir}/data").select("row_no", "cleaned")
-    except AnalysisException:
-        return spark.createDataFrame([], CLEANED_DDL)
+    """Rows written by the clean-description sink (committed batches only)."""
+    return store.committed_union(spark, f"{out_dir}/data", CLEANED_DDL).select("row_no", "cleaned")
 
 
 def stream_clean_descriptions_sink(spark: SparkSession, data_dir: str) -> DataFrame:

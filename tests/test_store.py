@@ -1,0 +1,35 @@
+"""The versioned keyed table applies each version once and never loses rows."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from gamecat.operators import store
+from gamecat.plans import updates
+from tests.compare import spark_rows
+
+
+def test_upsert_keeps_newest_and_replay_is_a_no_op(spark):
+    path = tempfile.mkdtemp(prefix="gamecat-store-") + "/t"
+    order = [F.col("row_no").desc()]
+    first = spark.createDataFrame([("a", 1), ("b", 5), (None, 2)], "title string, row_no long")
+    store.upsert(spark, path, first, ["title"], order, 1)
+    second = spark.createDataFrame([("a", 3), ("b", 4), ("c", 6), (None, 7)], "title string, row_no long")
+    v2 = spark_rows(store.upsert(spark, path, second, ["title"], order, 2))
+    assert v2 == spark_rows(spark.createDataFrame([("a", 3), ("b", 5), ("c", 6), (None, 7)], "title string, row_no long"))
+    # Replaying version 2 with different input changes nothing: the version is committed.
+    other = spark.createDataFrame([("z", 99)], "title string, row_no long")
+    assert spark_rows(store.upsert(spark, path, other, ["title"], order, 2)) == v2
+    assert store.versions(spark, path) == [1, 2]
+
+
+def test_merge_rerun_leaves_catalogue_unchanged(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="gamecat-merge-")
+    once = spark_rows(updates.merge_listing_update(spark, sf0001, store_dir=folder))
+    again = spark_rows(updates.merge_listing_update(spark, sf0001, store_dir=folder))
+    applied_twice = spark_rows(updates.merge_listing_update(spark, sf0001, store_dir=folder, update_version=2))
+    assert once == again == applied_twice
+    quarantined = store.read_latest(spark, f"{folder}/quarantine")
+    assert quarantined is not None and "bad_fields" in quarantined.columns

@@ -82,3 +82,8 @@ def has_all_tokens(toks: Column, keywords: Sequence[str]) -> Column:
 def contains_phrase(c: Column, phrase: str) -> Column:
     """Case-insensitive substring test; null text gives false."""
     return F.coalesce(F.lower(c).contains(phrase.lower()), F.lit(False))
+
+
+def priced_at_least(min_price: float, price: str = "priceinitial") -> Column:
+    """Price at or above ``min_price``; NaN never passes (unlike a plain ``>=``)."""
+    return (F.col(price) >= F.lit(float(min_price))) & ~F.isnan(price)

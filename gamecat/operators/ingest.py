@@ -36,15 +36,29 @@ def _all_numeric_parse() -> Column:
     return cond
 
 
-def ingest(raw: DataFrame) -> DataFrame:
+def ingest(raw: DataFrame, on_invalid: str = "drop") -> DataFrame:
     """Valid rows, typed: landing columns then the 78 fields with their types.
 
-    The validity filter reads the 20 numeric columns; other columns are only
-    read when a later step uses them (Catalyst prunes the rest).
+    ``on_invalid="drop"`` leaves out rows with an unparsable integer or price
+    field (see ``quarantine`` for them); ``"fail"`` makes the job fail on the
+    first such row instead, naming its fields. The validity check reads the
+    20 numeric columns; other columns are only read when a later step uses
+    them (Catalyst prunes the rest).
     """
     extra = [c for c in (ROW_NO, CRAWLED_AT) if c in raw.columns]
     typed = raw.select(*extra, *[typed_field(n).alias(n) for n in LISTING_FIELDS])
-    return typed.where(_all_numeric_parse_typed())
+    if on_invalid == "drop":
+        return typed.where(_all_numeric_parse_typed())
+    if on_invalid == "fail":
+        failing = F.filter(
+            F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in NUMERIC_FIELDS]), lambda x: x.isNotNull()
+        )
+        check = F.when(
+            F.size(failing) > 0,
+            F.raise_error(F.concat(F.lit("unparsable listing fields: "), F.array_join(failing, ", "))),
+        )
+        return typed.withColumn("_check", check).where(F.col("_check").isNull()).drop("_check")
+    raise ValueError(f"on_invalid must be 'drop' or 'fail', not {on_invalid!r}")
 
 
 def _all_numeric_parse_typed() -> Column:

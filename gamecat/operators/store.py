@@ -52,14 +52,18 @@ def read_latest(spark: SparkSession, path: str, before: int | None = None) -> Da
     return spark.read.parquet(found[-1][1]) if found else None
 
 
-def write_version(spark: SparkSession, path: str, rows: DataFrame, version: int) -> DataFrame:
+def write_version(
+    spark: SparkSession, path: str, rows: DataFrame, version: int, commits: list[tuple[int, str]] | None = None
+) -> DataFrame:
     """Store ``rows`` as ``version`` unless that version is already committed; return the version."""
-    if version not in versions(spark, path):
-        folder = f"{path}/data/{version:012d}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(folder)
-        record = spark.createDataFrame([(version, folder)], "version bigint, folder string")
-        record.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
-    return read_version(spark, path, version)
+    known = dict(_commits(spark, path) if commits is None else commits)
+    if version in known:
+        return spark.read.parquet(known[version])
+    folder = f"{path}/data/{version:012d}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    record = spark.createDataFrame([(version, folder)], "version bigint, folder string")
+    record.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
+    return spark.read.parquet(folder)
 
 
 def upsert(
@@ -69,11 +73,13 @@ def upsert(
 
     An older incoming row never replaces a newer stored one.
     """
-    if version in versions(spark, path):
-        return read_version(spark, path, version)
-    current = read_latest(spark, path, before=version)
-    merged_input = incoming if current is None else current.unionByName(incoming)
-    return write_version(spark, path, latest_per_key(merged_input, keys, order), version)
+    commits = _commits(spark, path)
+    known = dict(commits)
+    if version in known:
+        return spark.read.parquet(known[version])
+    earlier = [f for v, f in commits if v < version]
+    merged_input = incoming if not earlier else spark.read.parquet(earlier[-1]).unionByName(incoming)
+    return write_version(spark, path, latest_per_key(merged_input, keys, order), version, commits)
 
 
 def replace(spark: SparkSession, path: str, rows: DataFrame, version: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamecat.operators.ingest import ingest
+from gamecat.operators.metrics import observed
 from gamecat.plans import catalogue, text, titles
 from gamecat.plans.common import load_stopword_set
 from gamecat.session import work_dir
@@ -37,9 +38,15 @@ def _lines(df: DataFrame, section: int, seq: Column, line: Column) -> DataFrame:
     return df.select(F.lit(section).alias("section"), seq.cast("double").alias("seq"), line.alias("line"))
 
 
-def write_report(lines: DataFrame, path: str) -> None:
-    """Write the lines in report order as text files under ``path`` (which must not exist yet)."""
-    lines.orderBy("section", "seq").select("line").write.mode("errorifexists").text(path)
+def write_report(lines: DataFrame, path: str) -> int:
+    """Write the lines in report order as text files under ``path`` (which must not exist yet).
+
+    Returns the number of entries written, counted in the same pass (an entry
+    whose text holds newlines spans several physical lines).
+    """
+    ordered, obs = observed(lines.orderBy("section", "seq").select("line"), "report_entries", n=F.count(F.lit(1)))
+    ordered.write.mode("errorifexists").text(path)
+    return int(obs.get["n"])
 
 
 def most_recommended_lines(ranked: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ def catalogue_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
     The typed valid rows are written once to ``<out>/ingested`` and every
     report reads that table, so parsing happens once and a lost executor
     re-reads stored rows instead of re-parsing the delivery. Returns one row
-    per report: its name, folder and number of lines.
+    per report: its name, folder and number of entries written.
     """
     out = out_dir or work_dir(spark, "catalogue_reports")
     ingest(tables.raw_listings(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/ingested")
@@ -142,14 +149,5 @@ def catalogue_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
     written = []
     for name, lines in report_lines(spark, data_dir, valid, stop).items():
         path = f"{out}/{name}"
-        write_report(lines, path)
-        written.append((name, path))
-    summary = spark.createDataFrame(written, "report string, path string")
-    counted = [
-        spark.read.text(path).agg(F.count(F.lit(1)).alias("n_lines")).select(F.lit(name).alias("report"), "n_lines")
-        for name, path in written
-    ]
-    totals = counted[0]
-    for extra in counted[1:]:
-        totals = totals.unionByName(extra)
-    return summary.join(totals, "report")
+        written.append((name, path, write_report(lines, path)))
+    return spark.createDataFrame(written, "report string, path string, n_entries bigint")

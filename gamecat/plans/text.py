@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gamecat.functions.platforms import platform_label
 from gamecat.functions.text import (
-    count_content_tokens, has_all_tokens, has_token, is_stopword, rebuild_text, tokens,
+    count_content_tokens, has_all_tokens, has_token, is_stopword, priced_at_least, rebuild_text, tokens,
 )
 from gamecat.operators.partitioning import spread_for_cpu
 from gamecat.operators.sketches import approx_distinct, frequent_items
@@ -220,7 +220,7 @@ def approx_distinct_content_words(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _word_stat_aggs(stop: Stopwords, min_price: float) -> list[Column]:
-    kept = (F.col("priceinitial") >= F.lit(min_price)) & ~F.isnan("priceinitial")
+    kept = priced_at_least(min_price)
     mac = kept & F.col("platformmac")
     return [
         F.count_if(kept),
@@ -291,15 +291,15 @@ def priced_description_rows(
     spark: SparkSession, data_dir: str, min_price: float = 10.0, valid: DataFrame | None = None
 ) -> DataFrame:
     """The kept rows themselves: ``row_no``, price and original description."""
-    return valid_listings(spark, data_dir, valid=valid).where(
-        (F.col("priceinitial") >= F.lit(min_price)) & ~F.isnan("priceinitial")
-    ).select("row_no", "priceinitial", "detaileddescrip")
+    return valid_listings(spark, data_dir, valid=valid).where(priced_at_least(min_price)).select(
+        "row_no", "priceinitial", "detaileddescrip"
+    )
 
 
 def word_stats_by_platform_label(spark: SparkSession, data_dir: str, min_price: float = 10.0) -> DataFrame:
     """Content words per description among priced listings, per platform label."""
     df, _ = _priced_frame(spark, data_dir)
-    kept = df.where((F.col("priceinitial") >= F.lit(min_price)) & ~F.isnan("priceinitial"))
+    kept = df.where(priced_at_least(min_price))
     return kept.groupBy(platform_label().alias("label")).agg(
         F.count(F.lit(1)).alias("kept_rows"),
         F.count("detaileddescrip").alias("descriptions"),

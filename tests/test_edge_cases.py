@@ -122,3 +122,16 @@ def test_invalid_numbers_are_left_out(spark):
         2: ["metacritic"], 3: ["recommendationcount"], 6: ["pricefinal"], 8: ["queryid"], 9: ["dlccount"],
         11: ["pricefinal"],
     }
+
+
+def test_strict_ingest_fails_on_unparsable_numbers(spark):
+    from pyspark.errors import PySparkException
+
+    from gamecat.operators.ingest import ingest
+    from gamecat.sources import tables
+
+    good = land(spark, [listing(1), listing(2)])
+    assert ingest(tables.raw_listings(spark, good), on_invalid="fail").count() == 2
+    bad = land(spark, [listing(1), listing(2, metacritic="N/A")])
+    with pytest.raises(PySparkException, match="metacritic"):
+        ingest(tables.raw_listings(spark, bad), on_invalid="fail").collect()

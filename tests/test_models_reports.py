@@ -33,7 +33,7 @@ def test_topics_assign_each_described_listing_once(spark, sf0001):
 
 def test_report_suite_writes_all_reports(spark, sf0001):
     out = tempfile.mkdtemp(prefix="gamecat-reports-")
-    summary = {r.report: r.n_lines for r in reports.catalogue_report_suite(spark, sf0001, out).collect()}
+    summary = {r.report: r.n_entries for r in reports.catalogue_report_suite(spark, sf0001, out).collect()}
     assert set(summary) == set(reports.REPORTS)
     lines = [ln for f in sorted(glob.glob(f"{out}/most_recommended/part-*")) for ln in open(f).read().splitlines()]
     assert lines[0].startswith("1: ") and len(lines) == 10
@@ -41,3 +41,13 @@ def test_report_suite_writes_all_reports(spark, sf0001):
     assert clean[-2].startswith(reports.COOP_LABEL) and clean[-1].startswith(reports.STORY_LABEL)
     head = [ln for f in sorted(glob.glob(f"{out}/most_recommended_on_platform/part-*")) for ln in open(f).read().splitlines()]
     assert head[0].startswith(reports.GAMES_COUNT_LABEL) and head[1].startswith(reports.MAC_GAMES_COUNT_LABEL)
+
+
+def test_observed_entry_counts_match_files(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="gamecat-reports-")
+    for r in reports.catalogue_report_suite(spark, sf0001, out).collect():
+        physical = spark.read.text(r.path).count()
+        if r.report in ("clean_descriptions", "priced_description_stats"):
+            assert r.n_entries <= physical  # descriptions may hold newlines
+        else:
+            assert r.n_entries == physical

@@ -1,0 +1,32 @@
+"""The join path for stopword lists too long to inline gives the same results as the inline path."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from gamecat.plans import common, text
+from tests.compare import assert_same, spark_rows
+
+
+def _both(spark, data_dir):
+    inline = common.load_stopword_set(spark, data_dir)
+    joined = common.Stopwords(inline.frame, None)
+    assert inline.inline is not None
+    return inline, joined
+
+
+def test_content_and_clean_text_agree(spark, odd_dir):
+    inline, joined = _both(spark, odd_dir)
+    rows = text._described(spark, odd_dir)
+    a = text.with_content(rows, inline).select("row_no", "kept", "n_content")
+    b = text.with_content(rows, joined).select("row_no", "kept", "n_content")
+    assert_same(spark_rows(a), spark_rows(b))
+
+
+def test_token_rows_agree(spark, odd_dir):
+    inline, joined = _both(spark, odd_dir)
+    rows = text._described(spark, odd_dir)
+    a = text.token_rows(rows, inline)
+    b = text.token_rows(rows, joined)
+    assert_same(spark_rows(a), spark_rows(b))
+    assert a.where(F.col("is_stop")).count() > 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gamecat.functions.platforms import platform_label
 from gamecat.functions.text import (
-    count_content_tokens, has_all_tokens, has_token, is_stopword, priced_at_least, rebuild_text, tokens,
+    has_all_tokens, has_token, is_stopword, priced_at_least, rebuild_text, tokens,
 )
 from gamecat.operators.partitioning import spread_for_cpu
 from gamecat.operators.sketches import approx_distinct, frequent_items

@@ -12,6 +12,32 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session settings suited to running the catalogue jobs over very large
+# deliveries (tens of terabytes, hundreds of executors). Pass them to
+# ``SparkSession.builder.config(map=...)`` together with a shared
+# ``spark.checkpoint.dir``.
+LARGE_CLUSTER_CONF = {
+    # Re-plan at runtime: coalesce small shuffle partitions, split skewed ones.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # Start with many shuffle partitions and let AQE merge them down.
+    "spark.sql.shuffle.partitions": "20000",
+    # Scan splits of about 256 MB.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Let runtime statistics broadcast small join sides (checked by Spark, not guessed).
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Streaming state in RocksDB keeps large keyed state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Clean up checkpoint files of DataFrames that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session."""

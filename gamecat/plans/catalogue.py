@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamecat.functions.platforms import PLATFORM_REQUESTS, platform_label, supports
 from gamecat.operators.ranking import by_recommendations, top_k, top_k_per_group, with_global_position
 from gamecat.plans.common import PLATFORM_LABEL_SQL, VALID_LISTINGS_SQL, valid_listings
+from gamecat.schema import FLAG_FIELDS
 
 
 def most_recommended(spark: SparkSession, data_dir: str, k: int = 10, valid: DataFrame | None = None) -> DataFrame:
@@ -174,6 +175,78 @@ def approx_price_quantiles_by_score(spark: SparkSession, data_dir: str, accuracy
     )
 
 
+# Release-date spellings that carry a year: 'Oct 21 2008', '2016-05-03', 'Q3 2016'.
+RELEASE_DATE_PATTERNS = [r"^[A-Z][a-z]{2} [0-9]{1,2} [0-9]{4}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", r"^Q[1-4] [0-9]{4}$"]
+
+# The genre flags, in delivery order.
+GENRE_FIELDS = [c for c in FLAG_FIELDS if c.startswith("genreis")]
+
+
+def release_year(c: Column) -> Column:
+    """Year of a free-form release date in one of the known spellings; null otherwise ('Coming Soon')."""
+    known = F.lit(False)
+    for pattern in RELEASE_DATE_PATTERNS:
+        known = known | c.rlike(pattern)
+    return F.when(known, F.regexp_extract(c, r"([0-9]{4})", 1).cast("int"))
+
+
+def listings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year (null when the date has no year): listings, titles, mean price, mean critic score.
+
+    The mean score is over scored listings (metacritic > 0) only. Titles are
+    counted per (year, title) first, so a frequent title combines map-side.
+    """
+    valid = valid_listings(spark, data_dir).select(
+        release_year(F.col("releasedate")).alias("release_year"), "responsename", "priceinitial", "metacritic"
+    )
+    per_title = valid.groupBy("release_year", "responsename").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("priceinitial").alias("price_sum"),
+        F.sum(F.when(F.col("metacritic") > 0, F.col("metacritic").cast("bigint"))).alias("score_sum"),
+        F.count_if(F.col("metacritic") > 0).alias("n_scored"),
+    )
+    totals = per_title.groupBy("release_year").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_titles"), F.sum("price_sum").alias("price_sum"),
+        F.sum("score_sum").alias("score_sum"), F.sum("n_scored").alias("n_scored"),
+    )
+    return totals.select(
+        "release_year", "n_rows", "n_titles",
+        F.try_divide(F.col("price_sum"), F.col("n_rows")).alias("avg_price"),
+        F.try_divide(F.col("score_sum"), F.col("n_scored")).alias("avg_score"),
+    )
+
+
+def genre_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre flag: listings with it, scored listings, their mean critic score, and mean price.
+
+    One scan and one global aggregation for all 13 genres (no shuffle of
+    rows); every genre appears, zeros included.
+    """
+    valid = valid_listings(spark, data_dir)
+    scored = F.col("metacritic") > 0
+    aggs = []
+    for g in GENRE_FIELDS:
+        aggs += [
+            F.count_if(F.col(g)).alias(f"{g}__n"),
+            F.count_if(F.col(g) & scored).alias(f"{g}__s"),
+            F.sum(F.when(F.col(g) & scored, F.col("metacritic").cast("bigint"))).alias(f"{g}__ss"),
+            F.sum(F.when(F.col(g), F.col("priceinitial"))).alias(f"{g}__p"),
+        ]
+    wide = valid.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(
+            F.lit(g[len("genreis"):]).alias("genre"), F.col(f"{g}__n").alias("n_rows"),
+            F.col(f"{g}__s").alias("n_scored"), F.col(f"{g}__ss").alias("score_sum"), F.col(f"{g}__p").alias("price_sum"),
+        )
+        for g in GENRE_FIELDS
+    ]))
+    return wide.select(rows.alias("r")).select(
+        "r.genre", "r.n_rows", "r.n_scored",
+        F.try_divide(F.col("r.score_sum"), F.col("r.n_scored")).alias("avg_score"),
+        F.try_divide(F.col("r.price_sum"), F.col("r.n_rows")).alias("avg_price"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above.
 # ---------------------------------------------------------------------------
@@ -243,3 +316,29 @@ TOP_RECOMMENDED_PER_PLATFORM_LABEL_SQL = (
     f"SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY {_REC_ORDER}) AS INTEGER) AS rank, "
     "row_no, responsename AS title, recommendationcount FROM l QUALIFY rank <= 10"
 )
+
+LISTINGS_BY_RELEASE_YEAR_SQL = (
+    _V + ", y AS (SELECT CASE WHEN regexp_full_match(releasedate, '[A-Z][a-z]{2} [0-9]{1,2} [0-9]{4}') "
+    "OR regexp_full_match(releasedate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR regexp_full_match(releasedate, 'Q[1-4] [0-9]{4}') "
+    "THEN CAST(regexp_extract(releasedate, '([0-9]{4})', 1) AS INTEGER) END AS release_year, * FROM valid) "
+    "SELECT release_year, count(*) AS n_rows, count(DISTINCT coalesce(responsename, chr(0) || 'null')) AS n_titles, "
+    "sum(priceinitial) / count(*) AS avg_price, "
+    "CAST(sum(metacritic) FILTER (WHERE metacritic > 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE metacritic > 0), 0) "
+    "AS avg_score FROM y GROUP BY release_year"
+)
+
+
+def _genre_score_summary_sql() -> str:
+    parts = [
+        f"SELECT '{g[len('genreis'):]}' AS genre, count(*) FILTER (WHERE {g}) AS n_rows, "
+        f"count(*) FILTER (WHERE {g} AND metacritic > 0) AS n_scored, "
+        f"CAST(sum(metacritic) FILTER (WHERE {g} AND metacritic > 0) AS DOUBLE) / "
+        f"nullif(count(*) FILTER (WHERE {g} AND metacritic > 0), 0) AS avg_score, "
+        f"sum(priceinitial) FILTER (WHERE {g}) / nullif(count(*) FILTER (WHERE {g}), 0) AS avg_price FROM valid"
+        for g in GENRE_FIELDS
+    ]
+    return _V + " UNION ALL ".join(parts)
+
+
+# Per-genre counts and means over valid listings.
+GENRE_SCORE_SUMMARY_SQL = _genre_score_summary_sql()

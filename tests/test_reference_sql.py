@@ -71,6 +71,8 @@ CASES = {
     "stream_requirement_titles": (streams.stream_requirement_titles, streams.STREAM_REQUIREMENT_TITLES_SQL),
     "stream_hourly_listing_counts": (streams.stream_hourly_listing_counts, streams.STREAM_HOURLY_LISTING_COUNTS_SQL),
     "stream_avg_price_by_score": (streams.stream_avg_price_by_score, catalogue.PRICE_TOTALS_BY_SCORE_SQL),
+    "listings_by_release_year": (catalogue.listings_by_release_year, catalogue.LISTINGS_BY_RELEASE_YEAR_SQL),
+    "genre_score_summary": (catalogue.genre_score_summary, catalogue.GENRE_SCORE_SUMMARY_SQL),
     "stream_top_recommended": (streams.stream_top_recommended, catalogue.MOST_RECOMMENDED_SQL),
     "stream_latest_listing_per_title": (streams.stream_latest_listing_per_title, updates.MERGE_LISTING_UPDATE_SQL),
 }

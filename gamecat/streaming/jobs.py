@@ -6,8 +6,9 @@ a folder with a checkpoint, so a stopped job resumes where it left off:
 
 * running aggregates keep their totals in Spark's state store and upsert
   the changed rows of every micro-batch into a versioned keyed table;
-* upsert jobs merge each micro-batch into a versioned keyed table whose
-  version is the batch id, so a replayed batch rewrites the same version;
+* latest-row-per-title jobs keep that row in the state store and append
+  each micro-batch's changed titles to a change log committed per batch id,
+  so a replayed batch is stored once;
 * the clean-description sink writes each batch to its own batch folder,
   so a replayed batch overwrites its own files and no row is written twice.
 
@@ -60,16 +61,27 @@ def _run(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
-def _replace_keys(path: str, keys: list[str]):
-    """foreachBatch function: the batch's rows replace stored rows with the same keys.
-
-    Rows are stamped with the batch id, so a later batch always wins and a
-    replayed batch produces the same version again.
-    """
+def _append_stamped(path: str):
+    """foreachBatch function: append the batch's updated rows, stamped with the batch id, to a change log."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-        store.upsert(batch.sparkSession, path, stamped, keys, [F.col("_batch").desc()], int(batch_id) + 1)
+        store.write_version(batch.sparkSession, path, stamped, int(batch_id))
+
+    return apply
+
+
+def _latest_by_batch(spark: SparkSession, path: str, keys: list[str], schema_ddl: str) -> DataFrame:
+    """Current rows of a keyed change log: each key's row from the latest batch."""
+    changes = store.committed_union(spark, path, schema_ddl + ", _batch bigint")
+    return latest_per_key(changes, keys, [F.col("_batch").desc()]).drop("_batch")
+
+
+def _append_changes(path: str):
+    """foreachBatch function: store the batch's changed rows once, as the batch's part of a change log."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.write_version(batch.sparkSession, path, batch, int(batch_id))
 
     return apply
 
@@ -95,14 +107,15 @@ def run_avg_price_by_score(spark: SparkSession, source: DataFrame, state_dir: st
     """Running count, price total and mean per critic score.
 
     Totals live in the streaming state store; after every micro-batch the
-    scores whose totals changed are upserted into ``<state_dir>/table``.
+    scores whose totals changed are appended to a change log committed per
+    batch, and the current totals are each score's latest entry.
     """
     totals = ingest(source).groupBy("metacritic").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("priceinitial").alias("price_sum")
     )
-    table = f"{state_dir}/table"
-    _run(totals, f"{state_dir}/checkpoint", _replace_keys(table, ["metacritic"]), "update")
-    final = _read_final(spark, table, PRICE_TOTALS_DDL + ", _batch bigint")
+    log = f"{state_dir}/changes"
+    _run(totals, f"{state_dir}/checkpoint", _append_stamped(log), "update")
+    final = _latest_by_batch(spark, log, ["metacritic"], PRICE_TOTALS_DDL)
     return final.select(
         "metacritic", "n_rows", "price_sum", F.try_divide(F.col("price_sum"), F.col("n_rows")).alias("avg_price")
     )
@@ -181,9 +194,9 @@ def run_hourly_listing_counts(spark: SparkSession, source: DataFrame, state_dir:
     counts = source.groupBy(F.window("crawled_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(valid_rows()).alias("n_valid")
     ).select(F.col("w.start").alias("window_start"), "n_rows", "n_valid")
-    table = f"{state_dir}/table"
-    _run(counts, f"{state_dir}/checkpoint", _replace_keys(table, ["window_start"]), "update")
-    return _read_final(spark, table, HOURLY_DDL + ", _batch bigint").drop("_batch")
+    log = f"{state_dir}/changes"
+    _run(counts, f"{state_dir}/checkpoint", _append_stamped(log), "update")
+    return _latest_by_batch(spark, log, ["window_start"], HOURLY_DDL)
 
 
 def stream_hourly_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,20 +243,23 @@ REQUIREMENT_DDL = "title string, row_no bigint, recommendationcount int"
 
 
 def run_requirement_titles(spark: SparkSession, source: DataFrame, state_dir: str, phrase: str = "windows xp") -> DataFrame:
-    """Latest matching row per title, upserted into a keyed table after every micro-batch."""
-    from gamecat.functions.text import contains_phrase
+    """Latest matching row per title, kept in the streaming state store.
 
-    rows = ingest(source).where(contains_phrase(F.col("pcminreqstext"), phrase)).select(
-        F.col("responsename").alias("title"), "row_no", "recommendationcount"
-    )
-    table = f"{state_dir}/table"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["title"], [F.col("row_no").desc()])
-        store.upsert(spark, table, latest, ["title"], [F.col("row_no").desc()], int(batch_id) + 1)
+    Each micro-batch emits the titles whose latest matching row changed; they
+    are appended to a committed change log, so a batch costs work in
+    proportion to its own rows, not to the whole table. The table is the
+    latest row per title over the log.
+    """
+    from gamecat.functions.text import contains_phrase
 
-    _run(rows, f"{state_dir}/checkpoint", apply)
-    return _read_final(spark, table, REQUIREMENT_DDL)
+    rows = ingest(source).where(contains_phrase(F.col("pcminreqstext"), phrase))
+    latest = rows.groupBy(F.col("responsename").alias("title")).agg(
+        F.max(F.struct("row_no", "recommendationcount")).alias("r")
+    ).select("title", "r.row_no", "r.recommendationcount")
+    log = f"{state_dir}/changes"
+    _run(latest, f"{state_dir}/checkpoint", _append_changes(log), "update")
+    changes = store.committed_union(spark, log, REQUIREMENT_DDL)
+    return latest_per_key(changes, ["title"], [F.col("row_no").desc()]).select("title", "row_no", "recommendationcount")
 
 
 def stream_requirement_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,21 +278,22 @@ CATALOGUE_DDL = (
 def run_latest_listing_per_title(
     spark: SparkSession, base: DataFrame, update: DataFrame, state_dir: str
 ) -> DataFrame:
-    """Upsert every micro-batch's latest valid row per title into the stored catalogue.
-
-    Rows of the later delivery outrank every base row; within a delivery
-    the higher ``row_no`` wins, so arrival order and batch boundaries do not
-    change the final table.
+    """Keep the one-listing-per-title catalogue current as listing files arrive.
+
+    The latest valid row per title lives in the streaming state store, keyed
+    by title: rows of the later delivery outrank every base row, and within
+    a delivery the higher ``row_no`` wins, so arrival order and batch
+    boundaries do not change the result. Every micro-batch appends the titles
+    it changed to a committed change log (work in proportion to the batch);
+    the catalogue is the latest row per title over that log.
     """
     rows = catalogue_rows(ingest(base), "base", 0).unionByName(catalogue_rows(ingest(update), "update", 1))
-    table = f"{state_dir}/table"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["title"], latest_first())
-        store.upsert(spark, table, latest, ["title"], latest_first(), int(batch_id) + 1)
-
-    _run(rows, f"{state_dir}/checkpoint", apply)
-    return _read_final(spark, table, CATALOGUE_DDL).select(*CATALOGUE_FIELDS)
+    kept = ["source_rank", "row_no", "source", "crawled_at", "metacritic", "recommendationcount", "priceinitial"]
+    latest = rows.groupBy("title").agg(F.max(F.struct(*kept)).alias("r")).select("title", *[f"r.{c}" for c in kept])
+    log = f"{state_dir}/changes"
+    _run(latest, f"{state_dir}/checkpoint", _append_changes(log), "update")
+    changes = store.committed_union(spark, log, CATALOGUE_DDL)
+    return latest_per_key(changes, ["title"], latest_first()).select(*CATALOGUE_FIELDS)
 
 
 def stream_latest_listing_per_title(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,10 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     round-robin repartitioned; a large input already has at least that many
     splits and is returned unchanged, so at scale this adds no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) expose no partition count; leave the plan as is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)

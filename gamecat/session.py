@@ -43,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
+        sc_dir = _context_checkpoint_dir(spark)
         if sc_dir:
             return sc_dir
         raise RuntimeError(
@@ -52,10 +52,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the server applies spark.checkpoint.dir itself.
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -17,7 +17,7 @@ def approx_distinct(c: Column, rsd: float = 0.01) -> Column:
     is a few kilobytes per task and merges across tasks, so the estimate
     does not depend on row order or partitioning beyond its error.
     """
-    return F.approx_count_distinct(c, rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    return F.approx_count_distinct(c, rsd) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:

@@ -46,12 +46,15 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when no node has two smaller neighbours and no centre is also a leaf."""
-    multi = e.groupBy("b").count().where(F.col("count") > 1).limit(1).count()
-    if multi:
-        return False
-    chained = e.select(F.col("a").alias("x")).join(e.select(F.col("b").alias("x")), "x", "left_semi")
-    return chained.limit(1).count() == 0
+    """True when no node has two smaller neighbours and no centre is also a leaf (one job)."""
+    roles = e.select(F.col("a").alias("x"), F.lit(0).alias("as_leaf")).unionByName(
+        e.select(F.col("b").alias("x"), F.lit(1).alias("as_leaf"))
+    )
+    per_node = roles.groupBy("x").agg(
+        F.sum("as_leaf").alias("leaf_edges"), F.count_if(F.col("as_leaf") == 0).alias("centre_edges")
+    )
+    broken = per_node.where((F.col("leaf_edges") > 1) | ((F.col("leaf_edges") >= 1) & (F.col("centre_edges") >= 1)))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(

@@ -11,16 +11,20 @@ from gamecat.operators.partitioning import spread_for_cpu
 from gamecat.operators.similarity import jaccard_links
 from gamecat.plans.common import VALID_LISTINGS_SQL, load_stopword_set, valid_listings
 from gamecat.plans.text import token_rows
+from gamecat.session import ensure_checkpoint_dir
 from gamecat.sources import tables
 
 
 def listing_id_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of store ids linked by (queryid, responseid) of valid rows; component = smallest id."""
-    valid = valid_listings(spark, data_dir).select("queryid", "responseid")
-    edges = valid.where(F.col("queryid") != F.col("responseid")).select(
+    ensure_checkpoint_dir(spark)
+    # Distinct pairs, parsed once: repeated listings collapse map-side, and both
+    # the edges and the node list are read from this one materialised table.
+    pairs = valid_listings(spark, data_dir).select("queryid", "responseid").distinct().checkpoint(eager=True)
+    edges = pairs.where(F.col("queryid") != F.col("responseid")).select(
         F.col("queryid").alias("src"), F.col("responseid").alias("dst")
     )
-    nodes = valid.select(F.col("queryid").alias("id")).unionByName(valid.select(F.col("responseid").alias("id")))
+    nodes = pairs.select(F.col("queryid").alias("id")).unionByName(pairs.select(F.col("responseid").alias("id")))
     return connected_components(edges, nodes).select(
         F.col("id").cast("int").alias("id"), F.col("component").cast("int").alias("component")
     )
@@ -28,7 +32,8 @@ def listing_id_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of names linked by search name and response name; component = smallest name (code point order)."""
-    raw = tables.raw_listings(spark, data_dir).select("queryname", "responsename")
+    ensure_checkpoint_dir(spark)
+    raw = tables.raw_listings(spark, data_dir).select("queryname", "responsename").distinct().checkpoint(eager=True)
     both = raw.where(F.col("queryname").isNotNull() & F.col("responsename").isNotNull())
     edges = both.where(F.col("queryname") != F.col("responsename")).select(
         F.col("queryname").alias("src"), F.col("responsename").alias("dst")

@@ -73,3 +73,29 @@ def parse_flag(c: Column) -> Column:
 def is_exact_flag(c: Column) -> Column:
     """True when a flag is spelled exactly ``True`` or ``False``."""
     return c.isin("True", "False")
+
+
+# The same rules as Spark SQL text, for building many typed columns in one
+# ``selectExpr`` call (one round trip to the JVM instead of several per column).
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_int_sql(name: str) -> str:
+    """Spark SQL form of ``parse_int`` for column ``name``."""
+    return (
+        f"CASE WHEN `{name}` RLIKE {_sql_literal(INT_PATTERN)} "
+        f"THEN try_cast(translate(`{name}`, {_sql_literal(UNICODE_DIGITS)}, {_sql_literal(ASCII_DIGITS)}) AS INT) END"
+    )
+
+
+def parse_price_sql(name: str) -> str:
+    """Spark SQL form of ``parse_price`` for column ``name``."""
+    trimmed = f"regexp_replace(`{name}`, {_sql_literal(_EDGE_CONTROL)}, '')"
+    return f"CASE WHEN {trimmed} RLIKE {_sql_literal(FLOAT_PATTERN)} THEN try_cast({trimmed} AS DOUBLE) END"
+
+
+def parse_flag_sql(name: str) -> str:
+    """Spark SQL form of ``parse_flag`` for column ``name``."""
+    return f"coalesce(lower(`{name}`) = 'true', false)"

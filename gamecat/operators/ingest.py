@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamecat.functions.parsing import is_exact_flag, parse_flag, parse_int, parse_price
+from gamecat.functions.parsing import (
+    is_exact_flag, parse_flag, parse_flag_sql, parse_int, parse_int_sql, parse_price, parse_price_sql,
+)
 from gamecat.schema import (
     CRAWLED_AT, FLAG_FIELDS, INT_FIELDS, LISTING_FIELDS, NUMERIC_FIELDS, PRICE_FIELDS, ROW_NO,
 )
@@ -29,11 +31,19 @@ def typed_field(name: str) -> Column:
     return c
 
 
+def typed_field_sql(name: str) -> str:
+    """Spark SQL text of ``typed_field``."""
+    if name in INT_FIELDS:
+        return parse_int_sql(name)
+    if name in PRICE_FIELDS:
+        return parse_price_sql(name)
+    if name in FLAG_FIELDS:
+        return parse_flag_sql(name)
+    return f"`{name}`"
+
+
 def _all_numeric_parse() -> Column:
-    cond = F.lit(True)
-    for name in NUMERIC_FIELDS:
-        cond = cond & typed_field(name).isNotNull()
-    return cond
+    return F.expr(" AND ".join(f"({typed_field_sql(n)}) IS NOT NULL" for n in NUMERIC_FIELDS))
 
 
 def ingest(raw: DataFrame, on_invalid: str = "drop") -> DataFrame:
@@ -46,7 +56,8 @@ def ingest(raw: DataFrame, on_invalid: str = "drop") -> DataFrame:
     them (Catalyst prunes the rest).
     """
     extra = [c for c in (ROW_NO, CRAWLED_AT) if c in raw.columns]
-    typed = raw.select(*extra, *[typed_field(n).alias(n) for n in LISTING_FIELDS])
+    # One selectExpr builds all 78 typed columns in a single call to the JVM.
+    typed = raw.selectExpr(*extra, *[f"{typed_field_sql(n)} AS `{n}`" for n in LISTING_FIELDS])
     if on_invalid == "drop":
         return typed.where(_all_numeric_parse_typed())
     if on_invalid == "fail":
@@ -62,10 +73,7 @@ def ingest(raw: DataFrame, on_invalid: str = "drop") -> DataFrame:
 
 
 def _all_numeric_parse_typed() -> Column:
-    cond = F.lit(True)
-    for name in NUMERIC_FIELDS:
-        cond = cond & F.col(name).isNotNull()
-    return cond
+    return F.expr(" AND ".join(f"`{n}` IS NOT NULL" for n in NUMERIC_FIELDS))
 
 
 def valid_rows(raw: DataFrame | None = None) -> Column:
@@ -75,8 +83,8 @@ def valid_rows(raw: DataFrame | None = None) -> Column:
 
 def bad_fields() -> Column:
     """Names of the numeric fields that fail to parse, in column order."""
-    flagged = F.array(*[F.when(typed_field(n).isNull(), F.lit(n)) for n in NUMERIC_FIELDS])
-    return F.filter(flagged, lambda x: x.isNotNull())
+    flagged = ", ".join(f"CASE WHEN ({typed_field_sql(n)}) IS NULL THEN '{n}' END" for n in NUMERIC_FIELDS)
+    return F.expr(f"filter(array({flagged}), x -> x IS NOT NULL)")
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

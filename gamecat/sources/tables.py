@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamecat.schema import RAW_SCHEMA
+
 LISTINGS = "game_features"
 LISTING_UPDATES = "game_features_update"
 STOPWORD_LINES = "stopword_lines"
@@ -21,8 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_listings(spark: SparkSession, data_dir: str, name: str = LISTINGS) -> DataFrame:
-    """Raw listing rows: ``row_no``, ``crawled_at`` and 78 text fields."""
-    return read_table(spark, data_dir, name)
+    """Raw listing rows: ``row_no``, ``crawled_at`` and 78 text fields.
+
+    The landed schema is fixed, so it is given to the reader instead of
+    being discovered from file footers while planning.
+    """
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, name))
 
 
 def stopword_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,15 @@ def test_flag_rule(spark):
              "yes": False, "t": False, "": False, None: False}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     assert {r.s: r.v for r in df.select("s", parse_flag(F.col("s")).alias("v")).collect()} == cases
+
+
+def test_sql_forms_agree_with_column_forms(spark):
+    from gamecat.functions.parsing import parse_flag_sql, parse_int_sql, parse_price_sql
+
+    values = ["5", "+5", " 5", "٣", "12.0", "2147483648", "9.99", " 4.99 ", "1e1", "NaN", "1,99", "True", "true",
+              " True", "", "\\\\", "'", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    a = df.select(parse_int(F.col("s")), parse_price(F.col("s")), parse_flag(F.col("s"))).collect()
+    b = df.selectExpr(parse_int_sql("s"), parse_price_sql("s"), parse_flag_sql("s")).collect()
+    norm = [tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in a]
+    assert norm == [tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in b]

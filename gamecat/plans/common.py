@@ -43,6 +43,12 @@ class Stopwords:
     @classmethod
     def from_lines(cls, lines: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS) -> "Stopwords":
         words = distinct_stopwords(lines)
+        # A list of at most max_inline lines is read whole (one narrow job) and
+        # de-duplicated here; a longer one is only inlined if its distinct
+        # entries still fit.
+        raw = [r.line for r in lines.where(F.col("line").isNotNull()).select("line").limit(max_inline + 1).collect()]
+        if len(raw) <= max_inline:
+            return cls(words, sorted(set(raw)))
         head = [r.word for r in words.limit(max_inline + 1).collect()]
         return cls(words, sorted(head) if len(head) <= max_inline else None)
 

@@ -30,3 +30,11 @@ def test_token_rows_agree(spark, odd_dir):
     b = text.token_rows(rows, joined)
     assert_same(spark_rows(a), spark_rows(b))
     assert a.where(F.col("is_stop")).count() > 0
+
+
+def test_inline_bound_counts_distinct_entries(spark):
+    lines = spark.createDataFrame([(w,) for w in ["a", "b", "a", "a", "b", None]], "line string")
+    assert common.Stopwords.from_lines(lines, max_inline=3).inline == ["a", "b"]
+    many = spark.createDataFrame([(w,) for w in ["a", "b", "c", "d", "a"]], "line string")
+    assert common.Stopwords.from_lines(many, max_inline=3).inline is None
+    assert common.Stopwords.from_lines(many, max_inline=10).inline == ["a", "b", "c", "d"]

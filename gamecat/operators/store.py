@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from gamecat.operators.dedup import latest_per_key
 
 
-def _commits(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Committed ``(version, folder)`` records, one per version (small: one row per version)."""
+def _commits(spark: SparkSession, path: str, kind: str = "data") -> list[tuple[int, str]]:
+    """Committed ``(version, folder)`` records of one kind (small: one row per version)."""
     try:
-        rows = spark.read.parquet(f"{path}/_commits").groupBy("version").agg(F.min("folder").alias("folder")).collect()
+        records = spark.read.parquet(f"{path}/_commits")
     except AnalysisException:
         return []
+    rows = records.where(F.col("kind") == kind).groupBy("version").agg(F.min("folder").alias("folder")).collect()
     return sorted((int(r.version), r.folder) for r in rows)
 
 
@@ -52,6 +53,14 @@ def read_latest(spark: SparkSession, path: str, before: int | None = None) -> Da
     return spark.read.parquet(found[-1][1]) if found else None
 
 
+def _commit(spark: SparkSession, path: str, rows: DataFrame, version: int, kind: str) -> str:
+    folder = f"{path}/{kind}/{version:012d}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    record = spark.createDataFrame([(version, folder, kind)], "version bigint, folder string, kind string")
+    record.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
+    return folder
+
+
 def write_version(
     spark: SparkSession, path: str, rows: DataFrame, version: int, commits: list[tuple[int, str]] | None = None
 ) -> DataFrame:
@@ -59,11 +68,7 @@ def write_version(
     known = dict(_commits(spark, path) if commits is None else commits)
     if version in known:
         return spark.read.parquet(known[version])
-    folder = f"{path}/data/{version:012d}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder)
-    record = spark.createDataFrame([(version, folder)], "version bigint, folder string")
-    record.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
-    return spark.read.parquet(folder)
+    return spark.read.parquet(_commit(spark, path, rows, version, "data"))
 
 
 def upsert(
@@ -87,11 +92,34 @@ def replace(spark: SparkSession, path: str, rows: DataFrame, version: int) -> Da
     return write_version(spark, path, rows, version)
 
 
+def _log_folders(spark: SparkSession, path: str) -> tuple[list[str], int, int]:
+    """Folders to read for a change log: newest snapshot, then later parts; also both versions."""
+    snapshots = _commits(spark, path, "snapshot")
+    snap_version, snap_folders = (snapshots[-1][0], [snapshots[-1][1]]) if snapshots else (-1, [])
+    parts = _commits(spark, path)
+    newer = [f for v, f in parts if v > snap_version]
+    last = parts[-1][0] if parts else -1
+    return snap_folders + newer, snap_version, last
+
+
 def committed_union(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """All committed versions' rows together (for append-only tables such as sinks)."""
-    folders = [f for _, f in _commits(spark, path)]
+    """Rows of an append-only change log: its newest snapshot plus every later committed part."""
+    folders, _, _ = _log_folders(spark, path)
     return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema_ddl)
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column]) -> None:
+    """Fold a change log into a snapshot of the first row per key, so later reads skip older parts.
+
+    The snapshot is committed like any part; parts committed afterwards are
+    read on top of it. Nothing is deleted.
+    """
+    folders, snap_version, last = _log_folders(spark, path)
+    if last <= snap_version or not folders:
+        return
+    current = latest_per_key(spark.read.parquet(*folders), keys, order)
+    _commit(spark, path, current, last, "snapshot")
+
+
 def with_source_rank(df: DataFrame, source: str, rank: int) -> DataFrame:
     return df.withColumn("source", F.lit(source)).withColumn("source_rank", F.lit(rank))

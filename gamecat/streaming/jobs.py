@@ -72,7 +72,11 @@ def _append_stamped(path: str):
 
 
 def _latest_by_batch(spark: SparkSession, path: str, keys: list[str], schema_ddl: str) -> DataFrame:
-    """Current rows of a keyed change log: each key's row from the latest batch."""
+    """Current rows of a keyed change log: each key's row from the latest batch.
+
+    The log is compacted first, so the next read starts from this state.
+    """
+    store.compact(spark, path, keys, [F.col("_batch").desc()])
     changes = store.committed_union(spark, path, schema_ddl + ", _batch bigint")
     return latest_per_key(changes, keys, [F.col("_batch").desc()]).drop("_batch")
 
@@ -258,6 +262,7 @@ def run_requirement_titles(spark: SparkSession, source: DataFrame, state_dir: st
     ).select("title", "r.row_no", "r.recommendationcount")
     log = f"{state_dir}/changes"
     _run(latest, f"{state_dir}/checkpoint", _append_changes(log), "update")
+    store.compact(spark, log, ["title"], [F.col("row_no").desc()])
     changes = store.committed_union(spark, log, REQUIREMENT_DDL)
     return latest_per_key(changes, ["title"], [F.col("row_no").desc()]).select("title", "row_no", "recommendationcount")
 
@@ -292,6 +297,7 @@ def run_latest_listing_per_title(
     latest = rows.groupBy("title").agg(F.max(F.struct(*kept)).alias("r")).select("title", *[f"r.{c}" for c in kept])
     log = f"{state_dir}/changes"
     _run(latest, f"{state_dir}/checkpoint", _append_changes(log), "update")
+    store.compact(spark, log, ["title"], latest_first())
     changes = store.committed_union(spark, log, CATALOGUE_DDL)
     return latest_per_key(changes, ["title"], latest_first()).select(*CATALOGUE_FIELDS)
 

@@ -33,3 +33,21 @@ def test_merge_rerun_leaves_catalogue_unchanged(spark, sf0001):
     assert once == again == applied_twice
     quarantined = store.read_latest(spark, f"{folder}/quarantine")
     assert quarantined is not None and "bad_fields" in quarantined.columns
+
+
+def test_compaction_keeps_the_same_current_rows(spark):
+    path = tempfile.mkdtemp(prefix="gamecat-log-") + "/log"
+    order = [F.col("row_no").desc()]
+    ddl = "title string, row_no long"
+    store.write_version(spark, path, spark.createDataFrame([("a", 1), ("b", 2)], ddl), 0)
+    store.write_version(spark, path, spark.createDataFrame([("a", 3)], ddl), 1)
+    store.compact(spark, path, ["title"], order)
+    store.write_version(spark, path, spark.createDataFrame([("b", 4), ("c", 5)], ddl), 2)
+    from gamecat.operators.dedup import latest_per_key
+
+    current = latest_per_key(store.committed_union(spark, path, ddl), ["title"], order)
+    assert sorted(map(tuple, current.collect())) == [("a", 3), ("b", 4), ("c", 5)]
+    # The snapshot replaced the two older parts: a, b from the snapshot, then part 2.
+    assert store.committed_union(spark, path, ddl).count() == 4
+    store.compact(spark, path, ["title"], order)
+    assert store.committed_union(spark, path, ddl).count() == 3

@@ -134,16 +134,29 @@ def report_lines(spark: SparkSession, data_dir: str, valid: DataFrame, stop) ->
     }
 
 
-def catalogue_report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalogue_report_suite(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_csv: str | None = None, **csv_options
+) -> DataFrame:
     """Ingest the delivery once, then write all eight reports, each to its own folder.
 
+    The delivery is the landed ``game_features`` table of ``data_dir``, or,
+    when ``delivery_csv`` is given, that CSV delivery read by position (reader
+    options pass through) and numbered in file order. The stopword list
+    comes from ``data_dir``.
+
     The typed valid rows are written once to ``<out>/ingested`` and every
     report reads that table, so parsing happens once and a lost executor
     re-reads stored rows instead of re-parsing the delivery. Returns one row
     per report: its name, folder and number of entries written.
     """
     out = out_dir or work_dir(spark, "catalogue_reports")
-    ingest(tables.raw_listings(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/ingested")
+    if delivery_csv is not None:
+        from gamecat.sources.csv import land_listing_csv
+
+        raw = land_listing_csv(spark, delivery_csv, **csv_options)
+    else:
+        raw = tables.raw_listings(spark, data_dir)
+    ingest(raw).write.mode("errorifexists").parquet(f"{out}/ingested")
     valid = spark.read.parquet(f"{out}/ingested")
     stop = load_stopword_set(spark, data_dir)
     written = []

@@ -51,3 +51,23 @@ def test_observed_entry_counts_match_files(spark, sf0001):
             assert r.n_entries <= physical  # descriptions may hold newlines
         else:
             assert r.n_entries == physical
+
+
+def test_report_suite_reads_a_csv_delivery(spark, sf0001):
+    from gamecat.schema import LISTING_FIELDS
+    from gamecat.sources import tables
+
+    folder = tempfile.mkdtemp(prefix="gamecat-delivery-")
+    raw = tables.raw_listings(spark, sf0001).orderBy("row_no").select(*LISTING_FIELDS)
+    raw.coalesce(1).write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+        f"{folder}/csv"
+    )
+    from_table = {r.report: r.n_entries for r in reports.catalogue_report_suite(spark, sf0001, f"{folder}/a").collect()}
+    from_csv = {
+        r.report: r.n_entries
+        for r in reports.catalogue_report_suite(
+            spark, sf0001, f"{folder}/b", delivery_csv=f"{folder}/csv", multiLine="true"
+        ).collect()
+    }
+    assert from_csv["most_recommended"] == from_table["most_recommended"] == 10
+    assert from_csv["avg_price_by_score"] == from_table["avg_price_by_score"]

@@ -25,7 +25,6 @@ from gamecat.plans.common import (
 )
 from gamecat.sources import tables
 
-KEYWORDS = ("co-op", "story")
 DEFAULT_SEARCH_TERMS = ["co-op", "story"]
 DEFAULT_THRESHOLDS = [0.0, 5.0, 10.0, 20.0, 50.0]
 

@@ -55,7 +55,7 @@ def jaccard_links(
         exploded.join(freq, "word")
         .withColumn("pos", F.row_number().over(w))
         .where(F.col("pos") <= prefix_len)
-        .select("word", "rep", "n")
+        .select("word", "rep", "n", "pos")
     )
     words_of = distinct_sets.select(F.col("rep").alias("_r"), F.col("words").alias("_w"))
 
@@ -78,38 +78,46 @@ def jaccard_links(
     grouped = prefixes.join(groups, "word").checkpoint(eager=True)
     small = grouped.where(F.col("g") <= max_direct_group)
     direct = (
-        small.select("word", F.col("rep").alias("r1"), F.col("n").alias("n1"))
-        .join(small.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2")), "word")
+        small.select("word", F.col("rep").alias("r1"), F.col("n").alias("n1"), F.col("pos").alias("p1"))
+        .join(small.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2"), F.col("pos").alias("p2")), "word")
         .where((F.col("r1") < F.col("r2")) & size_ok("n1", "n2"))
-        .select(F.col("r1").alias("a"), F.col("r2").alias("b"), F.col("n1").alias("na"), F.col("n2").alias("nb"))
+        .select(
+            F.col("r1").alias("a"), F.col("r2").alias("b"), F.col("n1").alias("na"), F.col("n2").alias("nb"),
+            F.col("p1").alias("pa"), F.col("p2").alias("pb"),
+        )
     )
     large = grouped.where(F.col("g") > max_direct_group)
     if large.limit(1).count() == 0:
-        return copies.unionByName(_verify(direct.distinct(), words_of, similar))
+        return copies.unionByName(_verify(_positional_filter(direct, t_num, t_den), words_of, similar))
     against_pivot = (
         large
         .join(words_of.withColumnRenamed("_w", "_wa"), F.col("rep") == F.col("_r")).drop("_r")
         .join(words_of.withColumnRenamed("_w", "_wb"), F.col("pivot") == F.col("_r")).drop("_r")
         .select(
-            "word", "rep", "n", "pivot",
+            "word", "rep", "n", "pos", "pivot",
             ((F.col("rep") == F.col("pivot")) | (size_ok("n", "pn") & similar("_wa", "n", "_wb", "pn"))).alias("near"),
         )
     ).checkpoint(eager=True)
     pivot_links = against_pivot.where(F.col("near") & (F.col("rep") != F.col("pivot"))).select(
         F.col("rep").alias("src"), F.col("pivot").alias("dst")
     )
-    far = against_pivot.where(~F.col("near")).select("word", F.col("rep").alias("r1"), F.col("n").alias("n1"))
-    members = against_pivot.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2"))
+    far = against_pivot.where(~F.col("near")).select(
+        "word", F.col("rep").alias("r1"), F.col("n").alias("n1"), F.col("pos").alias("p1")
+    )
+    members = against_pivot.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2"), F.col("pos").alias("p2"))
+    first = F.col("r1") < F.col("r2")
     beyond_pivot = (
         far.join(members, "word")
         .where((F.col("r1") != F.col("r2")) & size_ok("n1", "n2"))
         .select(
             F.least("r1", "r2").alias("a"), F.greatest("r1", "r2").alias("b"),
-            F.when(F.col("r1") < F.col("r2"), F.col("n1")).otherwise(F.col("n2")).alias("na"),
-            F.when(F.col("r1") < F.col("r2"), F.col("n2")).otherwise(F.col("n1")).alias("nb"),
+            F.when(first, F.col("n1")).otherwise(F.col("n2")).alias("na"),
+            F.when(first, F.col("n2")).otherwise(F.col("n1")).alias("nb"),
+            F.when(first, F.col("p1")).otherwise(F.col("p2")).alias("pa"),
+            F.when(first, F.col("p2")).otherwise(F.col("p1")).alias("pb"),
         )
     )
-    candidates = direct.unionByName(beyond_pivot).distinct()
+    candidates = _positional_filter(direct.unionByName(beyond_pivot), t_num, t_den)
     verified = _verify(candidates, words_of, similar)
     return copies.unionByName(pivot_links).unionByName(verified)
 
@@ -122,3 +130,22 @@ def _verify(candidates: DataFrame, words_of: DataFrame, similar) -> DataFrame:
         .where(similar("_wa", "na", "_wb", "nb"))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
+
+
+def _positional_filter(pairs: DataFrame, t_num: int, t_den: int) -> DataFrame:
+    """Drop candidate pairs that cannot reach the required overlap (positional filtering).
+
+    ``pairs`` has one row per shared prefix word with that word's 1-based
+    positions ``pa``/``pb`` in the globally ordered sets. The first word two
+    sets share is the shared prefix word with the smallest positions, and
+    every common word comes at or after it, so the overlap is at most
+    ``1 + min(na - pa, nb - pb)`` at those positions. Jaccard >= t needs an
+    overlap of at least ``ceil(t * (na + nb) / (1 + t))``. (Xiao, Wang, Lin,
+    Yu, "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008.)
+    A pair whose first common word was not generated (both sets near a
+    pivot) is already connected through the pivot.
+    """
+    per_pair = pairs.groupBy("a", "b", "na", "nb").agg(F.min("pa").alias("pa"), F.min("pb").alias("pb"))
+    bound = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) + 1
+    # bound >= ceil(t_num * (na + nb) / (t_num + t_den))  <=>  bound * (t_num + t_den) >= t_num * (na + nb)
+    return per_pair.where(bound * (t_num + t_den) >= (F.col("na") + F.col("nb")) * t_num).select("a", "b", "na", "nb")

@@ -132,3 +132,16 @@ def test_large_near_copy_cluster_links_into_one_component(spark):
     assert union_find_components(ids, links) == union_find_components(ids, truth)
     # The cluster is connected through pivots: far fewer links than similar pairs.
     assert len(links) < len(truth) / 10
+
+
+def test_jaccard_links_at_a_lower_threshold(spark):
+    rng = random.Random(11)
+    vocab = [f"v{i}" for i in range(40)]
+    sets = [(i, sorted(set(rng.sample(vocab, rng.randrange(10, 25))))) for i in range(120)]
+    df = spark.createDataFrame(sets, "id long, words array<string>").repartition(4)
+    links = [(r.src, r.dst) for r in jaccard_links(df, threshold_num=1, threshold_den=2).collect()]
+    by_id = {i: set(w) for i, w in sets}
+    truth = {(a, b) for a in by_id for b in by_id if a < b and jaccard(by_id[a], by_id[b]) >= 0.5}
+    assert all(jaccard(by_id[a], by_id[b]) >= 0.5 for a, b in links)
+    ids = [i for i, _ in sets]
+    assert union_find_components(ids, links) == union_find_components(ids, truth)

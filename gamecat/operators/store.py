@@ -1,4 +1,4 @@
-"""A keyed table kept as versioned Parquet snapshots under one folder.
+"""Versioned Parquet tables and keyed change logs under one folder.
 
 Layout under ``<path>``:
 
@@ -108,14 +108,18 @@ def committed_union(spark: SparkSession, path: str, schema_ddl: str) -> DataFram
     return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema_ddl)
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column]) -> None:
+def compact(
+    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column], min_parts: int = 1
+) -> None:
     """Fold a change log into a snapshot of the first row per key, so later reads skip older parts.
 
-    The snapshot is committed like any part; parts committed afterwards are
-    read on top of it. Nothing is deleted.
+    Runs only when at least ``min_parts`` parts were committed since the last
+    snapshot. The snapshot is committed like any part; parts committed
+    afterwards are read on top of it. Nothing is deleted.
     """
     folders, snap_version, last = _log_folders(spark, path)
-    if last <= snap_version or not folders:
+    pending = [v for v in versions(spark, path) if v > snap_version]
+    if last <= snap_version or not folders or len(pending) < min_parts:
         return
     current = latest_per_key(spark.read.parquet(*folders), keys, order)
     _commit(spark, path, current, last, "snapshot")

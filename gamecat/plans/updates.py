@@ -37,26 +37,42 @@ def _latest_titles(valid: DataFrame, source: str, rank: int) -> DataFrame:
     return latest_per_key(catalogue_rows(valid, source, rank), ["title"], latest_first())
 
 
+CATALOGUE_LOG_DDL = (
+    "title string, source string, source_rank int, row_no bigint, crawled_at timestamp, metacritic int, "
+    "recommendationcount int, priceinitial double"
+)
+
+
 def merge_listing_update(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, update_version: int = 1
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, update_version: int = 1,
+    compact_after: int = 8,
 ) -> DataFrame:
     """Upsert the later delivery into the stored catalogue and return the result.
 
-    Version 0 of the stored table is the base catalogue (latest valid base
-    row per title); version ``update_version`` adds the latest valid update
-    row of every title. Invalid update rows go to ``<store>/quarantine``
-    instead. Re-running with the same ``update_version`` rewrites the same
-    version from version 0, so the table does not change.
+    The stored catalogue is a change log keyed by title: part 0 holds the base
+    catalogue (latest valid base row per title), and part ``update_version``
+    the latest valid update row of every title it touches, so applying an
+    update writes only the update's own rows. The catalogue is the latest row
+    per title over the log; after ``compact_after`` parts the log is folded
+    into a snapshot. Invalid update rows go to ``<store>/quarantine`` instead.
+    Re-running with the same ``update_version`` finds that part committed and
+    changes nothing.
     """
     path = store_dir or work_dir(spark, "catalogue")
-    table = f"{path}/catalogue"
-    if 0 not in store.versions(spark, table):
-        store.replace(spark, table, _latest_titles(valid_listings(spark, data_dir), "base", 0), 0)
+    log = f"{path}/catalogue"
+    if 0 not in store.versions(spark, log):
+        store.write_version(spark, log, _latest_titles(valid_listings(spark, data_dir), "base", 0), 0)
     raw_update = tables.raw_listings(spark, data_dir, tables.LISTING_UPDATES)
     store.write_version(spark, f"{path}/quarantine", ingest_ops.quarantine(raw_update), update_version)
-    incoming = _latest_titles(ingest_ops.ingest(raw_update), "update", 1)
-    merged = store.upsert(spark, table, incoming, ["title"], latest_first(), update_version)
-    return merged.select(*CATALOGUE_FIELDS)
+    store.write_version(spark, log, _latest_titles(ingest_ops.ingest(raw_update), "update", 1), update_version)
+    store.compact(spark, log, ["title"], latest_first(), min_parts=compact_after)
+    return read_catalogue(spark, path).select(*CATALOGUE_FIELDS)
+
+
+def read_catalogue(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Current stored catalogue: the latest row per title over the committed log."""
+    changes = store.committed_union(spark, f"{store_dir}/catalogue", CATALOGUE_LOG_DDL)
+    return latest_per_key(changes, ["title"], latest_first())
 
 
 def listing_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,11 @@ def test_compaction_keeps_the_same_current_rows(spark):
     assert store.committed_union(spark, path, ddl).count() == 4
     store.compact(spark, path, ["title"], order)
     assert store.committed_union(spark, path, ddl).count() == 3
+
+
+def test_merge_with_compaction_gives_the_same_catalogue(spark, sf0001):
+    plain = spark_rows(updates.merge_listing_update(spark, sf0001, store_dir=tempfile.mkdtemp(prefix="gamecat-m-")))
+    folder = tempfile.mkdtemp(prefix="gamecat-mc-")
+    compacted = spark_rows(updates.merge_listing_update(spark, sf0001, store_dir=folder, compact_after=1))
+    assert compacted == plain
+    assert store.committed_union(spark, f"{folder}/catalogue", updates.CATALOGUE_LOG_DDL).count() == len(plain)

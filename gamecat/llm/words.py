@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
-_INSIDE = np.ones(256, bool)
-_INSIDE[[9, 10, 11, 12, 13, 32]] = False
-_AS_IS = np.arange(256, dtype=np.uint8)
-_LOWER = _AS_IS.copy()
-_LOWER[65:91] += 32
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
+#: ASCII letters, and all characters beyond ASCII.
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -91,7 +93,8 @@ def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mixed((total[ends] - total[starts]) * down[starts])
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes ``data[start:end]`` for each span; spans stand in order and don't overlap."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):  # in pieces, to keep the eight bytes per input byte small
@@ -102,10 +105,10 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def split(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of ``texts``; ``lower`` folds A-Z before hashing."""
+def split(texts: pa.Array, lower: bool = False, letters: np.ndarray = NOT_SPACE) -> Words:
+    """All words of ``texts``, runs of the bytes marked in ``letters``; ``lower`` folds A-Z before hashing."""
     data, bounds = utf8(texts)
-    inside = _INSIDE[data]
+    inside = letters[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -113,8 +116,8 @@ def split(texts: pa.Array, lower: bool = False) -> Words:
     begins[bounds[:-1][filled]] = inside[bounds[:-1][filled]]
     stops[bounds[1:][filled] - 1] = inside[bounds[1:][filled] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    folded = _LOWER[data] if lower else data
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), _hash_words(folded, starts, ends))
+    folded = LOWER[data] if lower else data
+    return Words(data, starts, ends, np.searchsorted(starts, bounds), span_hashes(folded, starts, ends))
 
 
 def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -45,7 +45,7 @@ def drop_template_lines(
     keyed = numbered(docs)
     text = F.col(text_col).cast("string")
     lines = keyed.where(F.length(text) > 0).select(ROW, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    masked = F.regexp_replace("line", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "*")
+    masked = F.regexp_replace("line", r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "*")
     lines = lines.select(ROW, "line_no", F.array_remove(F.split(masked, r"[\x20\x09-\x0D]+"), "").alias("tokens"))
     lines = lines.where(F.size("tokens") > 0).select(
         ROW, "line_no", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"), "tokens"

@@ -26,7 +26,9 @@ BROADCAST_ROWS = 500_000
 
 
 def _words(text: Column) -> Column:
-    folded = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
+    text = F.coalesce(text, F.lit(""))
+    # In a text of single bytes, lower case changes A-Z alone, and costs less.
+    folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
     return F.array_remove(F.split(folded, _BETWEEN_WORDS), "")
 
 
@@ -50,7 +52,7 @@ def find_items(
     """Add ``into``: n_words, n_hit (words inside any item window) and items (ids, sorted as strings)."""
     windows = stored(item_windows(items, window, item_id_col, item_text_col), "decontamination")
     keyed = numbered(docs)
-    found = keyed.select(ROW, _words(F.col(text_col)).alias("all"))
+    found = keyed.select(ROW, _words(F.col(text_col)).alias("all")).withColumn("n", F.size("all"))
     in_windows = windows.select(F.explode("words").alias("sought")).distinct()
     counts = (
         found.select(F.explode("all").alias("word"))
@@ -67,7 +69,7 @@ def find_items(
 
     start = F.col("at") - F.col("offset")
     possible = (
-        found.select(ROW, F.size("all").alias("n"), F.posexplode("all").alias("at", "word"))
+        found.select(ROW, "n", F.posexplode("all").alias("at", "word"))
         .join(small_side(keys, BROADCAST_ROWS), F.col("word") == F.col("sought"))
         .where((start >= 0) & (start + F.size("words") <= F.col("n")))
         .groupBy(F.col(ROW).alias("__of"))

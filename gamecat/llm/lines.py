@@ -46,11 +46,12 @@ def drop_template_lines(
     text = F.col(text_col).cast("string")
     lines = keyed.where(F.length(text) > 0).select(ROW, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     masked = F.regexp_replace("line", r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "*")
+    masked = F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.col("line"))
     lines = lines.select(ROW, "line_no", F.array_remove(F.split(masked, r"[\x20\x09-\x0D]+"), "").alias("tokens"))
-    lines = lines.where(F.size("tokens") > 0).select(
-        ROW, "line_no", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"), "tokens"
-    )
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select(F.col("leaf").alias("busy"))
+    # A line without tokens has no leaf, and meets no other line.
+    leaf = F.when(F.size("tokens") > 0, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)))
+    lines = lines.withColumn("leaf", leaf)
+    busy = lines.groupBy("leaf").count().where((F.col("count") >= min_docs) & F.col("leaf").isNotNull()).select(F.col("leaf").alias("busy"))
     busy = small_side(stored(busy, "lines"), BROADCAST_ROWS)
     lines = stored(lines.join(busy, F.col("leaf") == F.col("busy")).withColumn("key", F.xxhash64("leaf", "tokens")).drop("busy"), "lines")
 

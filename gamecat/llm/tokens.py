@@ -36,10 +36,30 @@ class _Counter:
         self.tokenizer.no_padding()
         self.known: dict[str, int] = {"": 0}
         self.by_word = self._lengths(["a \n b", " a", "b\n"]) == [2, 1, 1]
+        self.marks = dict(zip(".,", self._lengths([".", ","]), strict=True))
+        self.plain = self._stands_alone("Ab.") and self._stands_alone("Ab,")
 
     def _lengths(self, texts: list[str]) -> list[int]:
         return [len(x) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _stands_alone(self, word: str) -> bool:
+        """Whether letters go to the model in lower case, apart from the mark that follows them."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normal is None or split is None:
+            return False
+        return [x for x, _ in split.pre_tokenize_str(normal.normalize_str(word))] == [word[:-1].lower(), word[-1]]
+
+    def _learn(self, words: list[str]) -> None:
+        rest = []
+        for word in words:
+            letters = word[:-1] if word[-1] in self.marks else word
+            if self.plain and letters.isascii() and letters.isalpha():
+                # What the tokenizer does with such a word, without the cost of an encoding for each.
+                self.known[word] = len(self.tokenizer.model.tokenize(letters.lower())) + (self.marks[word[-1]] if letters != word else 0)
+            else:
+                rest.append(word)
+        self.known.update(zip(rest, self._lengths(rest), strict=True))
+
     def count(self, texts: list[str]) -> list[int]:
         if not self.by_word:
             return self._lengths(texts)
@@ -49,8 +69,7 @@ class _Counter:
             self.known = {"": 0}
             new = list(set().union(*split) - {""})
         for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.known.update(zip(part, self._lengths(part), strict=True))
+            self._learn(new[at : at + 10_000])
         return [sum(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -66,7 +66,7 @@ def deal(
         """Heavy groups have cells ``group:part``; all other groups share numbered cells."""
         part = F.concat_ws(":", F.col("heavy"), F.pmod(salt, F.col("parts")))
         light = F.pmod(group, F.lit(shards * CELLS_PER_SHARD)).cast("string")
-        return df.join(heavy, group == F.col("heavy"), "left").withColumn("__cell", F.coalesce(part, light)).drop("heavy", "parts")
+        return df.join(heavy, group == F.col("heavy"), "left").withColumn("__cell", F.when(F.col("heavy").isNull(), light).otherwise(part)).drop("heavy", "parts")
 
     cells = with_cell(digest, F.col("group"), F.col("salt")).groupBy("__cell").agg(*(F.sum(c).alias(c) for c in sizes))
     cells = cells.toPandas().sort_values("__cell", ignore_index=True)

@@ -75,17 +75,25 @@ def find_items(
         .groupBy(F.col(ROW).alias("__of"))
         .agg(F.collect_list(F.struct(start.alias("start"), "words", "items")).alias("__possible"))
     )
-    words = F.col("__words")
-    sure = F.filter("__possible", lambda p: F.slice(words, p["start"] + 1, F.size(p["words"])) == p["words"])
-    inside = F.transform("__sure", lambda p: F.sequence(p["start"], p["start"] + F.size(p["words"]) - 1))
-    none = F.array().cast("array<struct<start:int,words:array<string>,items:array<string>>>")
-    out = keyed.join(possible, F.col(ROW) == F.col("__of"), "left")
-    out = out.withColumn("__words", _words(F.col(text_col))).withColumn("__sure", F.coalesce(sure, none))
+    checked = keyed.join(possible, F.col(ROW) == F.col("__of")).withColumn("__words", _words(F.col(text_col)))
+    sure = F.filter("__possible", lambda p: F.slice("__words", p["start"] + 1, F.size(p["words"])) == p["words"])
+    inside = F.transform("sure", lambda p: F.sequence(p["start"], p["start"] + F.size(p["words"]) - 1))
+    # Stored, so that a filter on the result doesn't compare words again.
+    hits = stored(
+        checked.select("__of", sure.alias("sure")).select(
+            "__of",
+            F.size(F.array_distinct(F.flatten(inside))).cast("long").alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten(F.col("sure")["items"]))).alias("found"),
+        ),
+        "decontamination",
+    )
     overlap = F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.size(F.array_distinct(F.flatten(inside))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.col("__sure")["items"]))).alias("items"),
+        F.size(_words(F.col(text_col))).cast("long").alias("n_words"),
+        F.coalesce("__hits.n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("__hits.found", F.array().cast("array<string>")).alias("items"),
     )
+    hits = hits.select("__of", F.struct("n_hit", "found").alias("__hits"))
+    out = keyed.join(hits, F.col(ROW) == F.col("__of"), "left")
     return out.select(*(F.col(f"`{c}`") for c in docs.columns if c != into), overlap.alias(into))
 
 

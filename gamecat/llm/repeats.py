@@ -56,7 +56,7 @@ def _packed(chunk: int, buckets: np.ndarray, hashes: np.ndarray, blocks: np.ndar
     anchor = np.logical_or.reduceat(blocks, first) if len(first) else blocks
     buckets, hashes = buckets[first], hashes[first]
     names, at = np.unique(buckets, return_index=True)
-    ends = np.append(at[1:], len(hashes))
+    ends = np.append(at, len(hashes))[1:]
     rows = [
         (hashes[a:b].tobytes(), hashes[a:b][again[a:b]].tobytes(), hashes[a:b][anchor[a:b]].tobytes())
         for a, b in zip(at, ends, strict=True)

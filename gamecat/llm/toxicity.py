@@ -3,8 +3,8 @@
 Many weak voters mark documents: lexicons of words and word stems, drawn from
 labelled documents, and patterns such as shouted or repeated words. A
 generative model of the votes estimates how often each voter fires on toxic
-and on clean documents, with the given labels as one more voter, and gives
-voters that err together less say. Its posterior labels train a linear
+and on clean documents, takes the given labels as one more, trusted voter, and
+gives voters that err together less say. Its posterior labels train a linear
 classifier over words, stems and patterns, which scores every document.
 
 The model is fitted on at most ``rows_per_label`` labelled documents of each
@@ -29,7 +29,7 @@ STEM_BYTES = (4, 5, 6, 8)
 VOTERS = 24
 VOCABULARY = 8_000
 #: Least standard errors by which a sign's share must differ between the labels.
-CLEAR = 4.0
+CLEAR = 5.0
 #: Signs beside words, at keys that stand for themselves: shares of shouted words, and of words repeated at once.
 PATTERNS = ((0.02, 0.1, 0.4), (0.02, 0.1, 0.4))
 
@@ -82,27 +82,27 @@ def signs(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray,
     return rows[new], keys[new]
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Chance that each row is positive, from 0/1 ``votes`` (row, voter) and noisy ``labels``.
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, trust: float = 0.97, rounds: int = 20) -> np.ndarray:
+    """Chance that each row is positive, from 0/1 ``votes`` (row, voter) and ``labels`` that are right as often as ``trust``.
 
-    Expectation-maximisation over rates of firing for either class. What two voters share beyond the class
-    counts once: each one's evidence is divided by its excess correlation with the others.
+    Expectation-maximisation over each voter's rates of firing for either class; a voter that doesn't fire
+    abstains. What two voters share beyond the class counts once: each one's evidence is divided by its excess
+    correlation with the others.
     """
-    all_votes = np.column_stack([labels, votes]).astype(float)
-    positive = np.clip(labels.astype(float), 0.02, 0.98)
+    votes = votes.astype(float)
+    given = np.log(trust / (1 - trust)) * (2 * labels - 1)
+    positive = np.where(labels == 1, trust, 1 - trust)
     for _ in range(rounds):
-        rates, spread = [], np.zeros(all_votes.shape[1])
+        rates, spread = [], np.zeros(votes.shape[1])
         for weight in (positive, 1 - positive):
-            rate = (weight @ all_votes + 0.5) / (weight.sum() + 1)
-            apart = (all_votes - rate) / np.sqrt(rate * (1 - rate))
+            rate = (weight @ votes + 0.5) / (weight.sum() + 1)
+            apart = (votes - rate) / np.sqrt(rate * (1 - rate))
             together = (apart * weight[:, None]).T @ apart / weight.sum()
             np.fill_diagonal(together, 0)
             spread += np.clip(together, 0, None).sum(axis=1) / 2
             rates.append(rate)
-        fires, silent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
-        evidence = (all_votes * fires + (1 - all_votes) * silent) / (1 + spread)
-        prior = np.log(positive.mean() / (1 - positive.mean()))
-        positive = 1 / (1 + np.exp(-np.clip(evidence.sum(axis=1) + prior, -30, 30)))
+        evidence = votes @ (np.log(rates[0] / rates[1]) / (1 + spread)) + given
+        positive = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
     return positive
 
 
@@ -115,7 +115,7 @@ def _fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, impor
     for _ in range(1_000):
         score = np.bincount(rows, weights[columns], len(target)) + bias
         error = importance * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target)
-        slope = np.bincount(columns, error[rows], width) + 1e-6 * weights
+        slope = np.bincount(columns, error[rows], width) + 1e-5 * weights
         speed, bias_speed = 0.9 * speed - 0.1 * slope / scale, 0.9 * bias_speed - 0.1 * error.sum()
         weights, bias = weights + speed, bias + bias_speed
     return weights, float(bias)

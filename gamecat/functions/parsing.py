@@ -30,7 +30,7 @@ def _decimal_digit_maps() -> tuple[str, str]:
     Derived from the Unicode database rather than listed by hand.
     """
     digits = [
-        chr(cp) for cp in range(0x110000)
+        chr(cp) for cp in range(0x10000)
         if unicodedata.category(chr(cp)) == "Nd" and not "0" <= chr(cp) <= "9"
     ]
     return "".join(digits), "".join(str(unicodedata.decimal(d)) for d in digits)
@@ -38,8 +38,9 @@ def _decimal_digit_maps() -> tuple[str, str]:
 
 UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_maps()
 
-# Integer literal: optional sign, then decimal digits of any script.
-INT_PATTERN = r"^[+-]?\p{Nd}+$"
+# Integer literal, once digits of other scripts are translated: optional sign,
+# then digits up to the very end (``$`` would let a line break follow).
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Floating-point literal (after trimming): decimal with optional exponent and
 # type suffix, NaN, Infinity, or a hexadecimal significand with binary exponent.
@@ -56,7 +57,7 @@ _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 def parse_int(c: Column) -> Column:
     """Integer value of ``c``, or null when it is null or off-form."""
     ascii_text = F.translate(c, UNICODE_DIGITS, ASCII_DIGITS)
-    return F.when(c.rlike(INT_PATTERN), ascii_text.try_cast("int"))
+    return F.when(ascii_text.rlike(INT_PATTERN), ascii_text.try_cast("int"))
 
 
 def parse_price(c: Column) -> Column:
@@ -84,10 +85,8 @@ def _sql_literal(text: str) -> str:
 
 def parse_int_sql(name: str) -> str:
     """Spark SQL form of ``parse_int`` for column ``name``."""
-    return (
-        f"CASE WHEN `{name}` RLIKE {_sql_literal(INT_PATTERN)} "
-        f"THEN try_cast(translate(`{name}`, {_sql_literal(UNICODE_DIGITS)}, {_sql_literal(ASCII_DIGITS)}) AS INT) END"
-    )
+    ascii_text = f"translate(`{name}`, {_sql_literal(UNICODE_DIGITS)}, {_sql_literal(ASCII_DIGITS)})"
+    return f"CASE WHEN {ascii_text} RLIKE {_sql_literal(INT_PATTERN)} THEN try_cast({ascii_text} AS INT) END"
 
 
 def parse_price_sql(name: str) -> str:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gamecat.functions.text import is_stopword, tokens
 from gamecat.operators.components import connected_components
-from gamecat.operators.partitioning import spread_for_cpu
 from gamecat.operators.similarity import jaccard_links
 from gamecat.plans.common import VALID_LISTINGS_SQL, load_stopword_set, valid_listings
 from gamecat.plans.text import token_rows
@@ -47,7 +46,7 @@ def title_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_word_sets(spark: SparkSession, data_dir: str, min_words: int = 10) -> DataFrame:
     """Per valid row: the set of lower-cased content words (empty token excluded), if it has ``min_words``."""
     stop = load_stopword_set(spark, data_dir)
-    rows = spread_for_cpu(valid_listings(spark, data_dir).select("row_no", "detaileddescrip"))
+    rows = valid_listings(spark, data_dir).select("row_no", "detaileddescrip")
     described = rows.select("row_no", tokens(F.col("detaileddescrip")).alias("tokens"))
     if stop.inline is not None:
         words = F.array_distinct(

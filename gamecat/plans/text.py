@@ -18,7 +18,6 @@ from gamecat.functions.platforms import platform_label
 from gamecat.functions.text import (
     has_all_tokens, has_token, is_stopword, priced_at_least, rebuild_text, tokens,
 )
-from gamecat.operators.partitioning import spread_for_cpu
 from gamecat.operators.sketches import approx_distinct, frequent_items
 from gamecat.plans.common import (
     PLATFORM_LABEL_SQL, STOPWORDS_SQL, TOKENS_SQL, VALID_LISTINGS_SQL, Stopwords, load_stopword_set, valid_listings,
@@ -36,7 +35,7 @@ def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _described(spark: SparkSession, data_dir: str, *cols, valid: DataFrame | None = None) -> DataFrame:
     """Valid rows with ``row_no``, ``cols`` and the description's ``tokens``."""
-    rows = spread_for_cpu(valid_listings(spark, data_dir, valid=valid).select("row_no", *cols, "detaileddescrip"))
+    rows = valid_listings(spark, data_dir, valid=valid).select("row_no", *cols, "detaileddescrip")
     names = rows.columns[1:-1]
     return rows.select("row_no", *names, tokens(F.col("detaileddescrip")).alias("tokens"))
 
@@ -233,10 +232,8 @@ def _priced_frame(
     spark: SparkSession, data_dir: str, valid: DataFrame | None = None, stop: Stopwords | None = None
 ) -> tuple[DataFrame, Stopwords]:
     stop = stop or load_stopword_set(spark, data_dir)
-    df = spread_for_cpu(
-        valid_listings(spark, data_dir, valid=valid).select(
-            "row_no", "priceinitial", "platformmac", "platformwindows", "platformlinux", "detaileddescrip"
-        )
+    df = valid_listings(spark, data_dir, valid=valid).select(
+        "row_no", "priceinitial", "platformmac", "platformwindows", "platformlinux", "detaileddescrip"
     ).withColumn("tokens", tokens(F.col("detaileddescrip")))
     return with_content(df, stop), stop
 

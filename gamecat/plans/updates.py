@@ -64,7 +64,7 @@ def merge_listing_update(
         store.write_version(spark, log, _latest_titles(valid_listings(spark, data_dir), "base", 0), 0)
     raw_update = tables.raw_listings(spark, data_dir, tables.LISTING_UPDATES)
     store.write_version(spark, f"{path}/quarantine", ingest_ops.quarantine(raw_update), update_version)
-    store.write_version(spark, log, _latest_titles(ingest_ops.ingest(raw_update), "update", 1), update_version)
+    store.write_version(spark, log, _latest_titles(ingest_ops.ingest(raw_update), "update", update_version), update_version)
     store.compact(spark, log, ["title"], latest_first(), min_parts=compact_after)
     return read_catalogue(spark, path).select(*CATALOGUE_FIELDS)
 

@@ -39,6 +39,14 @@ from gamecat.session import work_dir
 from gamecat.sources import tables
 
 
+def landed(data_dir: str, table: str) -> str:
+    """Path of a landed table as a stream source, be it one file or a folder of part files.
+
+    A stream takes a plain path for a folder; as a pattern it also matches a single file.
+    """
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def listing_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -125,9 +133,9 @@ def run_avg_price_by_score(spark: SparkSession, source: DataFrame, state_dir: st
     )
 
 
-def stream_avg_price_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
-    return run_avg_price_by_score(spark, source, work_dir(spark, "stream_avg_price_by_score"))
+def stream_avg_price_by_score(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    source = listing_stream(spark, landed(data_dir, tables.LISTINGS))
+    return run_avg_price_by_score(spark, source, state_dir or work_dir(spark, "stream_avg_price_by_score"))
 
 
 # --- running keyword totals -------------------------------------------------------------------
@@ -148,9 +156,9 @@ def run_keyword_doc_counts(spark: SparkSession, source: DataFrame, state_dir: st
     return _read_final(spark, table, KEYWORD_TOTALS_DDL)
 
 
-def stream_keyword_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
-    return run_keyword_doc_counts(spark, source, work_dir(spark, "stream_keyword_doc_counts"))
+def stream_keyword_doc_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    source = listing_stream(spark, landed(data_dir, tables.LISTINGS))
+    return run_keyword_doc_counts(spark, source, state_dir or work_dir(spark, "stream_keyword_doc_counts"))
 
 
 # --- continuously updated top ten -------------------------------------------------------------
@@ -179,9 +187,9 @@ def run_top_recommended(spark: SparkSession, source: DataFrame, state_dir: str,
     return _read_final(spark, table, TOP_DDL)
 
 
-def stream_top_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
-    return run_top_recommended(spark, source, work_dir(spark, "stream_top_recommended"))
+def stream_top_recommended(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    source = listing_stream(spark, landed(data_dir, tables.LISTINGS))
+    return run_top_recommended(spark, source, state_dir or work_dir(spark, "stream_top_recommended"))
 
 
 # --- hourly capture counts with late rows -----------------------------------------------------
@@ -203,9 +211,9 @@ def run_hourly_listing_counts(spark: SparkSession, source: DataFrame, state_dir:
     return _latest_by_batch(spark, log, ["window_start"], HOURLY_DDL)
 
 
-def stream_hourly_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
-    return run_hourly_listing_counts(spark, source, work_dir(spark, "stream_hourly_listing_counts"))
+def stream_hourly_listing_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    source = listing_stream(spark, landed(data_dir, tables.LISTINGS))
+    return run_hourly_listing_counts(spark, source, state_dir or work_dir(spark, "stream_hourly_listing_counts"))
 
 
 # --- clean descriptions, appended exactly once ------------------------------------------------
@@ -235,10 +243,10 @@ def read_clean_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     return store.committed_union(spark, f"{out_dir}/data", CLEANED_DDL).select("row_no", "cleaned")
 
 
-def stream_clean_descriptions_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
+def stream_clean_descriptions_sink(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    source = listing_stream(spark, landed(data_dir, tables.LISTINGS))
     stop = load_stopword_set(spark, data_dir)
-    return run_clean_descriptions_sink(spark, source, stop, work_dir(spark, "stream_clean_descriptions_sink"))
+    return run_clean_descriptions_sink(spark, source, stop, state_dir or work_dir(spark, "stream_clean_descriptions_sink"))
 
 
 # --- titles whose listings mention a requirement phrase ---------------------------------------
@@ -267,9 +275,9 @@ def run_requirement_titles(spark: SparkSession, source: DataFrame, state_dir: st
     return latest_per_key(changes, ["title"], [F.col("row_no").desc()]).select("title", "row_no", "recommendationcount")
 
 
-def stream_requirement_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
-    return run_requirement_titles(spark, source, work_dir(spark, "stream_requirement_titles"))
+def stream_requirement_titles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    source = listing_stream(spark, landed(data_dir, tables.LISTINGS))
+    return run_requirement_titles(spark, source, state_dir or work_dir(spark, "stream_requirement_titles"))
 
 
 # --- one-listing-per-title catalogue kept current ---------------------------------------------
@@ -302,10 +310,10 @@ def run_latest_listing_per_title(
     return latest_per_key(changes, ["title"], latest_first()).select(*CATALOGUE_FIELDS)
 
 
-def stream_latest_listing_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = listing_stream(spark, data_dir, f"{tables.LISTINGS}.parquet")
-    update = listing_stream(spark, data_dir, f"{tables.LISTING_UPDATES}.parquet")
-    return run_latest_listing_per_title(spark, base, update, work_dir(spark, "stream_latest_listing_per_title"))
+def stream_latest_listing_per_title(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    base = listing_stream(spark, landed(data_dir, tables.LISTINGS))
+    update = listing_stream(spark, landed(data_dir, tables.LISTING_UPDATES))
+    return run_latest_listing_per_title(spark, base, update, state_dir or work_dir(spark, "stream_latest_listing_per_title"))
 
 
 # ---------------------------------------------------------------------------

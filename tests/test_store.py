@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gamecat.operators import store
 from gamecat.plans import updates
+from tests.builders import land, listing
 from tests.compare import spark_rows
 
 
@@ -59,3 +60,13 @@ def test_merge_with_compaction_gives_the_same_catalogue(spark, sf0001):
     compacted = spark_rows(updates.merge_listing_update(spark, sf0001, store_dir=folder, compact_after=1))
     assert compacted == plain
     assert store.committed_union(spark, f"{folder}/catalogue", updates.CATALOGUE_LOG_DDL).count() == len(plain)
+
+
+def test_later_delivery_wins_though_its_row_numbers_start_again(spark):
+    folder = tempfile.mkdtemp(prefix="gamecat-m-")
+    base = [listing(5, responsename="Alpha", priceinitial="1.0")]
+    first = land(spark, base, update_rows=[listing(9, responsename="Alpha", priceinitial="2.0")])
+    second = land(spark, base, update_rows=[listing(0, responsename="Alpha", priceinitial="3.0")])
+    updates.merge_listing_update(spark, first, store_dir=folder)
+    merged = updates.merge_listing_update(spark, second, store_dir=folder, update_version=2).collect()
+    assert [(x["row_no"], x["priceinitial"]) for x in merged] == [(0, 3.0)]

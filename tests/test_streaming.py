@@ -116,3 +116,14 @@ def test_catalogue_stream_equals_merge(spark, scratch, folder):
     final = run()
     expected = updates.merge_listing_update(spark, data_dir, store_dir=f"{scratch}/merge")
     assert_same(spark_rows(final), spark_rows(expected))
+
+
+def test_stream_reads_table_stored_as_folder_and_continues(spark, scratch):
+    """A table of several part files gives the batch result, and the same state folder goes on from there."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    _land(spark, data_dir, tables.LISTINGS, f"{scratch}/{tables.LISTINGS}.parquet", 3, slice(0, 2))
+    jobs.stream_avg_price_by_score(spark, scratch, f"{scratch}/state")
+    _land(spark, data_dir, tables.LISTINGS, f"{scratch}/{tables.LISTINGS}.parquet", 3, slice(2, 3))
+    final = jobs.stream_avg_price_by_score(spark, scratch, f"{scratch}/state")
+    expected = {x["metacritic"]: x["n_rows"] for x in catalogue.price_totals_by_score(spark, data_dir).collect()}
+    assert {x["metacritic"]: x["n_rows"] for x in final.collect()} == expected

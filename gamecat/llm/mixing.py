@@ -130,4 +130,4 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     mixed = mix_sources(docs).select("doc_id", "mix.*")
     first = F.try_element_at("times", F.lit(1)).alias("first_read")
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", first).orderBy(F.asc_nulls_last("first_read"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", first).orderBy(F.asc_nulls_last("first_read"), "doc_id")

@@ -8,7 +8,7 @@ enough of its tokens after the leading ones are fixed, and its lines are
 dropped if it occurs in at least ``min_docs`` documents: licence and
 navigation lines, log lines, notices with a changing name or date.
 
-Only leaves with enough lines are looked into, equal lines are counted before
+Tokens are compared by 64-bit hashes. Only leaves with enough lines are looked into, equal lines are counted before
 they are compared, and no leaf is gathered in one place.
 
 Null and empty texts have no lines and come out empty. Lines without tokens
@@ -18,23 +18,71 @@ result.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamecat.llm.tables import ROW, numbered, small_side, stored
+from gamecat.llm.words import by_bytes, mixed, sequence_hashes, split, utf8
 
 BROADCAST_ROWS = 500_000
 
 
+DIGITS = np.zeros(256, bool)
+DIGITS[48:58] = True
+#: Stands for a variable token.
+VARIABLE = 0
+
+_LEAVES = "array<long>"
+_LINES = "array<struct<line_no:int,leaf:long,tokens:array<long>>>"
+
+
+def _lines(texts: pa.Array, leading: int) -> tuple[np.ndarray, ...]:
+    """Lines with tokens: where those of each text begin, their numbers, leaves and first tokens, and all tokens as hashes."""
+    words = split(texts)
+    digits = np.concatenate([[0], np.cumsum(DIGITS[words.data], dtype=np.int64)])
+    tokens = np.where(digits[words.ends] > digits[words.starts], np.uint64(VARIABLE), words.hashes)
+    breaks = np.flatnonzero(words.data == 10)
+    line = np.searchsorted(breaks, words.starts)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    ends = np.append(first[1:], len(tokens)).astype(np.int64)
+    leaves = mixed(sequence_hashes(tokens, first, np.minimum(first + leading, ends)) + (ends - first).astype(np.uint64))
+    earlier = np.searchsorted(breaks, utf8(texts)[1][:-1])
+    return np.searchsorted(first, words.first), (line[first] - earlier[text[first]]).astype(np.int32), leaves, np.append(first, len(tokens)), tokens
+
+
+def _leaves(texts: pa.Array, leading: int) -> pa.Array:
+    """The leaf of each line."""
+    out = []
+    for start, end in by_bytes(texts):
+        bounds, _, leaves, _, _ = _lines(texts[start:end], leading)
+        out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(leaves.view(np.int64))))
+    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+
+
+def _parsed(texts: pa.Array, leading: int) -> pa.Array:
+    """Number, leaf and tokens of each line."""
+    out = []
+    for start, end in by_bytes(texts):
+        bounds, numbers, leaves, first, tokens = _lines(texts[start:end], leading)
+        each = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens.view(np.int64)))
+        columns = [pa.array(numbers), pa.array(leaves.view(np.int64)), each]
+        rows = pa.StructArray.from_arrays(columns, ["line_no", "leaf", "tokens"])
+        out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows))
+    kind = pa.struct([("line_no", pa.int32()), ("leaf", pa.int64()), ("tokens", pa.list_(pa.int64()))])
+    return pa.concat_arrays(out) if out else pa.array([], pa.list_(kind))
+
+
 def _without(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """Each text without the lines at ``places``."""
+    """Each text without the lines at ``places``; null stays."""
     out = []
-    for text, dropped in zip(texts.to_pylist(), places.to_pylist(), strict=True):
-        if dropped:
-            gone = set(dropped)
-            text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-        out.append(text or "")
+    for text, dropped in zip(texts, places, strict=True):
+        text, gone = text.as_py(), set(dropped.as_py() or ())
+        out.append(text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone))
     return pa.array(out, pa.string())
 
 
@@ -44,23 +92,19 @@ def drop_template_lines(
     """Add ``into``: n_lines, n_dropped and text, the lines that stay."""
     keyed = numbered(docs)
     text = F.col(text_col).cast("string")
-    lines = keyed.where(F.length(text) > 0).select(ROW, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    masked = F.regexp_replace("line", r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "*")
-    masked = F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.col("line"))
-    lines = lines.select(ROW, "line_no", F.array_remove(F.split(masked, r"[\x20\x09-\x0D]+"), "").alias("tokens"))
-    # A line without tokens has no leaf, and meets no other line.
-    leaf = F.when(F.size("tokens") > 0, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)))
-    lines = lines.withColumn("leaf", leaf)
-    busy = lines.groupBy("leaf").count().where((F.col("count") >= min_docs) & F.col("leaf").isNotNull()).select(F.col("leaf").alias("busy"))
+    leaves = F.arrow_udf(lambda texts: _leaves(texts, leading), _LEAVES)
+    busy = docs.select(F.explode(leaves(text)).alias("busy")).groupBy("busy").count().where(F.col("count") >= min_docs).select("busy")
     busy = small_side(stored(busy, "lines"), BROADCAST_ROWS)
-    lines = stored(lines.join(busy, F.col("leaf") == F.col("busy")).withColumn("key", F.xxhash64("leaf", "tokens")).drop("busy"), "lines")
+    parsed = F.arrow_udf(lambda texts: _parsed(texts, leading), _LINES)
+    lines = keyed.select(ROW, F.inline(parsed(text))).join(busy, F.col("leaf") == F.col("busy")).drop("busy")
+    lines = stored(lines.withColumn("key", F.xxhash64("leaf", "tokens")), "lines")
 
     # Equal lines count once from here on, with their number.
     forms = lines.groupBy("key").agg(F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens"), F.count("*").alias("n"))
     places = stored(forms.select("key", "leaf", "n", F.posexplode("tokens").alias("at", "token")), "lines")
-    fixed = places.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).where((F.col("n") >= min_docs) & (F.col("token") != "*"))
+    fixed = places.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).where((F.col("n") >= min_docs) & (F.col("token") != VARIABLE))
     judged = places.drop("n").join(fixed.withColumn("fixed", F.lit(True)).drop("n"), ["leaf", "at", "token"], "left")
-    word = F.when(F.col("fixed"), F.col("token")).otherwise("*")
+    word = F.when(F.col("fixed"), F.col("token")).otherwise(VARIABLE)
     later = F.when(F.col("at") >= leading, F.coalesce(F.col("fixed"), F.lit(False)).cast("int"))
     templates = judged.groupBy("key").agg(
         F.bit_xor(F.xxhash64("leaf", "at", word)).alias("template"), F.coalesce(F.avg(later), F.lit(1.0)).alias("same")
@@ -75,7 +119,7 @@ def drop_template_lines(
     result = F.struct(
         n_lines.cast("long").alias("n_lines"),
         F.coalesce(F.array_size("__dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.arrow_udf(_without, "string")(text, F.col("__dropped")).alias("text"),
+        F.coalesce(F.arrow_udf(_without, "string")(F.when(F.col("__dropped").isNotNull(), text), F.col("__dropped")), text, F.lit("")).alias("text"),
     )
     return out.select(*(F.col(f"`{c}`") for c in docs.columns if c != into), result.alias(into))
 

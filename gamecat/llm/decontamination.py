@@ -2,9 +2,10 @@
 
 An item's windows are all runs of ``window`` consecutive words; a shorter
 item is one window. A document holds a window only if it holds all its
-words, so a window is looked up by a single one: the word that is rarest in
-the corpus. Each place where a document has that word gives one possible
-start of the window. Starts that would reach beyond either end of the
+shingles of three words, so a window is looked up by a single one: the one
+that is rarest in the corpus. Each place where a document has that shingle
+gives one possible start of the window. A window of fewer words is one
+shingle, and a window with a shingle that no document has is left out. Starts that would reach beyond either end of the
 document are dropped, and the rest are compared with the document's words.
 
 Words are runs of letters and digits after A-Z become a-z; characters beyond
@@ -23,6 +24,7 @@ from gamecat.llm.tables import ROW, numbered, small_side, stored
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 500_000
+SHINGLE = 3
 
 
 def _words(text: Column) -> Column:
@@ -32,6 +34,20 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(folded, _BETWEEN_WORDS), "")
 
 
+def _shingles(words: DataFrame, column: str, lengths: list[int]) -> DataFrame:
+    """One row for each place in the words of ``column`` and each of ``lengths``: at, length and the shingle's hash."""
+    hashes = F.col("__hashes")
+
+    def of(length: int) -> Column:
+        return F.transform(hashes, lambda x, i: F.xxhash64(F.lit(length), x, *(F.get(hashes, i + j) for j in range(1, length))))
+
+    hashed = words.withColumn("__hashes", F.transform(column, lambda w: F.xxhash64(w)))
+    # Counted before the rows multiply, so that they needn't carry the hashes.
+    placed = hashed.withColumn("n", F.size("__hashes")).select(*words.columns, "n", F.posexplode(F.concat(*map(of, lengths))).alias("__at", "shingle"))
+    length = F.element_at(F.array(*map(F.lit, lengths)), (F.floor(F.col("__at") / F.col("n")) + 1).cast("int"))
+    return placed.withColumn("at", F.col("__at") % F.col("n")).withColumn("length", length).drop("__at")
+
+
 def item_windows(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
     """Distinct windows (``words``) with the ids of the items that hold them (``items``)."""
     words = items.select(F.col(id_col).cast("string").alias("item"), _words(F.col(text_col)).alias("all"))
@@ -52,25 +68,24 @@ def find_items(
     """Add ``into``: n_words, n_hit (words inside any item window) and items (ids, sorted as strings)."""
     windows = stored(item_windows(items, window, item_id_col, item_text_col), "decontamination")
     keyed = numbered(docs)
-    found = keyed.select(ROW, _words(F.col(text_col)).alias("all")).withColumn("n", F.size("all"))
-    in_windows = windows.select(F.explode("words").alias("sought")).distinct()
-    counts = (
-        found.select(F.explode("all").alias("word"))
-        .join(small_side(in_windows, BROADCAST_ROWS), F.col("word") == F.col("sought"))
-        .groupBy("word")
-        .count()
-    )
-    places = windows.select("words", "items", F.posexplode("words").alias("offset", "word"))
-    places = places.join(counts.withColumnRenamed("word", "counted"), F.col("word") == F.col("counted"))
-    keys = places.groupBy("words").agg(
-        F.first("items").alias("items"), F.min(F.struct("count", "word", "offset")).alias("rarest")
+    lengths = [r[0] for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()] or [SHINGLE]
+    places = _shingles(windows, "words", sorted(lengths))
+    whole = (F.col("length") == F.least("n", F.lit(SHINGLE))) & (F.col("at") + F.col("length") <= F.col("n"))
+    places = stored(places.where(whole).select("words", "items", F.col("at").alias("offset"), F.col("shingle").alias("sought")), "decontamination")
+    found = _shingles(keyed.select(ROW, _words(F.col(text_col)).alias("all")), "all", sorted(lengths)).select(ROW, "n", "at", "shingle")
+    found = found.join(small_side(places.select("sought").distinct(), BROADCAST_ROWS), F.col("shingle") == F.col("sought"))
+    found = stored(found.drop("sought"), "decontamination")
+    counts = found.groupBy("shingle").count()
+    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "sought", "offset"))
+    keys = places.join(counts, F.col("sought") == F.col("shingle"), "left").groupBy("words").agg(
+        F.first("items").alias("items"), rarest.alias("rarest")
     )
-    keys = stored(keys.select("words", "items", F.col("rarest.word").alias("sought"), "rarest.offset"), "decontamination")
+    keys = keys.where(F.col("rarest.count") > 0).select("words", "items", "rarest.sought", "rarest.offset")
+    keys = stored(keys, "decontamination")
 
     start = F.col("at") - F.col("offset")
     possible = (
-        found.select(ROW, "n", F.posexplode("all").alias("at", "word"))
-        .join(small_side(keys, BROADCAST_ROWS), F.col("word") == F.col("sought"))
+        found.join(small_side(keys, BROADCAST_ROWS), F.col("shingle") == F.col("sought"))
         .where((start >= 0) & (start + F.size("words") <= F.col("n")))
         .groupBy(F.col(ROW).alias("__of"))
         .agg(F.collect_list(F.struct(start.alias("start"), "words", "items")).alias("__possible"))

@@ -9,6 +9,7 @@ from gamecat.schema import RAW_SCHEMA
 
 LISTINGS = "game_features"
 LISTING_UPDATES = "game_features_update"
+LISTING_REVISIONS = "game_features_revised"
 STOPWORD_LINES = "stopword_lines"
 TRACKED_TERMS = "tracked_terms"
 

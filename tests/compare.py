@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["game_features", "game_features_update", "stopword_lines", "tracked_terms"]
+TABLES = ["game_features", "game_features_update", "game_features_revised", "stopword_lines", "tracked_terms"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,8 +5,8 @@ item is one window. A document holds a window only if it holds all its
 shingles of three words, so a window is looked up by a single one: the one
 that is rarest in the corpus. Each place where a document has that shingle
 gives one possible start of the window. A window of fewer words is one
-shingle, and a window with a shingle that no document has is left out. Starts that would reach beyond either end of the
-document are dropped, and the rest are compared with the document's words.
+shingle. Starts that would reach beyond either end of the document are
+dropped, and the rest are compared with the document's words.
 
 Words are runs of letters and digits after A-Z become a-z; characters beyond
 ASCII count as letters. Null and empty texts have no words and hold nothing.
@@ -34,18 +34,15 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(folded, _BETWEEN_WORDS), "")
 
 
-def _shingles(words: DataFrame, column: str, lengths: list[int]) -> DataFrame:
-    """One row for each place in the words of ``column`` and each of ``lengths``: at, length and the shingle's hash."""
-    hashes = F.col("__hashes")
+def _shingles(df: DataFrame, words: str, lengths: list[int]) -> DataFrame:
+    """One row for each place ``at`` in the array ``words`` and each of ``lengths``: the hash of so many words from there on.
 
-    def of(length: int) -> Column:
-        return F.transform(hashes, lambda x, i: F.xxhash64(F.lit(length), x, *(F.get(hashes, i + j) for j in range(1, length))))
-
-    hashed = words.withColumn("__hashes", F.transform(column, lambda w: F.xxhash64(w)))
-    # Counted before the rows multiply, so that they needn't carry the hashes.
-    placed = hashed.withColumn("n", F.size("__hashes")).select(*words.columns, "n", F.posexplode(F.concat(*map(of, lengths))).alias("__at", "shingle"))
-    length = F.element_at(F.array(*map(F.lit, lengths)), (F.floor(F.col("__at") / F.col("n")) + 1).cast("int"))
-    return placed.withColumn("at", F.col("__at") % F.col("n")).withColumn("length", length).drop("__at")
+    Beyond the end there are no words, and the rest is hashed alone.
+    """
+    ahead = F.arrays_zip(*(F.slice(words, j + 1, F.size(words)) for j in range(SHINGLE)))
+    placed = df.select(*(c for c in df.columns if c != words), F.posexplode(ahead).alias("at", "__ahead"))
+    hashes = [F.xxhash64(*(F.col("__ahead")[str(j)] for j in range(length))) for length in lengths]
+    return placed.withColumn("shingle", F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).drop("__ahead")
 
 
 def item_windows(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
@@ -67,12 +64,14 @@ def find_items(
 ) -> DataFrame:
     """Add ``into``: n_words, n_hit (words inside any item window) and items (ids, sorted as strings)."""
     windows = stored(item_windows(items, window, item_id_col, item_text_col), "decontamination")
-    keyed = numbered(docs)
+    # Texts are split into words once. All later steps read the stored words, or only their number.
+    keyed = numbered(docs.drop(into)).withColumn("__words", _words(F.col(text_col)))
+    keyed = stored(keyed.withColumn("__n", F.size("__words")), "decontamination")
     lengths = [r[0] for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()] or [SHINGLE]
-    places = _shingles(windows, "words", sorted(lengths))
-    whole = (F.col("length") == F.least("n", F.lit(SHINGLE))) & (F.col("at") + F.col("length") <= F.col("n"))
-    places = stored(places.where(whole).select("words", "items", F.col("at").alias("offset"), F.col("shingle").alias("sought")), "decontamination")
-    found = _shingles(keyed.select(ROW, _words(F.col(text_col)).alias("all")), "all", sorted(lengths)).select(ROW, "n", "at", "shingle")
+    places = _shingles(windows.select("*", F.size("words").alias("n"), F.col("words").alias("__words")), "__words", [SHINGLE])
+    places = places.where(F.col("at") + F.least("n", F.lit(SHINGLE)) <= F.col("n"))
+    places = stored(places.select("words", "items", F.col("at").alias("offset"), F.col("shingle").alias("sought")), "decontamination")
+    found = _shingles(keyed.select(ROW, F.col("__n").alias("n"), "__words"), "__words", sorted(lengths))
     found = found.join(small_side(places.select("sought").distinct(), BROADCAST_ROWS), F.col("shingle") == F.col("sought"))
     found = stored(found.drop("sought"), "decontamination")
     counts = found.groupBy("shingle").count()
@@ -84,13 +83,16 @@ def find_items(
     keys = stored(keys, "decontamination")
 
     start = F.col("at") - F.col("offset")
-    possible = (
+    possible = stored(
         found.join(small_side(keys, BROADCAST_ROWS), F.col("shingle") == F.col("sought"))
         .where((start >= 0) & (start + F.size("words") <= F.col("n")))
         .groupBy(F.col(ROW).alias("__of"))
-        .agg(F.collect_list(F.struct(start.alias("start"), "words", "items")).alias("__possible"))
+        .agg(F.collect_set(F.struct(start.alias("start"), "words", "items")).alias("__possible")),
+        "decontamination",
     )
-    checked = keyed.join(possible, F.col(ROW) == F.col("__of")).withColumn("__words", _words(F.col(text_col)))
+    # Few documents have a possible window; only their words are shuffled.
+    few = keyed.select(ROW, "__words").join(possible.select("__of"), F.col(ROW) == F.col("__of"), "left_semi")
+    checked = few.join(possible.hint("merge"), F.col(ROW) == F.col("__of"))
     sure = F.filter("__possible", lambda p: F.slice("__words", p["start"] + 1, F.size(p["words"])) == p["words"])
     inside = F.transform("sure", lambda p: F.sequence(p["start"], p["start"] + F.size(p["words"]) - 1))
     # Stored, so that a filter on the result doesn't compare words again.
@@ -103,7 +105,7 @@ def find_items(
         "decontamination",
     )
     overlap = F.struct(
-        F.size(_words(F.col(text_col))).cast("long").alias("n_words"),
+        F.col("__n").cast("long").alias("n_words"),
         F.coalesce("__hits.n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("__hits.found", F.array().cast("array<string>")).alias("items"),
     )

@@ -91,7 +91,7 @@ def find_items(
         "decontamination",
     )
     # Few documents have a possible window; only their words are shuffled.
-    few = keyed.select(ROW, "__words").join(possible.select("__of"), F.col(ROW) == F.col("__of"), "left_semi")
+    few = keyed.select(ROW, "__words").join(small_side(possible.select("__of"), BROADCAST_ROWS), F.col(ROW) == F.col("__of"), "left_semi")
     checked = few.join(possible.hint("merge"), F.col(ROW) == F.col("__of"))
     sure = F.filter("__possible", lambda p: F.slice("__words", p["start"] + 1, F.size(p["words"])) == p["words"])
     inside = F.transform("sure", lambda p: F.sequence(p["start"], p["start"] + F.size(p["words"]) - 1))

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Label parts in label order, each with the flag column that sets it.
 PLATFORM_LABEL_PARTS = [("Win", "platformwindows"), ("Mac", "platformmac"), ("Lnx", "platformlinux")]
 
-# Every label a row can have.
-PLATFORM_LABELS = ["", "Win", "Mac", "Lnx", "WinMac", "WinLnx", "MacLnx", "WinMacLnx"]
-
 # All eight (pc, linux, mac) platform requests.
 PLATFORM_REQUESTS = [
     (pc, linux, mac) for pc in (False, True) for linux in (False, True) for mac in (False, True)

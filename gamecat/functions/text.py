@@ -47,11 +47,6 @@ def content_tokens(toks: Column, stopwords: Sequence[str]) -> Column:
     return F.filter(toks, lambda w: ~is_stopword(w, stopwords))
 
 
-def count_content_tokens(toks: Column, stopwords: Sequence[str]) -> Column:
-    """Number of non-stopword tokens (null for null token arrays)."""
-    return F.size(content_tokens(toks, stopwords)) if stopwords else F.size(toks)
-
-
 def rebuild_text(kept: Column) -> Column:
     """Each kept token followed by one space; '' when nothing is kept; null stays null."""
     return F.array_join(F.transform(kept, lambda w: F.concat(w, F.lit(" "))), "")

@@ -1,151 +1,122 @@
-"""Exact set-similarity self-join (Jaccard) with prefix filtering.
-
-Follows the prefix-filtering principle (Chaudhuri, Ganti, Kaushik, ICDE
-2006; Bayardo, Ma, Srikant, WWW 2007): order all words globally from rarest
-to most common; two sets with Jaccard similarity at least t must share a
-word among the first ``|x| - ceil(t*|x|) + 1`` words of each. Candidates are
-pairs of sets sharing such a prefix word and passing the size filter; each
-is then verified exactly. Identical sets are collapsed first and linked to
-their smallest member, so exact copies never produce candidate pairs. Within
-a group of sets sharing a prefix word, every set is first compared with the
-group's pivot; pairs of sets that are both near the pivot are already
-connected through it and are not generated, so a large cluster of near
-copies costs a pass over the cluster rather than all of its pairs.
+"""Exact set-similarity self-joins (Jaccard) on partition signatures.
+
+Two similar sets differ in few words. When all words are dealt by hash to one
+part more than the words that two sets may differ in, the sets hold the same
+words in at least one part. A set therefore gets one signature for each part,
+and only sets with a signature in common are compared (Arasu, Ganti, Kaushik,
+"Efficient Exact Set-Similarity Joins", VLDB 2006). A part holds about nine
+words at a similarity of 0.9, so a common signature is far more selective than
+a common word, however small the vocabulary is.
+
+The number of parts depends on the sets' size. Sizes are cut into classes such
+that similar sets lie in the same class or in neighbouring ones; a set gets
+signatures for its own class and for the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamecat.session import ensure_checkpoint_dir
 
 
-def jaccard_links(
-    sets: DataFrame, threshold_num: int = 9, threshold_den: int = 10, max_direct_group: int = 64
-) -> DataFrame:
-    """Pairs ``(src, dst)`` of ids whose word sets have Jaccard >= num/den.
-
-    ``sets`` has ``id`` (orderable, unique) and ``words`` (array of distinct
-    strings without spaces). Exact copies are linked to their smallest id
-    (a star, not all pairs); distinct sets are linked when verified.
-    """
-    t_num, t_den = threshold_num, threshold_den
+def _keyed_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``id`` with the smallest id that has the same set (``rep``), and the distinct sets."""
     ensure_checkpoint_dir(sets.sparkSession)
-    # Materialised once: every branch below reads the sets, and recomputing
-    # them would repeat the tokenisation of every description.
+    # Materialised once, as recomputing the sets would split every text again.
     keyed = sets.select(
-        "id", "words", F.size("words").alias("n"),
-        F.sha2(F.array_join(F.array_sort("words"), " "), 256).alias("set_key"),
+        "id", "words", F.size("words").alias("n"), F.sha2(F.array_join(F.array_sort("words"), " "), 256).alias("set_key")
     ).checkpoint(eager=True)
-    reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("n").alias("n"))
-    copies = keyed.join(reps.select("set_key", "rep"), "set_key").where(F.col("id") != F.col("rep")).select(
-        F.col("id").alias("src"), F.col("rep").alias("dst")
+    reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"))
+    members = keyed.join(reps, "set_key").checkpoint(eager=True)
+    return members.select("id", "rep"), members.where(F.col("id") == F.col("rep")).select("rep", "words", "n")
+
+
+def _signatures(distinct_sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Signatures (``key``) of each set, ``rep`` and ``n``."""
+    largest = distinct_sets.agg(F.max("n")).first()[0] or 1
+    firsts = [1]  # smallest size of each class
+    while len(firsts) < 4 or firsts[-3] <= largest:
+        firsts.append(firsts[-1] * den // num + 1)
+    parts = [2 * (after - 1) * (den - num) // (den + num) + 1 for after in firsts[1:]]
+
+    own = F.size(F.filter(F.array(*map(F.lit, firsts)), lambda first: first <= F.col("n"))) - 1
+    classed = distinct_sets.withColumn("class", F.explode(F.array(own, own + 1)))
+    classed = classed.withColumn("parts", F.get(F.array(*map(F.lit, parts)), F.col("class")))
+
+    def piece(part, value):
+        return F.struct(part.cast("int").alias("part"), value.cast("long").alias("hash"))
+
+    # Every part has a piece of its own, so that parts without words get a signature too.
+    words = F.transform("words", lambda w: piece(F.pmod(F.xxhash64(w), F.col("parts")), F.xxhash64(w)))
+    empty = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: piece(part, F.lit(0)))
+    pieces = classed.select("rep", "n", "class", F.explode(F.concat(words, empty)).alias("piece"))
+    # A set's pieces lie in one task, so that they are combined before the shuffle.
+    signed = pieces.groupBy("rep", "n", "class", "piece.part").agg(
+        F.bit_xor("piece.hash").alias("once"), F.bit_xor(F.xxhash64("piece.hash")).alias("twice")
     )
-    distinct_sets = (
-        keyed.join(reps, ["set_key", "n"]).where(F.col("id") == F.col("rep")).select("rep", "words", "n")
-    ).checkpoint(eager=True)
+    return signed.select("rep", "n", F.xxhash64("class", "part", "once", "twice").alias("key"))
 
-    exploded = distinct_sets.select("rep", "n", F.explode("words").alias("word"))
-    freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    # Prefix length for Jaccard >= t: n - ceil(t*n) + 1, in integer arithmetic.
-    prefix_len = F.col("n") - F.floor((F.col("n") * t_num + (t_den - 1)) / t_den) + 1
-    w = Window.partitionBy("rep").orderBy(F.col("df").asc(), F.col("word").asc())
-    prefixes = (
-        exploded.join(freq, "word")
-        .withColumn("pos", F.row_number().over(w))
-        .where(F.col("pos") <= prefix_len)
-        .select("word", "rep", "n", "pos")
-    )
-    words_of = distinct_sets.select(F.col("rep").alias("_r"), F.col("words").alias("_w"))
-
-    def similar(a: str, na: str, b: str, nb: str) -> DataFrame:
-        """Jaccard test of two set columns that were joined in as ``_wa`` and ``_wb``."""
-        inter = F.size(F.array_intersect("_wa", "_wb"))
-        return inter * t_den >= (F.col(na) + F.col(nb) - inter) * t_num
-
-    def size_ok(na: str, nb: str):
-        return (F.col(nb) * t_den >= F.col(na) * t_num) & (F.col(na) * t_den >= F.col(nb) * t_num)
-
-    # Groups of up to ``max_direct_group`` sets sharing a prefix word pair up
-    # directly (a bounded number of pairs per group). In a larger group every
-    # set is first verified against the group's pivot, its smallest set; sets
-    # near the pivot are connected through it, so only pairs with at least one
-    # side far from the pivot are generated.
-    groups = prefixes.groupBy("word").agg(
-        F.count(F.lit(1)).alias("g"), F.min(F.struct("rep", "n")).alias("p")
-    ).select("word", "g", F.col("p.rep").alias("pivot"), F.col("p.n").alias("pn"))
-    grouped = prefixes.join(groups, "word").checkpoint(eager=True)
-    small = grouped.where(F.col("g") <= max_direct_group)
-    direct = (
-        small.select("word", F.col("rep").alias("r1"), F.col("n").alias("n1"), F.col("pos").alias("p1"))
-        .join(small.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2"), F.col("pos").alias("p2")), "word")
-        .where((F.col("r1") < F.col("r2")) & size_ok("n1", "n2"))
-        .select(
-            F.col("r1").alias("a"), F.col("r2").alias("b"), F.col("n1").alias("na"), F.col("n2").alias("nb"),
-            F.col("p1").alias("pa"), F.col("p2").alias("pb"),
-        )
-    )
-    large = grouped.where(F.col("g") > max_direct_group)
-    if large.limit(1).count() == 0:
-        return copies.unionByName(_verify(_positional_filter(direct, t_num, t_den), words_of, similar))
-    against_pivot = (
-        large
-        .join(words_of.withColumnRenamed("_w", "_wa"), F.col("rep") == F.col("_r")).drop("_r")
-        .join(words_of.withColumnRenamed("_w", "_wb"), F.col("pivot") == F.col("_r")).drop("_r")
-        .select(
-            "word", "rep", "n", "pos", "pivot",
-            ((F.col("rep") == F.col("pivot")) | (size_ok("n", "pn") & similar("_wa", "n", "_wb", "pn"))).alias("near"),
-        )
-    ).checkpoint(eager=True)
-    pivot_links = against_pivot.where(F.col("near") & (F.col("rep") != F.col("pivot"))).select(
-        F.col("rep").alias("src"), F.col("pivot").alias("dst")
-    )
-    far = against_pivot.where(~F.col("near")).select(
-        "word", F.col("rep").alias("r1"), F.col("n").alias("n1"), F.col("pos").alias("p1")
-    )
-    members = against_pivot.select("word", F.col("rep").alias("r2"), F.col("n").alias("n2"), F.col("pos").alias("p2"))
-    first = F.col("r1") < F.col("r2")
-    beyond_pivot = (
-        far.join(members, "word")
-        .where((F.col("r1") != F.col("r2")) & size_ok("n1", "n2"))
-        .select(
-            F.least("r1", "r2").alias("a"), F.greatest("r1", "r2").alias("b"),
-            F.when(first, F.col("n1")).otherwise(F.col("n2")).alias("na"),
-            F.when(first, F.col("n2")).otherwise(F.col("n1")).alias("nb"),
-            F.when(first, F.col("p1")).otherwise(F.col("p2")).alias("pa"),
-            F.when(first, F.col("p2")).otherwise(F.col("p1")).alias("pb"),
-        )
-    )
-    candidates = _positional_filter(direct.unionByName(beyond_pivot), t_num, t_den)
-    verified = _verify(candidates, words_of, similar)
-    return copies.unionByName(pivot_links).unionByName(verified)
-
-
-def _verify(candidates: DataFrame, words_of: DataFrame, similar) -> DataFrame:
-    """Keep candidate pairs ``(a, b, na, nb)`` whose word sets pass the exact Jaccard test."""
-    return (
-        candidates.join(words_of.withColumnRenamed("_w", "_wa"), F.col("a") == F.col("_r")).drop("_r")
-        .join(words_of.withColumnRenamed("_w", "_wb"), F.col("b") == F.col("_r")).drop("_r")
-        .where(similar("_wa", "na", "_wb", "nb"))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
 
+def _similar(pairs: DataFrame, distinct_sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs ``(a, b, na, nb)`` whose sets have Jaccard >= num/den, with their ``similarity``."""
+
+    def words(of: str) -> DataFrame:
+        return distinct_sets.select(F.col("rep").alias(of), F.col("words").alias(f"words_{of}"))
 
-def _positional_filter(pairs: DataFrame, t_num: int, t_den: int) -> DataFrame:
-    """Drop candidate pairs that cannot reach the required overlap (positional filtering).
+    sized = pairs.where((F.col("nb") * den >= F.col("na") * num) & (F.col("na") * den >= F.col("nb") * num)).distinct()
+    both = sized.join(words("a"), "a").join(words("b"), "b")
+    common = both.select("a", "b", "na", "nb", F.size(F.array_intersect("words_a", "words_b")).alias("common"))
+    union = F.col("na") + F.col("nb") - F.col("common")
+    return common.where(F.col("common") * den >= union * num).select("a", "b", (F.col("common") / union).alias("similarity"))
 
-    ``pairs`` has one row per shared prefix word with that word's 1-based
-    positions ``pa``/``pb`` in the globally ordered sets. The first word two
-    sets share is the shared prefix word with the smallest positions, and
-    every common word comes at or after it, so the overlap is at most
-    ``1 + min(na - pa, nb - pb)`` at those positions. Jaccard >= t needs an
-    overlap of at least ``ceil(t * (na + nb) / (1 + t))``. (Xiao, Wang, Lin,
-    Yu, "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008.)
-    A pair whose first common word was not generated (both sets near a
-    pivot) is already connected through the pivot.
+
+def jaccard_links(sets: DataFrame, threshold_num: int = 9, threshold_den: int = 10) -> DataFrame:
+    """Pairs ``(src, dst)`` of similar sets that connect all sets that chains of similar pairs connect.
+
+    ``sets`` has ``id`` (orderable, unique) and ``words`` (array of distinct
+    strings without spaces). Exact copies are linked to their smallest id. The
+    sets that share a signature are compared with the smallest id among them
+    first; only those that aren't similar to it are compared with the others.
+    So a large group of near copies costs one pass, not all its pairs. See
+    ``jaccard_pairs`` for every pair.
+    """
+    members, distinct_sets = _keyed_sets(sets)
+    copies = members.where(F.col("id") != F.col("rep")).select(F.col("id").alias("src"), F.col("rep").alias("dst"))
+    keys = _signatures(distinct_sets, threshold_num, threshold_den).checkpoint(eager=True)
+    groups = keys.groupBy("key").agg(F.min(F.struct("rep", "n")).alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    grouped = keys.join(groups, "key").where(F.col("rep") != F.col("pivot.rep"))
+    grouped = grouped.select("key", "rep", "n", F.col("pivot.rep").alias("a"), F.col("pivot.n").alias("na")).checkpoint(eager=True)
+
+    to_pivot = grouped.select("a", F.col("rep").alias("b"), "na", F.col("n").alias("nb"))
+    near = _similar(to_pivot, distinct_sets, threshold_num, threshold_den).select("a", "b").checkpoint(eager=True)
+    known = near.select(F.col("a").alias("near_a"), F.col("b").alias("near_b"))
+    far = grouped.join(known, (F.col("a") == F.col("near_a")) & (F.col("rep") == F.col("near_b")), "left_anti")
+    far = far.select("key", F.struct("rep", "n").alias("one"))
+    pairs = far.join(grouped.select("key", F.struct("rep", "n").alias("other")), "key").where("one.rep != other.rep")
+    pairs = pairs.select(F.least("one", "other").alias("x"), F.greatest("one", "other").alias("y"))
+    pairs = pairs.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
+    others = _similar(pairs, distinct_sets, threshold_num, threshold_den).select("a", "b")
+    return copies.union(near).union(others)
+
+
+def jaccard_pairs(sets: DataFrame, threshold_num: int = 9, threshold_den: int = 10) -> DataFrame:
+    """Every pair of ids (``a`` < ``b``) whose sets have Jaccard >= num/den, with their ``similarity``.
+
+    Takes ``sets`` as ``jaccard_links`` does. Distinct sets are compared once,
+    however many ids have them. The result holds all pairs within a group of
+    copies, so it grows with the square of such a group.
     """
-    per_pair = pairs.groupBy("a", "b", "na", "nb").agg(F.min("pa").alias("pa"), F.min("pb").alias("pb"))
-    bound = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) + 1
-    # bound >= ceil(t_num * (na + nb) / (t_num + t_den))  <=>  bound * (t_num + t_den) >= t_num * (na + nb)
-    return per_pair.where(bound * (t_num + t_den) >= (F.col("na") + F.col("nb")) * t_num).select("a", "b", "na", "nb")
+    members, distinct_sets = _keyed_sets(sets)
+    keys = _signatures(distinct_sets, threshold_num, threshold_den).checkpoint(eager=True)
+    one = keys.select("key", F.col("rep").alias("a"), F.col("n").alias("na"))
+    other = keys.select("key", F.col("rep").alias("b"), F.col("n").alias("nb"))
+    pairs = one.join(other, "key").where("a < b").select("a", "b", "na", "nb")
+    similar = _similar(pairs, distinct_sets, threshold_num, threshold_den)
+    same = distinct_sets.select(F.col("rep").alias("a"), F.col("rep").alias("b"), F.lit(1.0).alias("similarity"))
+    similar = similar.union(same)
+    of_a = members.select(F.col("id").alias("id_a"), F.col("rep").alias("a"))
+    of_b = members.select(F.col("id").alias("id_b"), F.col("rep").alias("b"))
+    both = similar.join(of_a, "a").join(of_b, "b").where((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b")))
+    return both.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "similarity")

@@ -42,11 +42,6 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return [v for v, _ in _commits(spark, path)]
 
 
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    folders = dict(_commits(spark, path))
-    return spark.read.parquet(folders[version])
-
-
 def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Highest committed version (below ``before`` if given), or None when there is none."""
     found = [(v, f) for v, f in _commits(spark, path) if before is None or v < before]

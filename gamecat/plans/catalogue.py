@@ -28,7 +28,7 @@ def most_recommended_on_platform(
     """Top k listings supporting every requested platform, with counts before and after the filter.
 
     Both counts come from one aggregation over the valid rows; the ranking
-    is a top-k on the filtered rows. The two plans share the scan.
+    is a top-k on the filtered rows.
     """
     valid = valid_listings(spark, data_dir, valid=valid)
     counts = valid.agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamecat.functions.text import is_stopword, tokens
 from gamecat.operators.components import connected_components
-from gamecat.operators.similarity import jaccard_links
+from gamecat.operators.similarity import jaccard_links, jaccard_pairs
 from gamecat.plans.common import VALID_LISTINGS_SQL, load_stopword_set, valid_listings
 from gamecat.plans.text import token_rows
 from gamecat.session import ensure_checkpoint_dir
@@ -43,10 +43,12 @@ def title_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(edges, nodes).select(F.col("id").alias("name"), "component")
 
 
-def description_word_sets(spark: SparkSession, data_dir: str, min_words: int = 10) -> DataFrame:
+def description_word_sets(
+    spark: SparkSession, data_dir: str, min_words: int = 10, table: str = tables.LISTINGS
+) -> DataFrame:
     """Per valid row: the set of lower-cased content words (empty token excluded), if it has ``min_words``."""
     stop = load_stopword_set(spark, data_dir)
-    rows = valid_listings(spark, data_dir).select("row_no", "detaileddescrip")
+    rows = valid_listings(spark, data_dir, table).select("row_no", "detaileddescrip")
     described = rows.select("row_no", tokens(F.col("detaileddescrip")).alias("tokens"))
     if stop.inline is not None:
         words = F.array_distinct(
@@ -73,6 +75,25 @@ def near_duplicate_description_clusters(
     return connected_components(links).select(F.col("id").alias("row_no"), F.col("component").alias("cluster"))
 
 
+def near_duplicate_listing_pairs(
+    spark: SparkSession, data_dir: str, min_words: int = 10, threshold_num: int = 9, threshold_den: int = 10
+) -> DataFrame:
+    """Pairs of listings whose description word sets are near copies, over the first and the revised delivery.
+
+    For review before clustering: every pair appears, also those within a group of exact copies.
+    """
+    first, revised = (
+        description_word_sets(spark, data_dir, min_words, table).select(
+            F.struct(F.lit(source).alias("source"), F.col("id").alias("row_no")).alias("id"), "words"
+        )
+        for source, table in (("base", tables.LISTINGS), ("revised", tables.LISTING_REVISIONS))
+    )
+    return jaccard_pairs(first.unionByName(revised), threshold_num, threshold_den).select(
+        F.col("a.source").alias("source_a"), F.col("a.row_no").alias("row_no_a"),
+        F.col("b.source").alias("source_b"), F.col("b.row_no").alias("row_no_b"), "similarity",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): reachability by recursive CTE, smallest reachable node.
 # ---------------------------------------------------------------------------

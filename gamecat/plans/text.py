@@ -185,11 +185,17 @@ def _content_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per content word: occurrences and documents holding it.
 
-    Counted per (row, word) first, then per word, so both aggregations
-    combine map-side; a very common word costs one partial row per task.
+    A row's words are sorted within the row, so the first of each is known and
+    one aggregation counts both; a very common word costs one partial row per task.
     """
-    per_doc = _content_words(spark, data_dir).groupBy("word", "row_no").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("word").agg(F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_docs"))
+    described = with_content(_described(spark, data_dir), load_stopword_set(spark, data_dir))
+    rows = described.select(F.sort_array(F.transform("kept", lambda w: F.lower(w))).alias("words"))
+    marked = F.transform(
+        "words", lambda w, i: F.struct(w.alias("word"), ((i == 0) | (w != F.get("words", i - 1))).alias("first"))
+    )
+    return rows.select(F.explode(marked).alias("w")).groupBy("w.word").agg(
+        F.count(F.lit(1)).alias("n_occurrences"), F.count_if("w.first").alias("n_docs")
+    )
 
 
 def top_content_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -217,7 +223,7 @@ def approx_distinct_content_words(spark: SparkSession, data_dir: str) -> DataFra
     return _content_words(spark, data_dir).agg(approx_distinct(F.col("word")).cast("bigint").alias("n_words_est"))
 
 
-def _word_stat_aggs(stop: Stopwords, min_price: float) -> list[Column]:
+def _word_stat_aggs(min_price: float) -> list[Column]:
     kept = priced_at_least(min_price)
     mac = kept & F.col("platformmac")
     return [
@@ -229,13 +235,14 @@ def _word_stat_aggs(stop: Stopwords, min_price: float) -> list[Column]:
 
 
 def _priced_frame(
-    spark: SparkSession, data_dir: str, valid: DataFrame | None = None, stop: Stopwords | None = None
-) -> tuple[DataFrame, Stopwords]:
-    stop = stop or load_stopword_set(spark, data_dir)
-    df = valid_listings(spark, data_dir, valid=valid).select(
+    spark: SparkSession, data_dir: str, min_price: float, text: Column,
+    valid: DataFrame | None = None, stop: Stopwords | None = None,
+) -> DataFrame:
+    """Valid rows priced at or above ``min_price``, with the number of content words of ``text``."""
+    df = valid_listings(spark, data_dir, valid=valid).where(priced_at_least(min_price)).select(
         "row_no", "priceinitial", "platformmac", "platformwindows", "platformlinux", "detaileddescrip"
-    ).withColumn("tokens", tokens(F.col("detaileddescrip")))
-    return with_content(df, stop), stop
+    ).withColumn("tokens", tokens(text))
+    return with_content(df, stop or load_stopword_set(spark, data_dir))
 
 
 def word_stats_by_price_threshold(
@@ -243,10 +250,12 @@ def word_stats_by_price_threshold(
     valid: DataFrame | None = None, stop: Stopwords | None = None,
 ) -> DataFrame:
     """The priced-description statistic for several thresholds in one scan and one aggregation."""
-    df, stop = _priced_frame(spark, data_dir, valid, stop)
+    # Only Mac rows' words are counted, so no other text is split.
+    mac_text = F.when(F.col("platformmac"), F.col("detaileddescrip"))
+    df = _priced_frame(spark, data_dir, min(thresholds), mac_text, valid, stop)
     aggs = []
     for i, t in enumerate(thresholds):
-        for name, agg in zip(("kept", "desc", "macdesc", "words"), _word_stat_aggs(stop, float(t))):
+        for name, agg in zip(("kept", "desc", "macdesc", "words"), _word_stat_aggs(float(t))):
             aggs.append(agg.alias(f"{name}_{i}"))
     wide = df.agg(*aggs)
     rows = F.explode(
@@ -294,8 +303,7 @@ def priced_description_rows(
 
 def word_stats_by_platform_label(spark: SparkSession, data_dir: str, min_price: float = 10.0) -> DataFrame:
     """Content words per description among priced listings, per platform label."""
-    df, _ = _priced_frame(spark, data_dir)
-    kept = df.where(priced_at_least(min_price))
+    kept = _priced_frame(spark, data_dir, min_price, F.col("detaileddescrip"))
     return kept.groupBy(platform_label().alias("label")).agg(
         F.count(F.lit(1)).alias("kept_rows"),
         F.count("detaileddescrip").alias("descriptions"),

@@ -57,11 +57,6 @@ LISTING_FIELDS = [
 # Numeric fields (integers then prices) in delivery order; these decide validity.
 NUMERIC_FIELDS = [c for c in LISTING_FIELDS if c in INT_FIELDS or c in PRICE_FIELDS]
 
-TEXT_FIELDS = [
-    c for c in LISTING_FIELDS
-    if c not in INT_FIELDS and c not in FLAG_FIELDS and c not in PRICE_FIELDS
-]
-
 TITLE = "responsename"
 DESCRIPTION = "detaileddescrip"
 ROW_NO = "row_no"
@@ -75,25 +70,3 @@ RAW_SCHEMA = T.StructType(
 
 # A CSV delivery: the 78 fields only, all text, read by position.
 CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LISTING_FIELDS])
-
-
-def field_type(name: str) -> T.DataType:
-    """Spark type of a listing field after typed ingest."""
-    if name in INT_FIELDS:
-        return T.IntegerType()
-    if name in PRICE_FIELDS:
-        return T.DoubleType()
-    if name in FLAG_FIELDS:
-        return T.BooleanType()
-    return T.StringType()
-
-
-def field_kind(name: str) -> str:
-    """'int', 'price', 'flag' or 'text'."""
-    if name in INT_FIELDS:
-        return "int"
-    if name in PRICE_FIELDS:
-        return "price"
-    if name in FLAG_FIELDS:
-        return "flag"
-    return "text"

@@ -30,12 +30,11 @@ def test_title_alias_components(spark, folder):
     assert got == union_find_components(nodes, edges)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_near_duplicate_clusters(spark, folder):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+def word_sets(spark, data_dir, table):
+    """Word sets of at least ten content words by row number, in plain Python."""
     stop = set(r.word for r in text.load_stopwords(spark, data_dir).collect())
     sets = {}
-    for r in common.valid_listings(spark, data_dir).select("row_no", "detaileddescrip").collect():
+    for r in common.valid_listings(spark, data_dir, table).select("row_no", "detaileddescrip").collect():
         d = r.detaileddescrip
         if d is None:
             continue
@@ -43,6 +42,30 @@ def test_near_duplicate_clusters(spark, folder):
         words = {t.lower() for t in toks if t != "" and t.lower() not in stop}
         if len(words) >= 10:
             sets[r.row_no] = words
+    return sets
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicate_pairs(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    sets = {
+        (source, row_no): words
+        for source, table in (("base", tables.LISTINGS), ("revised", tables.LISTING_REVISIONS))
+        for row_no, words in word_sets(spark, data_dir, table).items()
+    }
+    ids = sorted(sets)
+    expected = {
+        (*a, *b, round(jaccard(sets[a], sets[b]), 9))
+        for i, a in enumerate(ids) for b in ids[i + 1:] if jaccard(sets[a], sets[b]) >= 0.9
+    }
+    got = [(*r[:4], round(r.similarity, 9)) for r in graph.near_duplicate_listing_pairs(spark, data_dir).collect()]
+    assert expected and sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicate_clusters(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    sets = word_sets(spark, data_dir, tables.LISTINGS)
     ids = sorted(sets)
     links = [(a, b) for i, a in enumerate(ids) for b in ids[i + 1:] if jaccard(sets[a], sets[b]) >= 0.9]
     linked = {x for p in links for x in p}

@@ -28,8 +28,8 @@ from gamecat.llm.words import LETTERS, LOWER, by_bytes, span_hashes, split
 STEM_BYTES = (4, 5, 6, 8)
 VOTERS = 24
 VOCABULARY = 8_000
-#: Least standard errors by which a sign's share must differ between the labels.
-CLEAR = 5.0
+#: Signs are ranked by how clearly they differ between the labels; the model weighs one for so many labelled documents.
+LABELS_PER_SIGN = 3
 #: Signs beside words, at keys that stand for themselves: shares of shouted words, and of words repeated at once.
 PATTERNS = ((0.02, 0.1, 0.4), (0.02, 0.1, 0.4))
 
@@ -44,6 +44,8 @@ class Model(NamedTuple):
 
 def signs(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text number, key) pairs of the signs in each text; with ``known``, of those keys only."""
+    if known is not None and not len(known):
+        return np.zeros(0, int), known
     words = split(texts, lower=True, letters=LETTERS)
     counts = np.diff(words.first)
     owner = np.repeat(np.arange(len(texts)), counts)
@@ -107,7 +109,10 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, trust: float = 0.97,
 
 
 def _fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, importance: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on 0/1 features by accelerated gradient steps, scaled for each weight."""
+    """Logistic regression on 0/1 features by accelerated gradient steps, scaled for each weight.
+
+    The fewer rows there are, the more large weights cost.
+    """
     weights, bias = np.zeros(width), 0.0
     speed, bias_speed = np.zeros(width), 0.0
     importance = importance / importance.sum()
@@ -115,7 +120,7 @@ def _fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, impor
     for _ in range(1_000):
         score = np.bincount(rows, weights[columns], len(target)) + bias
         error = importance * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target)
-        slope = np.bincount(columns, error[rows], width) + 1e-5 * weights
+        slope = np.bincount(columns, error[rows], width) + 0.06 / len(target) * weights
         speed, bias_speed = 0.9 * speed - 0.1 * slope / scale, 0.9 * bias_speed - 0.1 * error.sum()
         weights, bias = weights + speed, bias + bias_speed
     return weights, float(bias)
@@ -132,11 +137,11 @@ def fit(rows: np.ndarray, keys: np.ndarray, labels: np.ndarray, importance: np.n
     share, other = (hits + 0.5) / (toxic + 1), (misses + 0.5) / (clean + 1)
     pooled = (hits + misses + 1) / (len(labels) + 2)
     clear = (share - other) / np.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean))
-    best = np.argsort(-np.abs(clear), kind="stable")[:VOCABULARY]
-    best = np.sort(best[np.abs(clear[best]) >= CLEAR])
+    width = min(VOCABULARY, -(-len(labels) // LABELS_PER_SIGN))
+    best = np.sort(np.argsort(-np.abs(clear), kind="stable")[:width])
 
     # Lexicons: the clearest signs of toxic texts, dealt out so that each voter has strong and weak ones.
-    telling = [i for i in np.argsort(-clear, kind="stable")[: 20 * VOTERS] if clear[i] > CLEAR and share[i] > 4 * other[i]]
+    telling = [i for i in best[np.argsort(-clear[best], kind="stable")][: 20 * VOTERS] if share[i] > 4 * other[i]]
     votes = np.zeros((len(labels), VOTERS), bool)
     voter = np.full(len(found), -1)
     voter[telling] = np.arange(len(telling)) % VOTERS

@@ -203,3 +203,21 @@ def test_toxicity_on_held_out_rows():
     rows, keys = toxicity.signs(pa.array(made[1_000:]), model.keys)
     score = np.bincount(rows, model.weights[np.searchsorted(model.keys, keys)], 500) + model.bias
     assert ((score >= 0).astype(int) == labels[1_000:]).mean() > 0.98
+
+
+def test_toxicity_from_few_labels():
+    """Texts made up for the test: each of 9 toxic ones has one of two bad words, 50 clean ones have none."""
+    draw = random.Random(8)
+    letters = [x.translate(str.maketrans("0123456789", "abcdefghij")) + "en" for x in WORDS]
+    made = [" ".join([*draw.choices(letters, k=40), *([("vile", "nasty")[i % 2]] if i < 9 else [])]) for i in range(59)]
+    rows, keys = toxicity.signs(pa.array(made))
+    model = toxicity.fit(rows, keys, np.array([1] * 9 + [0] * 50), np.ones(59))
+    unseen = [" ".join([*draw.choices(letters, k=40), word]) for word in ("vile", "nasty", "", "")]
+    rows, keys = toxicity.signs(pa.array(unseen), model.keys)
+    score = np.bincount(rows, model.weights[np.searchsorted(model.keys, keys)], 4) + model.bias
+    assert min(score[:2]) > max(score[2:])
+
+
+def test_no_toxicity_signs_without_known_keys():
+    rows, keys = toxicity.signs(pa.array(["SHOUTED WORDS words words", None]), np.zeros(0, np.uint64))
+    assert len(rows) == len(keys) == 0

@@ -19,6 +19,8 @@ from gamecat.llm.tables import stored
 from gamecat.llm.toxicity import held_out, toxicity, toxicity_model
 
 SHARDS = 24
+#: Column with the time at which a copy is read in training, from 0 to 1.
+TIME = "__time"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +42,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, as often as the mix reads them."""
-    return training_order(mix_sources(docs, into="__mix"), into="__mix").select(*docs.columns)
+    """Documents in training order, as often as the mix reads them, each copy with its time."""
+    return training_order(mix_sources(docs, into=TIME), into=TIME).select(*docs.columns, TIME)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their shard and their slot in it."""
-    return deal(docs, SHARDS, into="__place").select(*docs.columns, "__place.shard", "__place.slot")
+    """Documents with their shard and their slot in it; slots follow training time."""
+    return deal(docs, SHARDS, order_col=TIME, into="__place").drop(TIME).select("*", "__place.shard", "__place.slot").drop("__place")
 
 
 STAGES = [

@@ -9,13 +9,15 @@ dot product of its size with the shard's remaining room is highest.
 
 Null and empty texts have no words and a size of ``overhead`` bytes, and are
 one group. Repeated rows are dealt like others. Slots count from 0 without
-gaps in each shard. An empty table gives an empty result.
+gaps in each shard, in the order of a given column, such as the time at which
+a copy is read in training. Slots are numbered in slices of that order, so no
+shard is sorted in one task. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamecat.llm.tables import stored
@@ -23,6 +25,7 @@ from gamecat.llm.words import word_count
 
 CELLS_PER_SHARD = 512
 SPLITS_PER_SHARD = 32
+SLICES = 512
 
 
 def pack(items: np.ndarray, bins: int) -> np.ndarray:
@@ -37,9 +40,18 @@ def pack(items: np.ndarray, bins: int) -> np.ndarray:
 
 
 def deal(
-    docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id", overhead: int = 8, into: str = "placement"
+    docs: DataFrame,
+    shards: int,
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    order_col: str | None = None,
+    overhead: int = 8,
+    into: str = "placement",
 ) -> DataFrame:
-    """Add ``into``: size (bytes), shard and slot."""
+    """Add ``into``: size (bytes), shard and slot.
+
+    Slots of a shard follow the numbers in ``order_col``, null last; without it, their order has no meaning.
+    """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     sizes = ["bytes", "words", "rows"]
@@ -50,6 +62,7 @@ def deal(
             (F.octet_length(text) + F.lit(overhead)).cast("long").alias("bytes"),
             word_count(text).alias("words"),
             F.lit(1).cast("long").alias("rows"),
+            (F.col(order_col) if order_col else F.lit(None)).cast("double").alias("order"),
         ),
         "sharding",
     )
@@ -77,11 +90,27 @@ def deal(
     )
     out = with_cell(docs, F.xxhash64(text), F.xxhash64(F.col(id_col).cast("string")))
     out = out.join(F.broadcast(placed), F.col("__cell") == F.col("cell"))
-    order = Window.partitionBy("__cell").orderBy(F.col(id_col))
+    if order_col:
+        low, high = digest.agg(F.min("order"), F.max("order")).first()
+        steps = F.lit(SLICES / ((high or 0.0) - (low or 0.0) or 1.0))
+
+        def slice_of(order: Column) -> Column:
+            return F.coalesce(F.floor((order - F.lit(low or 0.0)) * steps), F.lit(SLICES + 1))
+
+        known = with_cell(digest, F.col("group"), F.col("salt")).join(F.broadcast(placed), F.col("__cell") == F.col("cell"))
+        known = known.groupBy(F.col("shard").alias("__of"), slice_of(F.col("order")).alias("__at")).count()
+        earlier = Window.partitionBy("__of").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+        starts = known.select("__of", "__at", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__start"))
+        at = F.col(order_col).cast("double")
+        out = out.withColumn("__slice", slice_of(at))
+        out = out.join(F.broadcast(starts), (F.col("shard") == F.col("__of")) & (F.col("__slice") == F.col("__at")))
+        order = Window.partitionBy("shard", "__slice").orderBy(at.asc_nulls_last(), F.col(id_col))
+    else:
+        order = Window.partitionBy("__cell").orderBy(F.col(id_col))
     place = F.struct(
         (F.octet_length(text) + F.lit(overhead)).cast("long").alias("size"),
         "shard",
-        (F.col("first") + F.row_number().over(order) - 1).alias("slot"),
+        (F.col("__start" if order_col else "first") + F.row_number().over(order) - 1).alias("slot"),
     )
     return out.select(*(F.col(f"`{c}`") for c in docs.columns if c != into), place.alias(into))
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gamecat.llm import decontamination, lines, mixing, near_duplicates, personal_data, repeats, sharding, tokens, topk, toxicity
 from gamecat.llm import words as words_module
 
@@ -138,6 +139,24 @@ def test_shards_of_odd_rows(docs, empty):
     assert sharding.deal(empty, 3).count() == 0
 
 
+def test_slots_follow_training_time(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [(i, " ".join(draw.choices(WORDS, k=draw.randint(5, 60))), f"s{i % 10 // 4}") for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    times = {r.doc_id: sorted(r.mix.times) for r in mixing.mix_sources(docs).collect()}
+    corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    found = corpus_pipeline.shard(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert found.columns == [*docs.columns, "shard", "slot"]
+    read, seen = defaultdict(list), Counter()
+    for r in found.orderBy("shard", "slot").collect():
+        assert r.slot == len(read[r.shard])
+        read[r.shard].append(times[r.doc_id][seen[r.doc_id]])
+        seen[r.doc_id] += 1
+    assert seen == Counter({i: len(t) for i, t in times.items() if t}) and max(seen.values()) > 1
+    assert all(shard == sorted(shard) for shard in read.values())
+
+
 def test_token_counts_equal_whole_texts(docs):
     from tokenizers import Tokenizer
 

@@ -11,6 +11,9 @@ navigation lines, log lines, notices with a changing name or date.
 Tokens are compared by 64-bit hashes. Only leaves with enough lines are looked into, equal lines are counted before
 they are compared, and no leaf is gathered in one place.
 
+Lines in which every token has a digit, such as rows of numbers, have nothing
+in common but their form. They are compared by all of their tokens as they are.
+
 Null and empty texts have no lines and come out empty. Lines without tokens
 stay. Repeated rows are separate documents. An empty table gives an empty
 result.
@@ -50,7 +53,11 @@ def _lines(texts: pa.Array, leading: int) -> tuple[np.ndarray, ...]:
     new[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     ends = np.append(first[1:], len(tokens)).astype(np.int64)
-    leaves = mixed(sequence_hashes(tokens, first, np.minimum(first + leading, ends)) + (ends - first).astype(np.uint64))
+    known = np.concatenate([[0], np.cumsum(tokens != VARIABLE, dtype=np.int64)])
+    numeric = known[ends] == known[first]
+    tokens = np.where(np.repeat(numeric, ends - first), words.hashes, tokens)
+    leaf_ends = np.where(numeric, ends, np.minimum(first + leading, ends))
+    leaves = mixed(sequence_hashes(tokens, first, leaf_ends) + (ends - first).astype(np.uint64))
     earlier = np.searchsorted(breaks, utf8(texts)[1][:-1])
     return np.searchsorted(first, words.first), (line[first] - earlier[text[first]]).astype(np.int32), leaves, np.append(first, len(tokens)), tokens
 

@@ -206,6 +206,15 @@ def test_template_lines(spark, tmp_path):
     assert found[50].n_lines == found[51].n_lines == 0 and found[50].text == ""
 
 
+def test_rows_of_numbers_are_no_template(spark, tmp_path):
+    """Numbers made up for the test; only the line '7 7' is the same in all documents."""
+    own = [f"{1900 + i}\n{i}.5 {i}.25 {i}\n{i} 2 3 4 5" for i in range(12)]
+    rows = [(i, f"{text}\n7 7") for i, text in enumerate(own)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = lines.drop_template_lines(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert {r.doc_id: r.lined.text for r in found} == dict(enumerate(own))
+
+
 def test_toxicity_on_held_out_rows():
     """Word lists and texts made up for the test: a toxic text has one of five bad words or stems."""
     draw = random.Random(5)

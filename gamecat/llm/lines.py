@@ -2,11 +2,13 @@
 
 Lines are sorted into the leaves of a tree of fixed depth, by their number of
 tokens and then by their leading tokens, where tokens with a digit count as
-variable. Inside a leaf, a token that few of its lines have at that place is
-variable too. What remains is the line's template. A template stands if
-enough of its tokens after the leading ones are fixed, and its lines are
-dropped if it occurs in at least ``min_docs`` documents: licence and
-navigation lines, log lines, notices with a changing name or date.
+variable. For every later token of a line, the lines of the leaf that have it
+at that place are counted. The number reached by a share ``similarity`` of
+these tokens tells how many lines follow the same template; a token with less
+than half that number is variable. So names stay variable however often each
+of them occurs. What remains is the line's template, and its lines are dropped
+if it occurs in at least ``min_docs`` documents: licence and navigation lines,
+log lines, notices with a changing name or date.
 
 Tokens are compared by 64-bit hashes. Only leaves with enough lines are looked into, equal lines are counted before
 they are compared, and no leaf is gathered in one place.
@@ -108,15 +110,16 @@ def drop_template_lines(
 
     # Equal lines count once from here on, with their number.
     forms = lines.groupBy("key").agg(F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens"), F.count("*").alias("n"))
-    places = stored(forms.select("key", "leaf", "n", F.posexplode("tokens").alias("at", "token")), "lines")
-    fixed = places.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).where((F.col("n") >= min_docs) & (F.col("token") != VARIABLE))
-    judged = places.drop("n").join(fixed.withColumn("fixed", F.lit(True)).drop("n"), ["leaf", "at", "token"], "left")
-    word = F.when(F.col("fixed"), F.col("token")).otherwise(VARIABLE)
-    later = F.when(F.col("at") >= leading, F.coalesce(F.col("fixed"), F.lit(False)).cast("int"))
-    templates = judged.groupBy("key").agg(
-        F.bit_xor(F.xxhash64("leaf", "at", word)).alias("template"), F.coalesce(F.avg(later), F.lit(1.0)).alias("same")
-    )
-    templates = templates.where(F.col("same") >= similarity).select("key", "template")
+    later = F.slice("tokens", leading + 1, F.size("tokens"))
+    places = stored(forms.select("key", "leaf", "n", F.posexplode_outer(later).alias("at", "token")), "lines")
+    common = places.where(F.col("token") != VARIABLE).groupBy("leaf", "at", "token").agg(F.sum("n").alias("lines"))
+    counted = places.drop("n").join(common.where(F.col("lines") >= min_docs), ["leaf", "at", "token"], "left")
+    each = F.struct("at", "token", F.coalesce("lines", F.lit(0)).alias("lines"))
+    judged = counted.groupBy("key", "leaf").agg(F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), each))).alias("each"))
+    enough = F.greatest(F.ceil(F.size("each") * similarity - 1e-9), F.lit(1)).cast("int")
+    judged = judged.withColumn("follow", F.try_element_at(F.sort_array(F.col("each")["lines"], asc=False), enough))
+    words = F.transform("each", lambda x: F.when(2 * x["lines"] >= F.col("follow"), x["token"]).otherwise(F.lit(VARIABLE)))
+    templates = judged.where((F.size("each") == 0) | (F.col("follow") >= min_docs)).select("key", F.xxhash64("leaf", words).alias("template"))
     found = stored(lines.select(ROW, "line_no", "key").join(templates, "key").select(ROW, "line_no", "template"), "lines")
     common = found.select(ROW, "template").distinct().groupBy("template").count().where(F.col("count") >= min_docs)
     dropped = found.join(common.select("template"), "template").groupBy(F.col(ROW).alias("__of")).agg(F.collect_list("line_no").alias("__dropped"))

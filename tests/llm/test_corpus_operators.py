@@ -206,6 +206,17 @@ def test_template_lines(spark, tmp_path):
     assert found[50].n_lines == found[51].n_lines == 0 and found[50].text == ""
 
 
+@pytest.mark.parametrize("n", [100, 800])
+def test_template_with_names_at_two_corpus_sizes(spark, tmp_path, n):
+    """A notice made up for the test, with two of 20 names; in the larger corpus each name is in 40 documents."""
+    names = [f"{a}{b}" for a in ("an", "bo", "ca", "di") for b in ("ra", "se", "ti", "lo", "mu")]
+    notice = "This copy was given to {} by order of {} and may not be sold or lent"
+    rows = [(i, f"{notice.format(names[i % 20], names[i // 20 % 20])}\nown") for i in range(n)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = lines.drop_template_lines(spark.read.parquet(str(tmp_path / "docs"))).select("lined.n_dropped", "lined.text").distinct().collect()
+    assert all("This copy" not in r.text for r in found)
+
+
 def test_rows_of_numbers_are_no_template(spark, tmp_path):
     """Numbers made up for the test; only the line '7 7' is the same in all documents."""
     own = [f"{1900 + i}\n{i}.5 {i}.25 {i}\n{i} 2 3 4 5" for i in range(12)]

@@ -2,24 +2,32 @@
 
 Operators take a DataFrame, add one struct column to it and leave all other
 columns as they are, so extra columns and odd ids don't matter: rows are told
-apart by a row number of their own. That number follows from where a row lies
-in its files, so an operator's input must be a stored table, or a projection
-or filter of one.
+apart by a row number of their own. That number is made of the row's file and
+its place in that file. It is the same on every read, however the files are
+split over the cluster, so results can be joined back to the rows. An
+operator's input must therefore be a stored Parquet table, or a projection or
+filter of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamecat.session import work_dir
 
 ROW = "__row"
+#: Bits of a row number that hold the place in the file; the others hold the file's number.
+PLACE_BITS = 40
 
 
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a number for each row in the column ``ROW``."""
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    files = df.select(F.col("_metadata.file_path").alias("__path")).distinct()
+    files = stored(files.withColumn("__file", F.row_number().over(Window.orderBy("__path")).cast("long")), "files")
+    placed = df.withColumns({"__in": F.col("_metadata.file_path"), "__at": F.col("_metadata.row_index")})
+    placed = placed.join(F.broadcast(files), F.col("__in") == F.col("__path"))
+    return placed.withColumn(ROW, F.shiftleft("__file", PLACE_BITS) + F.col("__at")).drop("__in", "__at", "__path", "__file")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

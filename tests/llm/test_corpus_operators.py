@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gamecat.llm import decontamination, lines, mixing, near_duplicates, personal_data, repeats, sharding, tokens, topk, toxicity
+from gamecat.llm import decontamination, lines, mixing, near_duplicates, personal_data, repeats, sharding, tables, tokens, topk, toxicity
 from gamecat.llm import words as words_module
 
 SCHEMA = "doc_id long, text string, source string, __row string"
@@ -59,6 +59,19 @@ def test_word_hashes_tell_words_apart():
     assert b == b2 == b3 and len({a, b, ab}) == 3
 
 
+def test_row_numbers_do_not_depend_on_splits(spark, docs):
+    def numbers() -> dict:
+        found = tables.numbered(docs)
+        return {r.doc_id: r[tables.ROW] for r in found.where("doc_id < 500").collect()}
+
+    whole = numbers()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert numbers() == whole and len(set(whole.values())) == len(whole)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_repeated_passages(docs, empty):
     rows = docs.collect()
     seen = Counter(tuple(w[i : i + 35]) for w in map(split, (r.text for r in rows)) for i in range(len(w) - 34))

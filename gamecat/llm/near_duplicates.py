@@ -9,7 +9,8 @@ branch further, on one or two more functions each, so that similar pairs
 survive on average. Small groups are compared exhaustively, on whole sets.
 Groups that branching can't break up are compared in tiles, each pair of
 blocks in a task of its own, so no pair is left out and no task is too large.
-The number of trees follows from the similarity and the wanted recall.
+The number of trees follows from the similarity and the wanted recall, also
+for pairs whose groups branch as often as they may.
 
 A comparison reports only links that join parts of the group not yet joined,
 so a group of n documents gives fewer than n links. Connected components of
@@ -36,10 +37,11 @@ from gamecat.llm.tables import ROW, numbered, stored
 from gamecat.llm.words import by_bytes, mixed, sequence_hashes, split, windows
 from gamecat.operators.components import connected_components
 
-FUNCTIONS = 64
+FUNCTIONS = 96
 DEPTH = 3
 GROUP_LIMIT = 1_000
-MAX_BRANCHINGS = 8
+#: Each further one needs more trees for the same recall.
+MAX_BRANCHINGS = 3
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -168,9 +170,18 @@ def _tiles(sizes: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     return blocks.select(F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("path"), "node")
 
 
+def _meeting_chance(similarity: float) -> float:
+    """Least chance that a pair stays together in one tree, through its first functions and all branchings."""
+    lost, twice = 0.0, 1 / similarity - 1
+    for _ in range(MAX_BRANCHINGS):
+        path_lost = 1 - similarity * (1 - lost)
+        lost = (1 - twice) * path_lost + twice * path_lost**2
+    return similarity**DEPTH * (1 - lost)
+
+
 def candidate_groups(nodes: DataFrame, similarity: float, recall: float, limit: int) -> DataFrame:
     """Groups (``path``) of nodes to compare, from columns ``node`` and ``signature``."""
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - similarity**DEPTH))
+    trees = math.ceil(math.log(1 - recall) / math.log(1 - _meeting_chance(similarity)))
     if trees * DEPTH > FUNCTIONS:
         raise ValueError(f"recall {recall} at similarity {similarity} needs more than {FUNCTIONS} hash functions")
     paths = [F.xxhash64(F.lit(t), *(_minwise(t * DEPTH + k) for k in range(DEPTH))) for t in range(trees)]

@@ -108,6 +108,19 @@ def test_near_duplicates(docs, empty, group_limit):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_pairs_at_the_threshold_meet_in_large_groups(spark):
+    """1,000 pairs of signatures made up for the test; a pair agrees only where it agrees with most others."""
+    draw = np.random.default_rng(4)
+    values = draw.integers(1, 2**32, (1_000, 2, near_duplicates.FUNCTIONS))
+    values[np.broadcast_to(draw.random((1_000, 1, near_duplicates.FUNCTIONS)) < 0.8, values.shape)] = 0
+    rows = [(i, bytearray(x.astype(">u4").tobytes())) for i, x in enumerate(values.reshape(2_000, -1))]
+    nodes = spark.createDataFrame(rows, "node long, signature binary")
+    paths = defaultdict(set)
+    for path, node in near_duplicates.candidate_groups(nodes, 0.8, 0.99999, 100).toPandas().itertuples(index=False):
+        paths[node].add(path)
+    assert all(paths[i] & paths[i + 1] for i in range(0, 2_000, 2))
+
+
 def test_benchmark_overlap(spark, docs, empty):
     long = next(r.text for r in docs.collect() if r.doc_id == 40).split()
     items = [(1, " ".join(long[20:34]).upper()), (2, "one"), (None, " ".join(long[50:60])), (3, None), (4, "absent words"), (5, "")]

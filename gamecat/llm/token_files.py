@@ -27,6 +27,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -44,9 +45,13 @@ from gamecat.session import work_dir
 MARK = int.from_bytes(b"TOKENS01", "little")
 BLOCK = 512
 TOKENS_PER_FILE = 8 << 20
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: Longer pieces are encoded each time.
 LONGEST_REMEMBERED = 64
+#: A space between white space, or at the end after it: it may share a token with what stands before.
+INNER_SPACE = re.compile(r"\s (?!\S)")
+#: Marks that are tokens of their own after a word, at the end of a piece.
+MARKS = (".", ",", ";", ":", "!", "?")
 FILES = pa.schema([("part", pa.int32()), ("file", pa.int32()), ("path", pa.string()), ("n_tokens", pa.int64()), ("n_docs", pa.int64())])
 
 
@@ -111,11 +116,23 @@ class TokenFile:
         return out
 
 
+class _Letters(dict):
+    """What a byte-level tokenizer makes of each letter before its model sees it."""
+
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class _Encoder:
     """Token ids under one tokenizer, with the ids of recent pieces of text at hand.
 
-    A space that is followed by other text begins a new token in byte-level tokenizers, so texts
-    are cut there. Whether that holds is tried first; otherwise texts are encoded in one piece.
+    In byte-level tokenizers a space begins a new token unless it stands between white space, so
+    texts are cut there. Pieces of letters, and the mark that may follow them, go to the model
+    without the cost of an encoding for each. Other tokenizers encode every text in one piece.
     """
 
     def __init__(self, path: str):
@@ -126,27 +143,37 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
-        probe = "It's 1 a,b \n\n c  d\t e\n f !? g \n"
-        whole = self._ids([probe])[0]
-        self.by_piece = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and b"".join(self._ids(self.pieces(probe))) == whole
+        self.letters = _Letters(self.tokenizer.pre_tokenizer)
+        self.by_piece = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and self.tokenizer.normalizer is None
+        probe = ["It's 1 a,b \n\n c  d\t e\n f !? g \n", " Été, a.", "Ab;"]
+        self.by_piece = self.by_piece and self.encode(probe) == self._ids(probe)
+        self.known = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        return re.split(r"(?= \S)", text)
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        rest, tokenize = [], self.tokenizer.model.tokenize
+        for piece in pieces:
+            word, mark = (piece[:-1], piece[-1]) if piece[-1:] in MARKS else (piece, "")
+            if word[word[:1] == " " :].isalpha():
+                ids = [x.id for x in tokenize(word.translate(self.letters))]
+                self.known[piece] = array("I", ids + [x.id for x in tokenize(mark)] if mark else ids).tobytes()
+            else:
+                rest.append(piece)
+        self.known.update(zip(rest, self._ids(rest), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
         if not self.by_piece:
             return self._ids(texts)
-        cut = [self.pieces(text) for text in texts]
+        cut = [[text] if "\0" in text or INNER_SPACE.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
         new = list(set().union(*cut).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known = {}
             new = list(set().union(*cut))
         for at in range(0, len(new), 10_000):
-            self.known.update(zip(new[at : at + 10_000], self._ids(new[at : at + 10_000]), strict=True))
+            self._learn(new[at : at + 10_000])
         out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:

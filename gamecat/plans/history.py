@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamecat.operators.asof import with_latest_before
 from gamecat.operators.ranking import with_global_position
 from gamecat.plans.common import VALID_LISTINGS_SQL, VALID_UPDATE_LISTINGS_SQL, valid_listings, valid_listings_sql
 from gamecat.session import ensure_checkpoint_dir
@@ -89,6 +90,18 @@ def title_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_price_before_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every capture in the later delivery, the price that its title last had before it."""
+
+    def captures(table: str) -> DataFrame:
+        rows = valid_listings(spark, data_dir, table)
+        return rows.select("row_no", F.col("responsename").alias("title"), "crawled_at", F.col("pricefinal").alias("price"))
+
+    matched = with_latest_before(captures(tables.LISTING_UPDATES), captures(tables.LISTINGS), "title", "crawled_at", "row_no")
+    earlier = (F.col(f"earlier.{c}").alias(f"earlier_{c}") for c in ("row_no", "crawled_at", "price"))
+    return matched.select("row_no", "title", "crawled_at", "price", *earlier)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -106,3 +119,11 @@ TITLE_PRICE_HISTORY_SQL = (
     "count(*) AS n_rows FROM g GROUP BY ALL) "
     "SELECT title, period, price, started_at, lead(started_at) OVER (PARTITION BY title ORDER BY period) AS ended_at, n_rows FROM s"
 )
+
+UPDATE_PRICE_BEFORE_CAPTURE_SQL = (
+    f"WITH b AS ({VALID_LISTINGS_SQL}), u AS ({VALID_UPDATE_LISTINGS_SQL}) "
+    "SELECT u.row_no, u.responsename AS title, u.crawled_at, u.pricefinal AS price, b.row_no AS earlier_row_no, "
+    "b.crawled_at AS earlier_crawled_at, b.pricefinal AS earlier_price FROM u LEFT JOIN b "
+    "ON u.responsename IS NOT DISTINCT FROM b.responsename AND b.crawled_at <= u.crawled_at "
+    "QUALIFY row_number() OVER (PARTITION BY u.row_no ORDER BY b.crawled_at DESC NULLS LAST, b.row_no DESC NULLS LAST) = 1"
+)

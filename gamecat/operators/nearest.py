@@ -14,7 +14,9 @@ Two vectors are compared only if the result can matter:
 Equal vectors are compared once, however many rows have them. The join on a
 word is split into parts of a bounded number of rows, so that a frequent word
 is spread over many tasks. The work grows with the pairs that share a word that
-isn't common, so it suits large vocabularies best.
+isn't common, so it suits large vocabularies best. With a higher ``common_share``
+fewer pairs are joined, but more of them need the common words as well; that pays
+where most vectors have others that are clearly similar.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from gamecat.plans import catalogue, graph, quality, text, titles, updates
+from gamecat.plans import catalogue, graph, history, phrases, quality, refresh, text, titles, updates
+from gamecat.streaming import delisted
 from gamecat.streaming import jobs as streams
 from tests.compare import assert_same, duck, spark_rows, sql_rows
 
@@ -73,6 +74,11 @@ CASES = {
     "stream_avg_price_by_score": (streams.stream_avg_price_by_score, catalogue.PRICE_TOTALS_BY_SCORE_SQL),
     "listings_by_release_year": (catalogue.listings_by_release_year, catalogue.LISTINGS_BY_RELEASE_YEAR_SQL),
     "genre_score_summary": (catalogue.genre_score_summary, catalogue.GENRE_SCORE_SUMMARY_SQL),
+    "update_price_before_capture": (history.update_price_before_capture, history.UPDATE_PRICE_BEFORE_CAPTURE_SQL),
+    "description_set_phrases": (phrases.description_set_phrases, phrases.DESCRIPTION_SET_PHRASES_SQL),
+    "ranked_description_search": (phrases.ranked_description_search, phrases.RANKED_DESCRIPTION_SEARCH_SQL),
+    "catalogue_refresh": (refresh.catalogue_refresh, refresh.CATALOGUE_REFRESH_SQL),
+    "stream_delisted_titles": (delisted.stream_delisted_titles, delisted.STREAM_DELISTED_TITLES_SQL),
     "stream_top_recommended": (streams.stream_top_recommended, catalogue.MOST_RECOMMENDED_SQL),
     "stream_latest_listing_per_title": (streams.stream_latest_listing_per_title, updates.MERGE_LISTING_UPDATE_SQL),
 }

@@ -40,6 +40,8 @@ from gamecat.operators.components import connected_components
 FUNCTIONS = 96
 DEPTH = 3
 GROUP_LIMIT = 1_000
+#: Shingles, 8 bytes each, that the texts of a group may have together to be compared in one task.
+SHINGLE_LIMIT = 8_000_000
 #: Each further one needs more trees for the same recall.
 MAX_BRANCHINGS = 3
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,7 +166,8 @@ def _branches(similarity: float) -> Column:
 
 def _tiles(sizes: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Large groups cut into blocks, with a path for each pair of blocks."""
-    blocks = members.join(sizes.withColumn("blocks", F.ceil(F.col("n") / limit)), "path")
+    n_blocks = F.greatest(F.ceil(F.col("n") / limit), F.ceil(F.col("total") / SHINGLE_LIMIT))
+    blocks = members.join(sizes.select("path", n_blocks.alias("blocks")), "path")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     blocks = blocks.select("path", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     return blocks.select(F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("path"), "node")
@@ -180,26 +183,33 @@ def _meeting_chance(similarity: float) -> float:
 
 
 def candidate_groups(nodes: DataFrame, similarity: float, recall: float, limit: int) -> DataFrame:
-    """Groups (``path``) of nodes to compare, from columns ``node`` and ``signature``."""
+    """Groups (``path``) of nodes to compare, from columns ``node``, ``signature`` and ``n_shingles``."""
     trees = math.ceil(math.log(1 - recall) / math.log(1 - _meeting_chance(similarity)))
     if trees * DEPTH > FUNCTIONS:
         raise ValueError(f"recall {recall} at similarity {similarity} needs more than {FUNCTIONS} hash functions")
     paths = [F.xxhash64(F.lit(t), *(_minwise(t * DEPTH + k) for k in range(DEPTH))) for t in range(trees)]
-    members = nodes.select("node", F.explode(F.array(*paths)).alias("path"))
+    members = nodes.select("node", "n_shingles", F.explode(F.array(*paths)).alias("path"))
     groups = []
     for level in range(MAX_BRANCHINGS + 1):
-        sizes = members.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).where("n > 1")
-        # Trees often find the same group; it is compared once.
-        sizes = stored(sizes.groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n"), "near-duplicates")
-        groups.append(members.join(sizes.where(F.col("n") <= limit).select("path"), "path").select("path", "node"))
-        large = sizes.where(F.col("n") > limit)
+        sizes = members.groupBy("path").agg(
+            F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.bit_xor(F.xxhash64("node")).alias("who")
+        )
+        sizes = sizes.where("n > 1").withColumn("small", (F.col("n") <= limit) & (F.col("total") <= SHINGLE_LIMIT))
+        # Trees often find the same group. One that is compared now is compared once. One that branches
+        # does so in each tree on its own, as a pair has its chance in every tree.
+        compared = F.col("small") | F.lit(level == MAX_BRANCHINGS)
+        sizes = sizes.withColumn("tree", F.when(~compared, F.col("path")))
+        sizes = sizes.groupBy("n", "total", "who", "small", "tree").agg(F.min("path").alias("path"))
+        sizes = stored(sizes.select("path", "n", "total", "small"), "near-duplicates")
+        groups.append(members.join(sizes.where("small").select("path"), "path").select("path", "node"))
+        large = sizes.where("not small")
         if large.isEmpty():
             break
         if level == MAX_BRANCHINGS:
             groups.append(_tiles(large, members, limit))
             break
-        members = members.join(large.select("path"), "path").join(nodes, "node")
-        members = stored(members.select("node", _branches(similarity).alias("path")), "near-duplicates")
+        members = members.join(large.select("path"), "path").join(nodes.select("node", "signature"), "node")
+        members = stored(members.select("node", "n_shingles", _branches(similarity).alias("path")), "near-duplicates")
     out = groups[0]
     for more in groups[1:]:
         out = out.unionByName(more)
@@ -227,10 +237,10 @@ def group_near_duplicates(
     digests = stored(rows.mapInArrow(_digests(shingle), schema), "near-duplicates")
     best = F.min(F.struct(F.col("id").isNull().alias("last"), "id", ROW))
     by_set = digests.where("set is not null").groupBy("set")
-    nodes = by_set.agg(best.alias("best"), F.min(F.struct(ROW, "signature")).alias("one"))
-    nodes = stored(nodes.select("set", "best", F.col(f"one.{ROW}").alias("node"), "one.signature"), "near-duplicates")
+    nodes = by_set.agg(best.alias("best"), F.min(F.struct(ROW, "signature", "n_shingles")).alias("one"))
+    nodes = stored(nodes.select("set", "best", F.col(f"one.{ROW}").alias("node"), "one.signature", "one.n_shingles"), "near-duplicates")
 
-    groups = candidate_groups(nodes.select("node", "signature"), percent / 100, recall, group_limit)
+    groups = candidate_groups(nodes.select("node", "signature", "n_shingles"), percent / 100, recall, group_limit)
     paths = groups.groupBy("node").agg(F.collect_list("path").alias("paths"))
     texts = rows.join(paths, F.col(ROW) == F.col("node")).select("node", "text", "paths")
     sets = texts.mapInArrow(_sets_by_path(shingle), "path long, node long, shingles binary")

@@ -114,13 +114,30 @@ def test_pairs_at_the_threshold_meet_in_large_groups(spark):
     values = draw.integers(1, 2**32, (1_000, 2, near_duplicates.FUNCTIONS))
     values[np.broadcast_to(draw.random((1_000, 1, near_duplicates.FUNCTIONS)) < 0.8, values.shape)] = 0
     rows = [(i, bytearray(x.astype(">u4").tobytes())) for i, x in enumerate(values.reshape(2_000, -1))]
-    nodes = spark.createDataFrame(rows, "node long, signature binary")
+    nodes = spark.createDataFrame(rows, "node long, signature binary").withColumn("n_shingles", F.lit(50))
     paths = defaultdict(set)
     for path, node in near_duplicates.candidate_groups(nodes, 0.8, 0.99999, 100).toPandas().itertuples(index=False):
         paths[node].add(path)
     assert all(paths[i] & paths[i + 1] for i in range(0, 2_000, 2))
 
 
+def test_text_at_the_threshold_meets_a_large_group_of_near_copies(spark):
+    """In 20 groups of 150 near copies each, a text that agrees with them in 85 of 100 values; signatures made up for the test."""
+    draw = np.random.default_rng(9)
+    rows, limit = [], 100
+    for group in range(20):
+        base = draw.integers(0, 2**32, near_duplicates.FUNCTIONS)
+        for i in range(151):
+            other = draw.random(len(base)) < (0.15 if i == 150 else 0.003)
+            rows.append((group * 1_000 + i, bytearray(np.where(other, draw.integers(0, 2**32, len(base)), base).astype(">u4").tobytes()), 50))
+    nodes = spark.createDataFrame(rows, "node long, signature binary, n_shingles long")
+    paths = defaultdict(set)
+    for path, node in near_duplicates.candidate_groups(nodes, 0.85, 0.99999, limit).toPandas().itertuples(index=False):
+        paths[node].add(path)
+    for group in range(0, 20_000, 1_000):
+        assert paths[group + 150] & set().union(*(paths[group + i] for i in range(150)))
+
+
 def test_benchmark_overlap(spark, docs, empty):
     long = next(r.text for r in docs.collect() if r.doc_id == 40).split()
     items = [(1, " ".join(long[20:34]).upper()), (2, "one"), (None, " ".join(long[50:60])), (3, None), (4, "absent words"), (5, "")]

@@ -17,7 +17,7 @@ shard is sorted in one task. An empty table gives an empty result.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamecat.llm.tables import stored
@@ -55,17 +55,20 @@ def deal(
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     sizes = ["bytes", "words", "rows"]
-    digest = stored(
-        docs.select(
-            F.xxhash64(text).alias("group"),
-            F.xxhash64(F.col(id_col).cast("string")).alias("salt"),
-            (F.octet_length(text) + F.lit(overhead)).cast("long").alias("bytes"),
-            word_count(text).alias("words"),
-            F.lit(1).cast("long").alias("rows"),
-            (F.col(order_col) if order_col else F.lit(None)).cast("double").alias("order"),
-        ),
-        "sharding",
+    # The caller's columns go under names of their own, so they can have any. What is needed of the text is
+    # taken before anything is shuffled; the text itself only goes along if the caller uses it later.
+    own = {f"__own{i}": c for i, c in enumerate(docs.columns) if c != into}
+    rows = docs.select(
+        *(F.col(f"`{c}`").alias(name) for name, c in own.items()),
+        F.xxhash64(text).alias("group"),
+        F.xxhash64(F.col(id_col).cast("string")).alias("salt"),
+        F.col(id_col).alias("id"),
+        (F.octet_length(text) + F.lit(overhead)).cast("long").alias("bytes"),
+        word_count(text).alias("words"),
+        F.lit(1).cast("long").alias("rows"),
+        (F.col(order_col) if order_col else F.lit(None)).cast("double").alias("order"),
     )
+    digest = stored(rows.select("group", "salt", *sizes, "order"), "sharding")
     total = digest.agg(*(F.sum(c).alias(c) for c in sizes)).first()
     share = F.greatest(*(F.col(c) / F.lit(max(total[c] or 0, 1)) for c in sizes))
     groups = digest.groupBy("group").agg(*(F.sum(c).alias(c) for c in sizes))
@@ -75,53 +78,45 @@ def deal(
     )
     heavy = F.broadcast(stored(heavy, "sharding"))
 
-    def with_cell(df: DataFrame, group, salt) -> DataFrame:
+    def with_cell(df: DataFrame) -> DataFrame:
         """Heavy groups have cells ``group:part``; all other groups share numbered cells."""
-        part = F.concat_ws(":", F.col("heavy"), F.pmod(salt, F.col("parts")))
-        light = F.pmod(group, F.lit(shards * CELLS_PER_SHARD)).cast("string")
-        return df.join(heavy, group == F.col("heavy"), "left").withColumn("__cell", F.when(F.col("heavy").isNull(), light).otherwise(part)).drop("heavy", "parts")
+        part = F.concat_ws(":", F.col("heavy"), F.pmod(F.col("salt"), F.col("parts")))
+        light = F.pmod(F.col("group"), F.lit(shards * CELLS_PER_SHARD)).cast("string")
+        celled = df.join(heavy, F.col("group") == F.col("heavy"), "left")
+        return celled.withColumn("cell", F.when(F.col("heavy").isNull(), light).otherwise(part)).drop("heavy", "parts")
 
-    cells = with_cell(digest, F.col("group"), F.col("salt")).groupBy("__cell").agg(*(F.sum(c).alias(c) for c in sizes))
-    cells = cells.toPandas().sort_values("__cell", ignore_index=True)
+    cells = with_cell(digest).groupBy("cell").agg(*(F.sum(c).alias(c) for c in sizes))
+    cells = cells.toPandas().sort_values("cell", ignore_index=True)
     cells["shard"] = pack(cells[sizes].to_numpy(float), shards)
     cells["first"] = cells.groupby("shard")["rows"].cumsum() - cells["rows"]
-    placed = spark.createDataFrame(
-        list(cells[["__cell", "shard", "first"]].itertuples(index=False, name=None)), "cell string, shard int, first long"
+    placed = F.broadcast(
+        spark.createDataFrame(list(cells[["cell", "shard", "first"]].itertuples(index=False, name=None)), "cell string, shard int, first long")
     )
-    out = with_cell(docs, F.xxhash64(text), F.xxhash64(F.col(id_col).cast("string")))
-    out = out.join(F.broadcast(placed), F.col("__cell") == F.col("cell"))
+    out = with_cell(rows).join(placed, "cell")
     if order_col:
         low, high = digest.agg(F.min("order"), F.max("order")).first()
         steps = F.lit(SLICES / ((high or 0.0) - (low or 0.0) or 1.0))
-
-        def slice_of(order: Column) -> Column:
-            return F.coalesce(F.floor((order - F.lit(low or 0.0)) * steps), F.lit(SLICES + 1))
-
-        known = with_cell(digest, F.col("group"), F.col("salt")).join(F.broadcast(placed), F.col("__cell") == F.col("cell"))
-        known = known.groupBy(F.col("shard").alias("__of"), slice_of(F.col("order")).alias("__at")).count()
-        earlier = Window.partitionBy("__of").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
-        starts = known.select("__of", "__at", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__start"))
-        at = F.col(order_col).cast("double")
-        out = out.withColumn("__slice", slice_of(at))
-        out = out.join(F.broadcast(starts), (F.col("shard") == F.col("__of")) & (F.col("__slice") == F.col("__at")))
-        order = Window.partitionBy("shard", "__slice").orderBy(at.asc_nulls_last(), F.col(id_col))
+        slice_of = F.coalesce(F.floor((F.col("order") - F.lit(low or 0.0)) * steps), F.lit(SLICES + 1))
+        out = out.withColumn("slice", slice_of)
+        known = with_cell(digest).join(placed, "cell").withColumn("slice", slice_of).groupBy("shard", "slice").count()
+        earlier = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        starts = known.select("shard", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+        out = out.join(F.broadcast(starts), ["shard", "slice"])
+        order = Window.partitionBy("shard", "slice").orderBy(F.asc_nulls_last("order"), "id")
     else:
-        order = Window.partitionBy("__cell").orderBy(F.col(id_col))
-    place = F.struct(
-        (F.octet_length(text) + F.lit(overhead)).cast("long").alias("size"),
-        "shard",
-        (F.col("__start" if order_col else "first") + F.row_number().over(order) - 1).alias("slot"),
-    )
-    return out.select(*(F.col(f"`{c}`") for c in docs.columns if c != into), place.alias(into))
+        order = Window.partitionBy("cell").orderBy("id")
+    slot = F.col("start" if order_col else "first") + F.row_number().over(order) - 1
+    return out.select(*(F.col(name).alias(c) for name, c in own.items()), F.struct(F.col("bytes").alias("size"), "shard", slot.alias("slot")).alias(into))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Shard and slot of every document, with shards near equal in bytes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     return deal(docs, shards).select(
         "doc_id",
         "placement.size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "placement.shard",
         "placement.slot",

@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from gamecat.session import work_dir
 
-ROW = "__row"
+ROW = "__place_in_input"
 #: Bits of a row number that hold the place in the file; the others hold the file's number.
 PLACE_BITS = 40
 
 
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a number for each row in the column ``ROW``."""
-    files = df.select(F.col("_metadata.file_path").alias("__path")).distinct()
-    files = stored(files.withColumn("__file", F.row_number().over(Window.orderBy("__path")).cast("long")), "files")
-    placed = df.withColumns({"__in": F.col("_metadata.file_path"), "__at": F.col("_metadata.row_index")})
-    placed = placed.join(F.broadcast(files), F.col("__in") == F.col("__path"))
-    return placed.withColumn(ROW, F.shiftleft("__file", PLACE_BITS) + F.col("__at")).drop("__in", "__at", "__path", "__file")
+    files = df.select(F.col("_metadata.file_path").alias("__input_path")).distinct()
+    files = stored(files.withColumn("__input_file", F.row_number().over(Window.orderBy("__input_path")).cast("long")), "files")
+    placed = df.withColumns({"__input_in": F.col("_metadata.file_path"), "__input_at": F.col("_metadata.row_index")})
+    placed = placed.join(F.broadcast(files), F.col("__input_in") == F.col("__input_path"))
+    return placed.withColumn(ROW, F.shiftleft("__input_file", PLACE_BITS) + F.col("__input_at")).drop("__input_in", "__input_at", "__input_path", "__input_file")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

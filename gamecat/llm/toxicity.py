@@ -163,7 +163,8 @@ def toxicity_model(
     labels = labels.select(F.col(id_col).alias("__id"), F.col(label_col).alias("label")).where("label in (0, 1) and __id is not null")
     counts = {x["label"]: x["count"] for x in labels.groupBy("label").count().collect()}
     chosen = [labels.where(F.col("label") == k).orderBy(F.xxhash64("__id"), "__id").limit(rows_per_label) for k in (0, 1)]
-    sample = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col(id_col) == F.col("__id"))
+    texts = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "__id")
 
     def collect_signs(texts: pa.Array) -> pa.Array:
         out = []
@@ -171,7 +172,7 @@ def toxicity_model(
             out.append(signs(texts[text : text + 1])[1].tobytes())
         return pa.array(out, pa.binary())
 
-    found = sample.select("__id", "label", F.arrow_udf(collect_signs, "binary")(F.col(text_col)).alias("keys")).toArrow()
+    found = sample.select("__id", "label", F.arrow_udf(collect_signs, "binary")(F.col("text")).alias("keys")).toArrow()
     found = found.sort_by("__id")
     each = [np.frombuffer(x.as_py(), np.uint64) for x in found["keys"]]
     marks = found["label"].to_numpy().astype(int)

@@ -16,7 +16,7 @@ import corpus_pipeline
 from gamecat.llm import decontamination, lines, mixing, near_duplicates, personal_data, repeats, sharding, tables, tokens, topk, toxicity
 from gamecat.llm import words as words_module
 
-SCHEMA = "doc_id long, text string, source string, __row string"
+SCHEMA = "doc_id long, text string, source string, extra string"
 WORDS = [f"w{i}" for i in range(400)]
 
 
@@ -38,7 +38,7 @@ def docs(spark, tmp_path_factory):
     rows = [(i, text, None if i % 7 == 0 else f"s{i % 11 // 8}", "x") for i, text in enumerate(texts())]
     rows += [(500, "same row", "s0", None)] * 2 + [(None, "no id", "s1", None)]
     path = str(tmp_path_factory.mktemp("docs"))
-    spark.createDataFrame(rows, SCHEMA.replace("__row", "extra")).repartition(4).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, SCHEMA).repartition(4).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -150,6 +150,31 @@ def test_benchmark_overlap(spark, docs, empty):
     assert {r.overlap.n_hit for r in decontamination.find_items(docs, items.limit(0)).collect()} == {0}
 
 
+CLASHING = ["__row", "shard", "first", "parts", "cell", "label", "group", "order", "id", "n", "path"]
+OPERATORS = {
+    "near duplicates": near_duplicates.group_near_duplicates,
+    "repeats": repeats.remove_repeats,
+    "template lines": lines.drop_template_lines,
+    "personal data": personal_data.find_personal_data,
+    "sources": mixing.mix_sources,
+    "shards": lambda docs: sharding.deal(docs, 3),
+    "shards in order": lambda docs: sharding.deal(docs, 3, order_col="order"),
+    "benchmark": lambda docs: decontamination.find_items(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),
+    "toxicity": lambda docs: docs.withColumn("score", toxicity.toxicity(F.col("text"), toxicity.toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))))),
+}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_other_columns_may_have_any_name(spark, tmp_path, name):
+    texts = ["one two three four five six", "one two three four five six", None, "", "a@b.example 10.0.0.1"]
+    rows = [(i, text, "s", *range(i, i + len(CLASHING))) for i, text in enumerate(texts)]
+    columns = ["doc_id", "text", "source", *CLASHING]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{c}` long" for c in CLASHING)).write.parquet(str(tmp_path / "docs"))
+    found = OPERATORS[name](spark.read.parquet(str(tmp_path / "docs")))
+    assert found.columns[: len(columns)] == columns
+    assert sorted(map(tuple, found.select("doc_id", "source", *CLASHING).collect())) == [(i, s, *own) for i, _, s, *own in rows]
+
+
 def test_mixture_meets_targets(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     taken, target = defaultdict(int), {}

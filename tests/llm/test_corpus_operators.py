@@ -264,6 +264,33 @@ def test_personal_data_spans(spark, tmp_path):
     assert got[6] == {(("ip", "1.2.3.4"),)} and got[2] == got[3] == got[4] == got[5] == {()}
 
 
+def base_spans(text: str) -> list[tuple[int, int, int]]:
+    """Strict spans by the plain patterns, without looks behind or possessive repeats."""
+    patterns = [
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
+    ]
+
+    def good(kind: int, value: str) -> bool:
+        digits = re.sub("[^0-9]", "", value)
+        luhn = sum(int(d) if i % 2 == 0 else int("0246813579"[int(d)]) for i, d in enumerate(reversed(digits)))
+        return [True, all(int(x) < 256 for x in value.split(".")) if kind == 2 else True, 12 <= len(digits) <= 19 and luhn % 10 == 0, 9 <= len(digits) <= 15][kind - 1]
+
+    found = [(m.start(), kind, m.end()) for kind, p in enumerate(patterns, 1) for m in re.finditer(p, text) if good(kind, m[0])]
+    return sorted(found)
+
+
+def test_personal_data_equals_plain_patterns(spark, tmp_path):
+    """Random strings of the characters that matter, and addresses and numbers made up for the test, many in one text."""
+    draw = random.Random(12)
+    parts = ["a", "b.c", "@", "x.org", ".", "-", " ", "  ", "+", "1", "12", "255", "4111 1111 1111 1111", "+1 (555) 555-0100", "10.0.0.1", "(", ")", "\n", "é", "😀"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(1_500)]
+    texts += ["+1    2    3    4    5    6    7    8    9", "host 10.0.0.1, a@b.example; " * 20_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).write.parquet(str(tmp_path / "docs"))
+    found = personal_data.find_personal_data(spark.read.parquet(str(tmp_path / "docs")))
+    for r in found.select("doc_id", "personal.strict").collect():
+        assert [tuple(x) for x in r.strict] == base_spans(texts[r.doc_id]), texts[r.doc_id][:200]
+
+
 def test_template_lines(spark, tmp_path):
     """Log-like lines made up for the test."""
     names = "ann bob cid dan eve fay gus hal ivy jon kim lea".split()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamecat.operators import ingest as ingest_ops
-from gamecat.operators import store
+from gamecat.operators.appended import append_part, read_appended
 from gamecat.operators.dedup import latest_per_key
 from gamecat.plans.common import VALID_LISTINGS_SQL, VALID_UPDATE_LISTINGS_SQL, valid_listings
 from gamecat.session import work_dir
@@ -22,9 +22,9 @@ CATALOGUE_FIELDS = ["title", "source", "row_no", "crawled_at", "metacritic", "re
 
 def catalogue_rows(valid: DataFrame, source: str, rank: int) -> DataFrame:
     """Catalogue columns of typed rows, tagged with their delivery."""
-    return store.with_source_rank(valid, source, rank).select(
-        F.col("responsename").alias("title"), "source", "source_rank", "row_no", "crawled_at", "metacritic",
-        "recommendationcount", "priceinitial",
+    return valid.select(
+        F.col("responsename").alias("title"), F.lit(source).alias("source"), F.lit(rank).alias("source_rank"), "row_no",
+        "crawled_at", "metacritic", "recommendationcount", "priceinitial",
     )
 
 
@@ -37,42 +37,42 @@ def _latest_titles(valid: DataFrame, source: str, rank: int) -> DataFrame:
     return latest_per_key(catalogue_rows(valid, source, rank), ["title"], latest_first())
 
 
-CATALOGUE_LOG_DDL = (
+CATALOGUE_DDL = (
     "title string, source string, source_rank int, row_no bigint, crawled_at timestamp, metacritic int, "
     "recommendationcount int, priceinitial double"
 )
 
 
 def merge_listing_update(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, update_version: int = 1,
-    compact_after: int = 8,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, update_version: int = 1
 ) -> DataFrame:
     """Upsert the later delivery into the stored catalogue and return the result.
 
-    The stored catalogue is a change log keyed by title: part 0 holds the base
-    catalogue (latest valid base row per title), and part ``update_version``
-    the latest valid update row of every title it touches, so applying an
-    update writes only the update's own rows. The catalogue is the latest row
-    per title over the log; after ``compact_after`` parts the log is folded
-    into a snapshot. Invalid update rows go to ``<store>/quarantine`` instead.
-    Re-running with the same ``update_version`` finds that part committed and
-    changes nothing.
+    The stored catalogue is a Parquet table partitioned by delivery: part 0
+    holds the base catalogue (latest valid base row per title), and part
+    ``update_version`` the latest valid update row of every title it touches,
+    so applying an update writes only the update's own rows. A title's row
+    from the latest delivery holds. Invalid update rows go to
+    ``<store>/quarantine`` instead, with all fields as delivered. Running the
+    same update again adds nothing to either table.
     """
     path = store_dir or work_dir(spark, "catalogue")
-    log = f"{path}/catalogue"
-    if 0 not in store.versions(spark, log):
-        store.write_version(spark, log, _latest_titles(valid_listings(spark, data_dir), "base", 0), 0)
+    catalogue = f"{path}/catalogue"
+    if read_appended(spark, catalogue, CATALOGUE_DDL).where("source_rank > 0").isEmpty():
+        # No update was applied yet, so the base may be missing or half written.
+        base = _latest_titles(valid_listings(spark, data_dir), "base", 0)
+        append_part(base.drop("source_rank"), catalogue, "source_rank", 0, ["title"])
     raw_update = tables.raw_listings(spark, data_dir, tables.LISTING_UPDATES)
-    store.write_version(spark, f"{path}/quarantine", ingest_ops.quarantine(raw_update), update_version)
-    store.write_version(spark, log, _latest_titles(ingest_ops.ingest(raw_update), "update", update_version), update_version)
-    store.compact(spark, log, ["title"], latest_first(), min_parts=compact_after)
+    append_part(ingest_ops.quarantine(raw_update), f"{path}/quarantine", "source_rank", update_version, ["row_no"])
+    update = _latest_titles(ingest_ops.ingest(raw_update), "update", update_version)
+    append_part(update.drop("source_rank"), catalogue, "source_rank", update_version, ["title"])
     return read_catalogue(spark, path).select(*CATALOGUE_FIELDS)
 
 
 def read_catalogue(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current stored catalogue: the latest row per title over the committed log."""
-    changes = store.committed_union(spark, f"{store_dir}/catalogue", CATALOGUE_LOG_DDL)
-    return latest_per_key(changes, ["title"], latest_first())
+    """Current stored catalogue: each title's row from the latest delivery that has it."""
+    stored = read_appended(spark, f"{store_dir}/catalogue", CATALOGUE_DDL)
+    return latest_per_key(stored, ["title"], latest_first())
 
 
 def listing_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:

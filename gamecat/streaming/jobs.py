@@ -4,13 +4,15 @@ Each job reads Parquet listing files from a landing folder as a stream,
 applies the same typed ingest as the batch jobs, and keeps its result in
 a folder with a checkpoint, so a stopped job resumes where it left off:
 
-* running aggregates keep their totals in Spark's state store and upsert
-  the changed rows of every micro-batch into a versioned keyed table;
-* latest-row-per-title jobs keep that row in the state store and append
-  each micro-batch's changed titles to a change log committed per batch id,
-  so a replayed batch is stored once;
-* the clean-description sink writes each batch to its own batch folder,
-  so a replayed batch overwrites its own files and no row is written twice.
+* running aggregates and latest rows per title live in Spark's state store;
+  every micro-batch appends the keys it changed to a Parquet table, whose
+  current state is each key's latest row;
+* the top ten is published whole after every micro-batch, from the one
+  published before it;
+* cleaned descriptions go through Spark's own Parquet sink.
+
+A batch that is replayed after a failure appends equal rows again, which
+changes no result; the sink of the cleaned descriptions writes no row twice.
 
 ``run_*`` functions take explicit folders; the functions named after the
 jobs take ``(spark, data_dir)``, read the landed tables of that folder as
@@ -25,15 +27,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamecat.functions.text import has_token, rebuild_text, tokens
-from gamecat.operators import store
+from gamecat.functions.text import contains_phrase, has_token, rebuild_text, tokens
+from gamecat.operators.appended import read_appended
 from gamecat.operators.dedup import latest_per_key
 from gamecat.operators.ingest import ingest, valid_rows
 from gamecat.operators.ranking import by_recommendations, top_k
 from gamecat.plans.common import TOKENS_SQL, VALID_LISTINGS_SQL, Stopwords, load_stopword_set
 from gamecat.plans.text import CLEAN_DESCRIPTIONS_SQL, with_content
 from gamecat.plans.titles import UNIQUE_TITLES_BY_REQUIREMENT_SQL
-from gamecat.plans.updates import CATALOGUE_FIELDS, catalogue_rows, latest_first
+from gamecat.plans.updates import CATALOGUE_DDL, CATALOGUE_FIELDS, catalogue_rows
 from gamecat.schema import RAW_SCHEMA
 from gamecat.session import work_dir
 from gamecat.sources import tables
@@ -69,45 +71,19 @@ def _run(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
-def _append_stamped(path: str):
-    """foreachBatch function: append the batch's updated rows, stamped with the batch id, to a change log."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-        store.write_version(batch.sparkSession, path, stamped, int(batch_id))
-
-    return apply
-
-
-def _latest_by_batch(spark: SparkSession, path: str, keys: list[str], schema_ddl: str) -> DataFrame:
-    """Current rows of a keyed change log: each key's row from the latest batch.
-
-    The log is compacted first, so the next read starts from this state.
-    """
-    store.compact(spark, path, keys, [F.col("_batch").desc()])
-    changes = store.committed_union(spark, path, schema_ddl + ", _batch bigint")
-    return latest_per_key(changes, keys, [F.col("_batch").desc()]).drop("_batch")
-
-
-def _append_changes(path: str):
-    """foreachBatch function: store the batch's changed rows once, as the batch's part of a change log."""
+def _append_to(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: append the batch's changed rows, with the batch's number, to the table at ``path``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch.sparkSession, path, batch, int(batch_id))
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
     return apply
 
 
-def _replace_each_batch(path: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store.replace(batch.sparkSession, path, batch, int(batch_id) + 1)
-
-    return apply
-
-
-def _read_final(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    final = store.read_latest(spark, path)
-    return final if final is not None else spark.createDataFrame([], schema_ddl)
+def _current(spark: SparkSession, path: str, keys: list[str], schema_ddl: str) -> DataFrame:
+    """Each key's row from the latest batch that changed it."""
+    changes = read_appended(spark, path, schema_ddl + ", batch bigint")
+    return latest_per_key(changes, keys, [F.col("batch").desc()]).drop("batch")
 
 
 # --- running price totals per critic score ----------------------------------------------------
@@ -118,16 +94,15 @@ PRICE_TOTALS_DDL = "metacritic int, n_rows bigint, price_sum double"
 def run_avg_price_by_score(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
     """Running count, price total and mean per critic score.
 
-    Totals live in the streaming state store; after every micro-batch the
-    scores whose totals changed are appended to a change log committed per
-    batch, and the current totals are each score's latest entry.
+    Totals live in the streaming state store; every micro-batch appends the
+    scores whose totals changed, and the latest row of each score holds.
     """
     totals = ingest(source).groupBy("metacritic").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("priceinitial").alias("price_sum")
     )
-    log = f"{state_dir}/changes"
-    _run(totals, f"{state_dir}/checkpoint", _append_stamped(log), "update")
-    final = _latest_by_batch(spark, log, ["metacritic"], PRICE_TOTALS_DDL)
+    changes = f"{state_dir}/changes"
+    _run(totals, f"{state_dir}/checkpoint", _append_to(changes), "update")
+    final = _current(spark, changes, ["metacritic"], PRICE_TOTALS_DDL)
     return final.select(
         "metacritic", "n_rows", "price_sum", F.try_divide(F.col("price_sum"), F.col("n_rows")).alias("avg_price")
     )
@@ -151,9 +126,10 @@ def run_keyword_doc_counts(spark: SparkSession, source: DataFrame, state_dir: st
         F.count_if(has_token(toks, "co-op")).alias("n_coop"),
         F.count_if(has_token(toks, "story")).alias("n_story"),
     )
-    table = f"{state_dir}/table"
-    _run(totals, f"{state_dir}/checkpoint", _replace_each_batch(table), "complete")
-    return _read_final(spark, table, KEYWORD_TOTALS_DDL)
+    changes = f"{state_dir}/changes"
+    _run(totals, f"{state_dir}/checkpoint", _append_to(changes), "complete")
+    published = read_appended(spark, changes, KEYWORD_TOTALS_DDL + ", batch bigint")
+    return published.orderBy(F.desc("batch")).limit(1).drop("batch")
 
 
 def stream_keyword_doc_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -167,24 +143,24 @@ TOP_DDL = "rank int, row_no bigint, title string, recommendationcount int"
 
 
 def run_top_recommended(spark: SparkSession, source: DataFrame, state_dir: str, k: int = 10) -> DataFrame:
-    """Top k valid rows by recommendations, republished whole after every micro-batch.
+    """Top k valid rows by recommendations, published whole after every micro-batch.
 
-    Top-k is mergeable: the new top k is the top k of the previous top k and
-    the batch, so the kept state is k rows.
+    Each batch has a folder with the top k after it, made from the folder of
+    the batch before and its own rows, so a batch reads k stored rows however
+    many there were before.
     """
-    table = f"{state_dir}/table"
+    table = f"{state_dir}/top"
     rows = ingest(source).select("row_no", F.col("responsename").alias("title"), "recommendationcount")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = store.read_latest(spark, table, before=int(batch_id) + 1)
-        pool = batch if prev is None else batch.unionByName(prev.drop("rank"))
-        best = top_k(pool, by_recommendations(), k).select(
-            F.col("rank").cast("int"), "row_no", "title", "recommendationcount"
+        before = read_appended(batch.sparkSession, f"{table}/batch={batch_id - 1}", TOP_DDL).dropDuplicates(["rank"])
+        best = top_k(batch.unionByName(before.drop("rank")), by_recommendations(), k)
+        best.select(F.col("rank").cast("int"), "row_no", "title", "recommendationcount").write.mode("append").parquet(
+            f"{table}/batch={batch_id}"
         )
-        store.replace(spark, table, best, int(batch_id) + 1)
 
     _run(rows, f"{state_dir}/checkpoint", apply)
-    return _read_final(spark, table, TOP_DDL)
+    return _current(spark, table, ["rank"], TOP_DDL)
 
 
 def stream_top_recommended(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -206,9 +182,9 @@ def run_hourly_listing_counts(spark: SparkSession, source: DataFrame, state_dir:
     counts = source.groupBy(F.window("crawled_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(valid_rows()).alias("n_valid")
     ).select(F.col("w.start").alias("window_start"), "n_rows", "n_valid")
-    log = f"{state_dir}/changes"
-    _run(counts, f"{state_dir}/checkpoint", _append_stamped(log), "update")
-    return _latest_by_batch(spark, log, ["window_start"], HOURLY_DDL)
+    changes = f"{state_dir}/changes"
+    _run(counts, f"{state_dir}/checkpoint", _append_to(changes), "update")
+    return _current(spark, changes, ["window_start"], HOURLY_DDL)
 
 
 def stream_hourly_listing_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -224,23 +200,24 @@ CLEANED_DDL = "row_no bigint, cleaned string"
 def run_clean_descriptions_sink(spark: SparkSession, source: DataFrame, stop: Stopwords, out_dir: str) -> DataFrame:
     """Append ``row_no`` and the stopword-free description of every valid row under ``out_dir``.
 
-    Each micro-batch is stored once as its own committed part of the folder;
-    a batch replayed after a restart finds its part committed and writes
-    nothing, so every row lands exactly once.
+    Spark's Parquet sink records which files belong to which batch, so every
+    row lands exactly once, whatever restarts there are.
     """
     rows = ingest(source).select("row_no", tokens(F.col("detaileddescrip")).alias("tokens"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        cleaned = with_content(batch, stop).select("row_no", rebuild_text(F.col("kept")).alias("cleaned"))
-        store.write_version(spark, f"{out_dir}/data", cleaned, int(batch_id))
-
-    _run(rows, f"{out_dir}/checkpoint", apply)
+    cleaned = with_content(rows, stop).select("row_no", rebuild_text(F.col("kept")).alias("cleaned"))
+    query = (
+        cleaned.writeStream.format("parquet")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{out_dir}/data")
+    )
+    query.awaitTermination()
     return read_clean_sink(spark, out_dir)
 
 
 def read_clean_sink(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows written by the clean-description sink (committed batches only)."""
-    return store.committed_union(spark, f"{out_dir}/data", CLEANED_DDL).select("row_no", "cleaned")
+    """Rows written by the clean-description sink."""
+    return read_appended(spark, f"{out_dir}/data", CLEANED_DDL)
 
 
 def stream_clean_descriptions_sink(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -257,22 +234,16 @@ REQUIREMENT_DDL = "title string, row_no bigint, recommendationcount int"
 def run_requirement_titles(spark: SparkSession, source: DataFrame, state_dir: str, phrase: str = "windows xp") -> DataFrame:
     """Latest matching row per title, kept in the streaming state store.
 
-    Each micro-batch emits the titles whose latest matching row changed; they
-    are appended to a committed change log, so a batch costs work in
-    proportion to its own rows, not to the whole table. The table is the
-    latest row per title over the log.
+    Each micro-batch appends the titles whose latest matching row changed, so
+    it costs work in proportion to its own rows, not to the whole table.
     """
-    from gamecat.functions.text import contains_phrase
-
     rows = ingest(source).where(contains_phrase(F.col("pcminreqstext"), phrase))
     latest = rows.groupBy(F.col("responsename").alias("title")).agg(
         F.max(F.struct("row_no", "recommendationcount")).alias("r")
     ).select("title", "r.row_no", "r.recommendationcount")
-    log = f"{state_dir}/changes"
-    _run(latest, f"{state_dir}/checkpoint", _append_changes(log), "update")
-    store.compact(spark, log, ["title"], [F.col("row_no").desc()])
-    changes = store.committed_union(spark, log, REQUIREMENT_DDL)
-    return latest_per_key(changes, ["title"], [F.col("row_no").desc()]).select("title", "row_no", "recommendationcount")
+    changes = f"{state_dir}/changes"
+    _run(latest, f"{state_dir}/checkpoint", _append_to(changes), "update")
+    return _current(spark, changes, ["title"], REQUIREMENT_DDL)
 
 
 def stream_requirement_titles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -282,12 +253,6 @@ def stream_requirement_titles(spark: SparkSession, data_dir: str, state_dir: str
 
 # --- one-listing-per-title catalogue kept current ---------------------------------------------
 
-CATALOGUE_DDL = (
-    "title string, source string, source_rank int, row_no bigint, crawled_at timestamp, metacritic int, "
-    "recommendationcount int, priceinitial double"
-)
-
-
 def run_latest_listing_per_title(
     spark: SparkSession, base: DataFrame, update: DataFrame, state_dir: str
 ) -> DataFrame:
@@ -297,17 +262,15 @@ def run_latest_listing_per_title(
     by title: rows of the later delivery outrank every base row, and within
     a delivery the higher ``row_no`` wins, so arrival order and batch
     boundaries do not change the result. Every micro-batch appends the titles
-    it changed to a committed change log (work in proportion to the batch);
-    the catalogue is the latest row per title over that log.
+    it changed (work in proportion to the batch), and the latest row of each
+    title holds.
     """
     rows = catalogue_rows(ingest(base), "base", 0).unionByName(catalogue_rows(ingest(update), "update", 1))
     kept = ["source_rank", "row_no", "source", "crawled_at", "metacritic", "recommendationcount", "priceinitial"]
     latest = rows.groupBy("title").agg(F.max(F.struct(*kept)).alias("r")).select("title", *[f"r.{c}" for c in kept])
-    log = f"{state_dir}/changes"
-    _run(latest, f"{state_dir}/checkpoint", _append_changes(log), "update")
-    store.compact(spark, log, ["title"], latest_first())
-    changes = store.committed_union(spark, log, CATALOGUE_DDL)
-    return latest_per_key(changes, ["title"], latest_first()).select(*CATALOGUE_FIELDS)
+    changes = f"{state_dir}/changes"
+    _run(latest, f"{state_dir}/checkpoint", _append_to(changes), "update")
+    return _current(spark, changes, ["title"], CATALOGUE_DDL).select(*CATALOGUE_FIELDS)
 
 
 def stream_latest_listing_per_title(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

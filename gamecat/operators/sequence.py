@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamecat.operators.ranking import with_global_position
 
+def with_predecessor(df: DataFrame, order_col: str, cols: list[str], prefix: str = "prev_", block: int = 1_000_000) -> DataFrame:
+    """Attach the previous row's ``cols`` in ascending ``order_col`` (a whole number, unique, not null).
 
-def with_predecessor(df: DataFrame, order_col: str, cols: list[str], prefix: str = "prev_") -> DataFrame:
-    """Attach the previous row's ``cols`` in ascending ``order_col`` (unique, not null).
-
-    Rows get global positions (range-partitioned, no single-task window) and
-    are joined to the row one position earlier. The first row has nulls.
+    Rows are compared within blocks of ``block`` numbers, so no task sorts more
+    than that many. The first row of a block takes the last one of the block
+    before it that has any; for this there is one row per block, so the numbers
+    shouldn't be much sparser than the rows. The first row of all has nulls.
     """
-    pos = with_global_position(df.select(order_col, *[c for c in cols if c != order_col]), [F.col(order_col).asc()], "_pos")
-    prev = pos.select((F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in {order_col, *cols}])
-    return pos.join(prev, "_pos", "left").drop("_pos")
+    in_order = Window.partitionBy("_block").orderBy(order_col)
+    rows = df.select(*dict.fromkeys([order_col, *cols])).withColumn("_block", F.floor(F.col(order_col) / block))
+    row = F.struct(*cols)
+    last = rows.groupBy("_block").agg(F.max_by(row, order_col).alias("_last"))
+    carried = last.select("_block", F.lag("_last").over(Window.orderBy("_block")).alias("_carried"))
+    paired = rows.withColumn("_prev", F.lag(row).over(in_order)).join(carried, "_block")
+    prev = F.coalesce("_prev", "_carried")
+    return paired.select(*rows.drop("_block").columns, *(prev[c].alias(prefix + c) for c in cols))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamecat.functions.dates import release_date
 from gamecat.functions.platforms import PLATFORM_REQUESTS, platform_label, supports
 from gamecat.operators.ranking import by_recommendations, top_k, top_k_per_group, with_global_position
 from gamecat.plans.common import PLATFORM_LABEL_SQL, VALID_LISTINGS_SQL, valid_listings
@@ -175,29 +176,18 @@ def approx_price_quantiles_by_score(spark: SparkSession, data_dir: str, accuracy
     )
 
 
-# Release-date spellings that carry a year: 'Oct 21 2008', '2016-05-03', 'Q3 2016'.
-RELEASE_DATE_PATTERNS = [r"^[A-Z][a-z]{2} [0-9]{1,2} [0-9]{4}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", r"^Q[1-4] [0-9]{4}$"]
-
 # The genre flags, in delivery order.
 GENRE_FIELDS = [c for c in FLAG_FIELDS if c.startswith("genreis")]
 
 
-def release_year(c: Column) -> Column:
-    """Year of a free-form release date in one of the known spellings; null otherwise ('Coming Soon')."""
-    known = F.lit(False)
-    for pattern in RELEASE_DATE_PATTERNS:
-        known = known | c.rlike(pattern)
-    return F.when(known, F.regexp_extract(c, r"([0-9]{4})", 1).cast("int"))
-
-
 def listings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per release year (null when the date has no year): listings, titles, mean price, mean critic score.
+    """Per release year (null when no date can be read): listings, titles, mean price, mean critic score.
 
     The mean score is over scored listings (metacritic > 0) only. Titles are
     counted per (year, title) first, so a frequent title combines map-side.
     """
     valid = valid_listings(spark, data_dir).select(
-        release_year(F.col("releasedate")).alias("release_year"), "responsename", "priceinitial", "metacritic"
+        F.year(release_date(F.col("releasedate"))[0]).alias("release_year"), "responsename", "priceinitial", "metacritic"
     )
     per_title = valid.groupBy("release_year", "responsename").agg(
         F.count(F.lit(1)).alias("n"),
@@ -318,9 +308,11 @@ TOP_RECOMMENDED_PER_PLATFORM_LABEL_SQL = (
 )
 
 LISTINGS_BY_RELEASE_YEAR_SQL = (
-    _V + ", y AS (SELECT CASE WHEN regexp_full_match(releasedate, '[A-Z][a-z]{2} [0-9]{1,2} [0-9]{4}') "
-    "OR regexp_full_match(releasedate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR regexp_full_match(releasedate, 'Q[1-4] [0-9]{4}') "
-    "THEN CAST(regexp_extract(releasedate, '([0-9]{4})', 1) AS INTEGER) END AS release_year, * FROM valid) "
+    _V + ", d AS (SELECT lower(trim(releasedate, ' ')) AS day, * FROM valid), y AS (SELECT year(coalesce("
+    "CASE WHEN regexp_full_match(day, '[a-z]{3} [0-9]{1,2} [0-9]{4}') THEN try_strptime(day, '%b %d %Y') END, "
+    "CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(day, '%Y-%m-%d') END, "
+    "CASE WHEN regexp_full_match(day, '(q[1-4] )?[0-9]{4}') THEN try_strptime(right(day, 4), '%Y') END)) "
+    "AS release_year, * FROM d) "
     "SELECT release_year, count(*) AS n_rows, count(DISTINCT coalesce(responsename, chr(0) || 'null')) AS n_titles, "
     "sum(priceinitial) / count(*) AS avg_price, "
     "CAST(sum(metacritic) FILTER (WHERE metacritic > 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE metacritic > 0), 0) "

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamecat.operators.ingest import ingest
 from gamecat.sources import tables
 
-# Stopword lists up to this many distinct entries are inlined into
-# expressions as a hash set; longer lists are applied with a join instead.
-MAX_INLINE_STOPWORDS = 100_000
-
 
 def valid_listings(
     spark: SparkSession, data_dir: str, table: str = tables.LISTINGS, valid: DataFrame | None = None
@@ -29,32 +23,17 @@ def distinct_stopwords(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").isNotNull()).select(F.col("line").alias("word")).distinct()
 
 
-@dataclass
-class Stopwords:
-    """A stopword list as a table, plus an inline copy when it is small enough.
+def stopword_list(lines: DataFrame) -> list[str]:
+    """The distinct entries, sorted, for use inside expressions, where they become one hash set.
 
-    ``inline`` is None when the list has more than ``MAX_INLINE_STOPWORDS``
-    entries; jobs then match stopwords with a join on the token table.
+    Every task holds the set. A list too long for that fails at once by Spark's
+    limit on collected results (``spark.driver.maxResultSize``).
     """
-
-    frame: DataFrame
-    inline: list[str] | None
-
-    @classmethod
-    def from_lines(cls, lines: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS) -> "Stopwords":
-        words = distinct_stopwords(lines)
-        # A list of at most max_inline lines is read whole (one narrow job) and
-        # de-duplicated here; a longer one is only inlined if its distinct
-        # entries still fit.
-        raw = [r.line for r in lines.where(F.col("line").isNotNull()).select("line").limit(max_inline + 1).collect()]
-        if len(raw) <= max_inline:
-            return cls(words, sorted(set(raw)))
-        head = [r.word for r in words.limit(max_inline + 1).collect()]
-        return cls(words, sorted(head) if len(head) <= max_inline else None)
+    return sorted(x.word for x in distinct_stopwords(lines).collect())
 
 
-def load_stopword_set(spark: SparkSession, data_dir: str) -> Stopwords:
-    return Stopwords.from_lines(tables.stopword_lines(spark, data_dir))
+def load_stopword_set(spark: SparkSession, data_dir: str) -> list[str]:
+    return stopword_list(tables.stopword_lines(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

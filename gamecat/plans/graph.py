@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamecat.functions.text import is_stopword, tokens
+from gamecat.functions.text import content_tokens, tokens
 from gamecat.operators.components import connected_components
 from gamecat.operators.similarity import jaccard_links, jaccard_pairs
 from gamecat.plans.common import VALID_LISTINGS_SQL, load_stopword_set, valid_listings
-from gamecat.plans.text import token_rows
 from gamecat.session import ensure_checkpoint_dir
 from gamecat.sources import tables
 
@@ -50,16 +49,8 @@ def description_word_sets(
     stop = load_stopword_set(spark, data_dir)
     rows = valid_listings(spark, data_dir, table).select("row_no", "detaileddescrip")
     described = rows.select("row_no", tokens(F.col("detaileddescrip")).alias("tokens"))
-    if stop.inline is not None:
-        words = F.array_distinct(
-            F.transform(
-                F.filter("tokens", lambda w: (w != F.lit("")) & ~is_stopword(w, stop.inline)), lambda w: F.lower(w)
-            )
-        )
-        sets = described.select(F.col("row_no").alias("id"), words.alias("words"))
-    else:
-        toks = token_rows(described, stop).where(~F.col("is_stop") & (F.col("token") != ""))
-        sets = toks.groupBy(F.col("row_no").alias("id")).agg(F.collect_set(F.lower("token")).alias("words"))
+    kept = F.filter(content_tokens(F.col("tokens"), stop), lambda w: w != F.lit(""))
+    sets = described.select(F.col("row_no").alias("id"), F.array_distinct(F.transform(kept, lambda w: F.lower(w))).alias("words"))
     return sets.where(F.size("words") >= min_words)
 
 

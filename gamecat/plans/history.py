@@ -4,40 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamecat.functions.dates import release_date
 from gamecat.operators.asof import with_latest_before
 from gamecat.operators.ranking import with_global_position
 from gamecat.plans.common import VALID_LISTINGS_SQL, VALID_UPDATE_LISTINGS_SQL, valid_listings, valid_listings_sql
 from gamecat.session import ensure_checkpoint_dir
 from gamecat.sources import tables
 
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
-
-def release_date(text: Column) -> tuple[Column, Column]:
-    """First day of the period that ``text`` names, and its precision: day, quarter or year.
-
-    Reads ``Oct 21 2008``, ``2016-05-03``, ``Q3 2016`` and ``2016`` in any case, with spaces around.
-    Both are null for anything else, days that don't exist included.
-    """
-    text = F.lower(F.trim(text))
-    named, quarter = r"^([a-z]{3}) ([0-9]{1,2}) ([0-9]{4})\z", r"^q([1-4]) ([0-9]{4})\z"
-    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.regexp_extract(text, named, 1))
-    first_month = F.regexp_extract(text, quarter, 1).try_cast("int") * 3 - 2
-    forms = [
-        (named, "day", F.format_string("%s-%02d-%s", F.regexp_extract(text, named, 3), month, F.lpad(F.regexp_extract(text, named, 2), 2, "0"))),
-        (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "day", text),
-        (quarter, "quarter", F.format_string("%s-%02d-01", F.regexp_extract(text, quarter, 2), first_month)),
-        (r"^[0-9]{4}\z", "year", F.concat(text, F.lit("-01-01"))),
-    ]
-    date = F.coalesce(*(F.when(text.rlike(form), iso.try_cast("date")) for form, _, iso in forms))
-    date = F.when(date >= F.lit("0001-01-01").cast("date"), date)
-    precision = F.coalesce(*(F.when(text.rlike(form), F.lit(name)) for form, name, _ in forms))
-    return date, F.when(date.isNotNull(), precision)
-
-
 def release_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release date and its precision for every valid row of the first and the revised delivery."""
     date, precision = release_date(F.col("releasedate"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamecat.functions.platforms import platform_label
 from gamecat.plans.common import valid_listings
-from gamecat.plans.history import release_date
+from gamecat.functions.dates import release_date
 
 
 def catalogue_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

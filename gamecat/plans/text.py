@@ -2,9 +2,8 @@
 
 Token arrays are computed once per row with Spark's ``split`` and examined
 with higher-order functions (``filter``, ``exists``, ``transform``), so
-descriptions are never shuffled for per-row results. A stopword list small
-enough to inline becomes a hash-set lookup inside those functions; a larger
-list is applied by joining the exploded tokens with it.
+descriptions are never shuffled for per-row results. The stopword list is a
+hash-set lookup inside those functions.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ from pyspark.sql import functions as F
 
 from gamecat.functions.platforms import platform_label
 from gamecat.functions.text import (
-    has_all_tokens, has_token, is_stopword, priced_at_least, rebuild_text, tokens,
+    content_tokens, has_all_tokens, has_token, is_stopword, priced_at_least, rebuild_text, tokens,
 )
 from gamecat.operators.sketches import approx_distinct, frequent_items
 from gamecat.plans.common import (
-    PLATFORM_LABEL_SQL, STOPWORDS_SQL, TOKENS_SQL, VALID_LISTINGS_SQL, Stopwords, load_stopword_set, valid_listings,
+    PLATFORM_LABEL_SQL, STOPWORDS_SQL, TOKENS_SQL, VALID_LISTINGS_SQL, distinct_stopwords, load_stopword_set, valid_listings,
 )
 from gamecat.sources import tables
 
@@ -30,7 +29,7 @@ DEFAULT_THRESHOLDS = [0.0, 5.0, 10.0, 20.0, 50.0]
 
 def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stopword entries exactly as read (no trimming or lower-casing)."""
-    return load_stopword_set(spark, data_dir).frame
+    return distinct_stopwords(tables.stopword_lines(spark, data_dir))
 
 
 def _described(spark: SparkSession, data_dir: str, *cols, valid: DataFrame | None = None) -> DataFrame:
@@ -40,33 +39,17 @@ def _described(spark: SparkSession, data_dir: str, *cols, valid: DataFrame | Non
     return rows.select("row_no", *names, tokens(F.col("detaileddescrip")).alias("tokens"))
 
 
-def token_rows(df: DataFrame, stop: Stopwords, key: str = "row_no") -> DataFrame:
+def token_rows(df: DataFrame, stop: list[str], key: str = "row_no") -> DataFrame:
     """One row per token: ``key``, 1-based ``position``, ``token`` and ``is_stop``."""
     exploded = df.select(key, F.posexplode("tokens").alias("p", "token")).select(
         key, (F.col("p") + 1).cast("int").alias("position"), "token"
     )
-    if stop.inline is not None:
-        return exploded.withColumn("is_stop", is_stopword(F.col("token"), stop.inline))
-    hits = stop.frame.select(F.col("word").alias("_w"), F.lit(True).alias("_hit"))
-    return (
-        exploded.join(hits, F.lower("token") == F.col("_w"), "left")
-        .select(key, "position", "token", F.coalesce("_hit", F.lit(False)).alias("is_stop"))
-    )
+    return exploded.withColumn("is_stop", is_stopword(F.col("token"), stop))
 
 
-def with_content(df: DataFrame, stop: Stopwords, key: str = "row_no") -> DataFrame:
+def with_content(df: DataFrame, stop: list[str]) -> DataFrame:
     """Add ``kept`` (non-stopword tokens in order) and ``n_content``; null for null text."""
-    if stop.inline is not None:
-        kept = F.filter("tokens", lambda w: ~is_stopword(w, stop.inline))
-        return df.withColumn("kept", kept).withColumn("n_content", _size_or_null(F.col("kept")))
-    # Long list: match tokens by join, then regroup kept tokens per row in order.
-    toks = token_rows(df, stop, key).where(~F.col("is_stop"))
-    per_row = toks.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("position", "token"))).alias("_kt"))
-    joined = df.join(per_row, key, "left")
-    kept = F.when(F.col("tokens").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.transform("_kt", lambda s: s["token"]), F.array().cast("array<string>"))
-    )
-    return joined.withColumn("kept", kept).withColumn("n_content", _size_or_null(F.col("kept"))).drop("_kt")
+    return df.withColumn("kept", content_tokens(F.col("tokens"), stop)).withColumn("n_content", _size_or_null(F.col("kept")))
 
 
 def _size_or_null(c: Column) -> Column:
@@ -101,7 +84,7 @@ def description_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_descriptions(
-    spark: SparkSession, data_dir: str, valid: DataFrame | None = None, stop: Stopwords | None = None
+    spark: SparkSession, data_dir: str, valid: DataFrame | None = None, stop: list[str] | None = None
 ) -> DataFrame:
     """Every valid description without stopwords, with co-op and story flags."""
     stop = stop or load_stopword_set(spark, data_dir)
@@ -147,18 +130,16 @@ def _term_mentions(spark: SparkSession, data_dir: str, by_label: bool = False) -
     """Distinct (row, term) pairs where a valid row mentions a tracked term.
 
     Tokens are exploded and joined with the term list on the lower-cased
-    token. The term list is a small fixed table (checked below before it is
-    broadcast); the exploded tokens are de-duplicated per row first.
+    token, after a row's tokens are de-duplicated. Spark broadcasts the terms
+    if they turn out to be few.
     """
     terms = normalised_terms(tables.tracked_terms(spark, data_dir))
-    n_terms = terms.limit(100_001).count()
     extra = [platform_label().alias("label")] if by_label else []
     keep = ["label"] if by_label else []
     words = _described(spark, data_dir, *extra).select(
         "row_no", *keep, F.explode(F.array_distinct(F.transform("tokens", lambda w: F.lower(w)))).alias("word")
     )
-    rhs = F.broadcast(terms) if n_terms <= 100_000 else terms
-    return words.join(rhs, words["word"] == terms["term"]).select("row_no", *keep, "term")
+    return words.join(terms, words["word"] == terms["term"]).select("row_no", *keep, "term")
 
 
 def tracked_term_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +217,7 @@ def _word_stat_aggs(min_price: float) -> list[Column]:
 
 def _priced_frame(
     spark: SparkSession, data_dir: str, min_price: float, text: Column,
-    valid: DataFrame | None = None, stop: Stopwords | None = None,
+    valid: DataFrame | None = None, stop: list[str] | None = None,
 ) -> DataFrame:
     """Valid rows priced at or above ``min_price``, with the number of content words of ``text``."""
     df = valid_listings(spark, data_dir, valid=valid).where(priced_at_least(min_price)).select(
@@ -247,7 +228,7 @@ def _priced_frame(
 
 def word_stats_by_price_threshold(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
-    valid: DataFrame | None = None, stop: Stopwords | None = None,
+    valid: DataFrame | None = None, stop: list[str] | None = None,
 ) -> DataFrame:
     """The priced-description statistic for several thresholds in one scan and one aggregation."""
     # Only Mac rows' words are counted, so no other text is split.
@@ -281,7 +262,7 @@ def word_stats_by_price_threshold(
 
 def priced_description_stats(
     spark: SparkSession, data_dir: str, min_price: float = 10.0, valid: DataFrame | None = None,
-    stop: Stopwords | None = None,
+    stop: list[str] | None = None,
 ) -> DataFrame:
     """Listings priced at or above ``min_price`` with the words-per-description figures.
 

@@ -8,10 +8,11 @@ nulls); any reader option can be passed through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamecat.schema import CSV_SCHEMA, LISTING_FIELDS
+from gamecat.session import ensure_checkpoint_dir
 
 
 def read_listing_csv(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -30,22 +31,15 @@ def land_listing_csv(
     ``first_row_no``. ``crawled_at`` is the given capture time (or the
     file's modification time).
     """
-    raw = read_listing_csv(spark, path, **options)
-    order = F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
-    )
-    staged = raw.select(
-        order.alias("_order"),
-        (F.lit(crawled_at).cast("timestamp") if crawled_at else F.col("_metadata.file_modification_time")).alias(
-            "crawled_at"
-        ),
-        *LISTING_FIELDS,
-    )
-    from gamecat.operators.ranking import with_global_position
-
-    ranked = with_global_position(staged, [F.col("_order").asc()], "_pos")
-    return ranked.select(
-        (F.col("_pos") - 1 + F.lit(first_row_no)).alias("row_no"), "crawled_at", *LISTING_FIELDS
-    )
+    captured = F.lit(crawled_at).cast("timestamp") if crawled_at else F.col("_metadata.file_modification_time")
+    ensure_checkpoint_dir(spark)
+    # Stored once, so that the numbers given while reading stay what they are.
+    staged = read_listing_csv(spark, path, **options).select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"), captured.alias("crawled_at"), *LISTING_FIELDS,
+    ).checkpoint()
+    splits = staged.groupBy("_split").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_split")) - F.col("_n")
+    # One row per split of a file, so far smaller than the delivery.
+    starts = F.broadcast(splits.select("_split", (before - F.col("_first") + first_row_no).alias("_start")))
+    return staged.join(starts, "_split").select((F.col("_id") + F.col("_start")).alias("row_no"), "crawled_at", *LISTING_FIELDS)

@@ -32,7 +32,7 @@ from gamecat.operators.appended import read_appended
 from gamecat.operators.dedup import latest_per_key
 from gamecat.operators.ingest import ingest, valid_rows
 from gamecat.operators.ranking import by_recommendations, top_k
-from gamecat.plans.common import TOKENS_SQL, VALID_LISTINGS_SQL, Stopwords, load_stopword_set
+from gamecat.plans.common import TOKENS_SQL, VALID_LISTINGS_SQL, load_stopword_set
 from gamecat.plans.text import CLEAN_DESCRIPTIONS_SQL, with_content
 from gamecat.plans.titles import UNIQUE_TITLES_BY_REQUIREMENT_SQL
 from gamecat.plans.updates import CATALOGUE_DDL, CATALOGUE_FIELDS, catalogue_rows
@@ -197,7 +197,7 @@ def stream_hourly_listing_counts(spark: SparkSession, data_dir: str, state_dir:
 CLEANED_DDL = "row_no bigint, cleaned string"
 
 
-def run_clean_descriptions_sink(spark: SparkSession, source: DataFrame, stop: Stopwords, out_dir: str) -> DataFrame:
+def run_clean_descriptions_sink(spark: SparkSession, source: DataFrame, stop: list[str], out_dir: str) -> DataFrame:
     """Append ``row_no`` and the stopword-free description of every valid row under ``out_dir``.
 
     Spark's Parquet sink records which files belong to which batch, so every

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import glob
+import random
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -31,6 +33,20 @@ def test_topics_assign_each_described_listing_once(spark, sf0001):
     assert all(w not in stop for r in got for w in r.top_words)
 
 
+def test_planted_themes_become_topics(spark):
+    """Descriptions made up for the test: each draws on the words of one of four themes and on common ones."""
+    draw = random.Random(3)
+    docs = []
+    for i in range(200):
+        theme = ("race", "farm", "space", "cards")[i % 4]
+        docs.append((i, [f"{theme}{draw.randrange(40)}" if draw.random() < 0.4 else f"game{draw.randrange(60)}" for _ in range(40)]))
+    rows = spark.createDataFrame([*docs, (-1, ["unheard"]), (-2, [])], "row_no long, words array<string>")
+    got = models.topic_clusters(rows, k=4).collect()
+    themes = {i: Counter(r.row_no % 4 for r in got if r.topic == i) for i in range(4)}
+    assert sorted(r.row_no for r in got) == list(range(200))
+    assert sum(max(found.values(), default=0) for found in themes.values()) >= 190
+
+
 def test_report_suite_writes_all_reports(spark, sf0001):
     out = tempfile.mkdtemp(prefix="gamecat-reports-")
     summary = {r.report: r.n_entries for r in reports.catalogue_report_suite(spark, sf0001, out).collect()}

@@ -145,3 +145,14 @@ def test_jaccard_links_at_a_lower_threshold(spark):
     assert all(jaccard(by_id[a], by_id[b]) >= 0.5 for a, b in links)
     ids = [i for i, _ in sets]
     assert union_find_components(ids, links) == union_find_components(ids, truth)
+
+
+def test_predecessors_cross_blocks_and_gaps(spark):
+    from gamecat.operators.sequence import with_predecessor
+
+    numbers = [-7, -1, 0, 3, 4, 29, 30, 95]
+    df = spark.createDataFrame([(n, f"v{n}" if n != 4 else None) for n in numbers], "n long, v string").repartition(3)
+    got = {x.n: (x.prev_n, x.prev_v) for x in with_predecessor(df, "n", ["n", "v"], block=10).collect()}
+    before = [(None, None), *((n, f"v{n}" if n != 4 else None) for n in numbers)]
+    assert got == dict(zip(numbers, before))
+    assert with_predecessor(df.limit(0), "n", ["n", "v"]).count() == 0

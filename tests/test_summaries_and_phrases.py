@@ -14,7 +14,7 @@ from gamecat.functions.platforms import platform_label
 from gamecat.operators.phrases import find_phrases
 from gamecat.plans import levels, phrases, summaries
 from gamecat.plans.common import valid_listings
-from gamecat.plans.history import release_date
+from gamecat.functions.dates import release_date
 from tests.builders import land, listing
 from tests.compare import assert_same, duck, spark_rows
 

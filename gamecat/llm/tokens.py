@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from gamecat.llm.words import by_bytes
 
 REMEMBERED_WORDS = 400_000
+#: Longer words are encoded each time, so that texts without spaces don't fill the memory.
+REMEMBERED_LETTERS = 40
 
 
 class _Counter:
@@ -70,7 +72,11 @@ class _Counter:
             new = list(set().union(*split) - {""})
         for at in range(0, len(new), 10_000):
             self._learn(new[at : at + 10_000])
-        return [sum(map(self.known.__getitem__, words)) for words in split]
+        counts = [sum(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > REMEMBERED_LETTERS:
+                del self.known[word]
+        return counts
 
 
 @lru_cache(maxsize=2)

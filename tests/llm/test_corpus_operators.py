@@ -236,6 +236,15 @@ def test_token_counts_equal_whole_texts(docs):
         assert r.n == len(whole.encode(r.text or "", add_special_tokens=False)), r.text
 
 
+def test_long_words_are_counted_but_not_remembered():
+    counter = tokens._Counter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    long = "ab1" * 5_000
+    texts = [f"{long} and\n{long}", long, ""]
+    for _ in range(2):
+        assert counter.count(texts) == [len(x) for x in counter.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert "and" in counter.known and long not in counter.known
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     draw = random.Random(1)
     rows = [(i, [draw.randint(-2, 2) for _ in range(4)]) for i in range(60)] + [(60, None), (61, [1, None]), (None, [1, 1, 1, 1]), (62, [])]

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(c: Column, rsd: float = 0.01) -> Column:
@@ -20,37 +16,12 @@ def approx_distinct(c: Column, rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(c, rsd) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
-def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
-    """Frequent values of ``col`` with under-estimated counts (Misra-Gries summaries).
+def frequent_items(df: DataFrame, col: str, k: int = 20, capacity: int = 10_000) -> DataFrame:
+    """The ``k`` values of ``col`` that seem most frequent, as ``item`` with its estimated count ``est``.
 
-    Each task folds its Arrow batches into a summary of at most ``capacity``
-    counters (Misra and Gries 1982; merging as in Agarwal et al., "Mergeable
-    Summaries", PODS 2012). Task summaries are summed by value with a normal
-    aggregation. For every value the estimate is at most the true count and
-    at least the true count minus ``T / (capacity + 1)``, where T is the
-    number of input rows. Memory per task is O(capacity + batch size).
+    Each task keeps at most ``capacity`` values, and the summaries merge. An
+    estimate is off by a few times (number of rows / ``capacity``) at most.
     Null values are ignored.
     """
-    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("est", T.LongType())])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained so executors need nothing but pandas to run it.
-        import pandas
-
-        summary = pandas.Series(dtype="int64")
-        for batch in batches:
-            merged = summary.add(batch["item"].value_counts(dropna=True), fill_value=0).astype("int64")
-            if len(merged) > capacity:
-                # Misra-Gries step: subtract the (capacity+1)-th largest count, drop non-positive.
-                top = merged.nlargest(capacity + 1)
-                merged = top.iloc[:-1] - top.iloc[-1]
-                merged = merged[merged > 0]
-            summary = merged
-        yield pandas.DataFrame({"item": summary.index.astype(object), "est": summary.values.astype("int64")})
-
-    items = df.select(F.col(col).cast("string").alias("item"))
-    return (
-        items.mapInPandas(summarise, schema)
-        .groupBy("item")
-        .agg(F.sum("est").alias("est"))
-    )
+    found = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {k}, {capacity})").alias("found"))
+    return found.select(F.inline("found")).toDF("item", "est")

@@ -187,16 +187,9 @@ def top_content_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "n_occurrences")
 
 
-def approx_top_content_words(spark: SparkSession, data_dir: str, k: int = 20, capacity: int = 2000) -> DataFrame:
-    """Frequent content words with estimated counts from bounded per-task summaries.
-
-    Each estimate is within ``T / (capacity + 1)`` below the true count, where
-    T is the number of content tokens.
-    """
-    est = frequent_items(_content_words(spark, data_dir), "word", capacity)
-    return est.orderBy(F.col("est").desc(), F.col("item").asc()).limit(k).select(
-        F.col("item").alias("word"), F.col("est").alias("est_occurrences")
-    )
+def approx_top_content_words(spark: SparkSession, data_dir: str, k: int = 20, capacity: int = 10_000) -> DataFrame:
+    """Frequent content words with estimated counts, from summaries of at most ``capacity`` words that merge across tasks."""
+    return frequent_items(_content_words(spark, data_dir), "word", k, capacity).toDF("word", "est_occurrences")
 
 
 def approx_distinct_content_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,14 +104,15 @@ def test_frequent_items_bound(spark):
     rng = random.Random(1)
     items = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(40000)]
     df = spark.createDataFrame([(w,) for w in items], "word string").repartition(8)
-    capacity = 200
-    est = {r.item: r.est for r in frequent_items(df, "word", capacity).collect()}
-    truth = {}
-    for w in items:
-        truth[w] = truth.get(w, 0) + 1
-    slack = len(items) / (capacity + 1)
-    for w, c in truth.items():
-        assert c - slack <= est.get(w, 0) <= c
+    k, capacity = 10, 1024
+    est = {r.item: r.est for r in frequent_items(df, "word", k, capacity).collect()}
+    truth = Counter(items)
+    slack = 3.5 * len(items) / capacity
+    assert len(est) == k
+    assert all(abs(n - truth[w]) <= slack for w, n in est.items())
+    last = sorted(truth.values(), reverse=True)[k - 1]
+    assert {w for w, n in truth.items() if n > last + 2 * slack} <= set(est)
+    assert frequent_items(df.limit(0), "word").count() == 0
 
 
 def test_approx_distinct_within_five_percent(spark):

@@ -37,6 +37,15 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _joined(one: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Both tables joined by a shuffle, never by sending one of them whole to every task.
+
+    Spark judges a table by the files that it is made from. Here a small file of words becomes many times as many
+    rows, which wouldn't fit in memory.
+    """
+    return one.hint("merge").join(other, on, how)
+
+
 def _bit(letter: Column, left: Column) -> Column:
     """The bit that stands for "``letter`` comes next and ``left`` letters are left" in a fork's mask."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(letter * 7 + left, F.lit(64)).cast("int"))
@@ -75,10 +84,10 @@ def _paths(words: DataFrame) -> DataFrame:
     forks = steps.groupBy("node").agg(
         F.min("letter").alias("low"), F.max("letter").alias("high"), F.bit_or(_bit(F.col("letter"), F.col("left"))).alias("ahead")
     )
-    passed = steps.join(forks.where("low < high").select("node", "ahead"), "node")
+    passed = _joined(steps, forks.where("low < high").select("node", "ahead"), "node")
     passed = passed.groupBy("id", "backwards").agg(F.array_sort(F.collect_list(F.struct("depth", "node", "ahead"))).alias("forks"))
     text = F.when(F.col("backwards"), F.reverse("word")).otherwise(F.col("word"))
-    return stored(words.join(passed, "id").select("id", "word", "n", "backwards", text.alias("text"), "forks"), "trie-paths")
+    return stored(_joined(words, passed, "id").select("id", "word", "n", "backwards", text.alias("text"), "forks"), "trie-paths")
 
 
 def _edges(paths: DataFrame) -> DataFrame:
@@ -114,7 +123,7 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
     half = F.when(F.col("backwards"), F.reverse("text")).otherwise(F.col("text"))
     half = F.left(half, F.floor(F.length("text") / 2).cast("int"))
     leaving = own.select("id", "backwards", half.alias("half"), F.col("fork.node").alias("node"), rest.alias("own"))
-    leaving = leaving.join(edges, "node").where(F.left("own", F.lit(1)) != F.col("letter"))
+    leaving = _joined(leaving, edges, "node").where(F.left("own", F.lit(1)) != F.col("letter"))
     shorter = F.substring("own", 2, F.length("own"))
     replaced, inserted, left_out = ((shorter, 1), (F.col("own"), 1), (shorter, 0))
     ways = F.array(*(F.struct(rest.alias("rest"), F.lit(spent).alias("spent")) for rest, spent in (replaced, inserted, left_out)))
@@ -123,7 +132,7 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
     levels = [level]
     while not level.where("found is null").isEmpty():
         going = level.where("found is null").drop("found").withColumn("letter", F.left("rest", F.lit(1)))
-        level = stored(_walk(going.join(edges, ["node", "letter"]).withColumn("spent", F.lit(0))), "trie-states")
+        level = stored(_walk(_joined(going, edges, ["node", "letter"]).withColumn("spent", F.lit(0))), "trie-states")
         levels.append(level)
     ended = reduce(DataFrame.unionByName, levels).where("found is not null")
     # Words with the same first half were found forwards already.
@@ -150,7 +159,7 @@ def group_variants(occurrences: DataFrame, min_length: int = 5, min_count: int =
     )
     chosen = -F.col("best.minus_n") >= ratio * F.col("n")
     formed = stored(
-        words.join(near, "id", "left").select(
+        _joined(words, near, "id", "left").select(
             "word",
             "n",
             F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
@@ -163,9 +172,9 @@ def group_variants(occurrences: DataFrame, min_length: int = 5, min_count: int =
     roots = formed.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = stored(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"), "roots")
+        roots = stored(_joined(roots, further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"), "roots")
         if roots.where("further is not null").isEmpty():
             break
         roots = roots.drop("further")
-    found = formed.join(roots.select("word", "root"), "word", "left")
+    found = _joined(formed, roots.select("word", "root"), "word", "left")
     return found.withColumn("root", F.coalesce("root", "word"))

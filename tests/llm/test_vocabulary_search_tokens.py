@@ -52,6 +52,16 @@ def test_spelling_variants(spark):
     assert len(found) == len(kept) and sum(x is not None for x in form.values()) > 100
 
 
+def test_spelling_variants_send_no_table_whole(spark, monkeypatch):
+    """The words' file is small, but not what is made from it."""
+    plans, keep = [], spelling.stored
+    monkeypatch.setattr(spelling, "stored", lambda df, name: plans.append(df) or keep(df, name))
+    words = spark.createDataFrame([(word,) for word in ("planet", "planets", "plane", "plant") for _ in range(3)], "word string")
+    plans.append(spelling.group_variants(words))
+    shown = [df._jdf.queryExecution().executedPlan().toString() for df in plans]
+    assert sum("SortMergeJoin" in plan for plan in shown) >= 6 and not any("Broadcast" in plan for plan in shown)
+
+
 def test_spelling_variants_of_nothing(spark):
     none = spark.createDataFrame([], "word string")
     assert spelling.group_variants(none).count() == 0

@@ -1,26 +1,26 @@
 """The most similar vectors of each vector, by cosine, for sparse vectors of weighted words.
 
-Two vectors are compared only if the result can matter:
-
-1. Words are split into a few common ones, which together hold little of the
-   vectors' weight, and all others. Vectors that share another word are joined
-   on it, which gives the part of their similarity that comes from such words.
-2. The k-th highest of these parts is a lower bound for what a vector's k
-   nearest have. The common words can add no more than the product of both
-   vectors' weight in them, so most pairs are dropped by that bound.
-3. Vectors that share common words only are joined if that product alone beats
-   the bound. They are looked up by their weight in common words.
-
-Equal vectors are compared once, however many rows have them. The join on a
-word is split into parts of a bounded number of rows, so that a frequent word
-is spread over many tasks. The work grows with the pairs that share a word that
-isn't common, so it suits large vocabularies best. With a higher ``common_share``
-fewer pairs are joined, but more of them need the common words as well; that pays
-where most vectors have others that are clearly similar.
+All vectors are compared, and the results are exact. What is stored on the way grows with the vectors, not with
+the pairs that share a word:
+
+1. Words are split into rare ones and common ones. Vectors that share a rare word are joined on it, which gives
+   the part of their similarity that comes from such words. A word is rare only as long as these joins give a
+   bounded number of pairs for each vector.
+2. Vectors are dealt into blocks of a bounded size. Each task compares two blocks by their common words, as a
+   product of two matrices, adds the parts from rare words and keeps the nearest few of each vector.
+3. The nearest of all blocks are merged.
+
+Equal vectors are compared once, however many rows have them. The join on a rare word is split into parts of a
+bounded number of rows, so that it is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,11 @@ from gamecat.operators.ranking import top_k_per_group
 from gamecat.session import ensure_checkpoint_dir
 
 ROWS_PER_PART = 2_000
-LEVELS = 40
+ROWS_PER_BLOCK = 4_000
+#: Pairs that the joins on rare words may give for each vector.
+PAIRS_PER_VECTOR = 500
+#: Words that a task multiplies at once.
+WORDS_AT_ONCE = 1_024
 
 
 def _unit(terms: Column) -> Column:
@@ -38,14 +42,21 @@ def _unit(terms: Column) -> Column:
 
 
 def _most_common(words: DataFrame, n_vectors: int, share: float) -> int:
-    """Number of vectors from which on a word is common, so that common words hold at most ``share`` of all weight."""
-    sizes = words.groupBy(F.floor(F.log2("n") * 4).alias("size")).agg(F.min("n").alias("least"), F.sum("squares").alias("squares"))
-    least, held = n_vectors + 1, 0.0
-    for row in sizes.orderBy(F.desc("size")).collect():  # a few rows for each doubling of the number of vectors
+    """Number of vectors from which on a word is common.
+
+    Common words hold at most ``share`` of all weight, or more if the others would give too many pairs.
+    """
+    n = F.col("n").cast("double")
+    sizes = words.groupBy(F.floor(F.log2("n") * 4).alias("size")).agg(
+        F.min("n").alias("least"), F.sum("squares").alias("squares"), F.sum(n * n / 2).alias("pairs")
+    )
+    sizes = sizes.orderBy(F.desc("size")).collect()  # a few rows for each doubling of the number of vectors
+    least, held, pairs = n_vectors + 1, 0.0, sum(row.pairs for row in sizes)
+    for row in sizes:
         held += row.squares
-        if held > share * n_vectors:
+        if held > share * n_vectors and pairs <= PAIRS_PER_VECTOR * n_vectors:
             break
-        least = row.least
+        least, pairs = row.least, pairs - row.pairs
     return least
 
 
@@ -57,17 +68,61 @@ def _shared(postings: DataFrame) -> DataFrame:
     return one.join(other, ["word", "salt"]).where("a < b").groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("part"))
 
 
-def _level(weight: Column) -> Column:
-    """Weights up to 1 in steps of a quarter of a power of two; the smallest share the last one."""
-    return F.least(F.greatest(F.floor(F.log2(weight) * -4), F.lit(0)), F.lit(LEVELS)).cast("int")
-
-
-def most_similar(vectors: DataFrame, k: int, common_share: float = 0.05, slack: float = 0.9) -> DataFrame:
+def _products(one: pa.Table, other: pa.Table) -> np.ndarray:
+    """Inner products of all rows of ``one`` with all rows of ``other``, both with ``words`` (numbers) and ``weights``."""
+    row, word, weight = [], [], []
+    for side in (one, other):
+        row.append(np.repeat(np.arange(len(side)), pc.list_value_length(side["words"]).to_numpy()))
+        word.append(pc.list_flatten(side["words"]).to_numpy())
+        weight.append(pc.list_flatten(side["weights"]).to_numpy())
+    both = np.intersect1d(*word)
+    total = np.zeros((len(one), len(other)))
+    for at in range(0, len(both), WORDS_AT_ONCE):
+        chosen = both[at : at + WORDS_AT_ONCE]
+        dense = []
+        for side, r, w, x in zip((one, other), row, word, weight):
+            place = np.minimum(np.searchsorted(chosen, w), len(chosen) - 1)
+            here = chosen[place] == w
+            matrix = np.zeros((len(side), len(chosen)))
+            matrix[r[here], place[here]] = x[here]
+            dense.append(matrix)
+        total += dense[0] @ dense[1].T
+    return total
+
+
+def _compare_blocks(k: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table, pa.Table], pa.Table]:
+    """A function that finds the ``k`` nearest of each vector of two blocks in the other block."""
+
+    def compare(blocks: tuple[pa.Scalar, ...], vectors: pa.Table, parts: pa.Table) -> pa.Table:
+        vectors, within = vectors.sort_by("bag"), blocks[0] == blocks[1]
+        sides = [vectors.filter(pc.equal(vectors["block"], block)) for block in blocks]
+        bags = [side["bag"].combine_chunks() for side in sides]
+        total = _products(*sides)
+        for a, b in (("a", "b"), ("b", "a")):  # either may be in the first block; within one block both are
+            rows, columns = pc.index_in(parts[a], bags[0]), pc.index_in(parts[b], bags[1])
+            here = pc.and_(pc.is_valid(rows), pc.is_valid(columns))
+            total[rows.filter(here).to_numpy(), columns.filter(here).to_numpy()] += parts["part"].filter(here).to_numpy()
+        if within:
+            np.fill_diagonal(total, 0.0)
+        found = [pa.table({"x": bags[0][:0], "y": bags[0][:0], "similarity": np.zeros(0)})]
+        for x, y, similarity in [(*bags, total)] if within else [(*bags, total), (*bags[::-1], total.T)]:
+            for at in range(0, len(x) if len(y) else 0, 500):
+                some = similarity[at : at + 500]
+                best = np.argpartition(some, -min(k, len(y)), axis=1)[:, -min(k, len(y)) :]
+                row = np.repeat(np.arange(len(some)), best.shape[1])
+                value = some[row, best.ravel()]
+                near = value > 0
+                found.append(pa.table({"x": x.take(pa.array(row[near] + at)), "y": y.take(pa.array(best.ravel()[near])), "similarity": value[near]}))
+        return pa.concat_tables(found)
+
+    return compare
+
+
+def most_similar(vectors: DataFrame, k: int, common_share: float = 0.05) -> DataFrame:
     """The ``k`` rows most similar to each row: ``id``, ``rank`` (from 1), ``other`` and their ``similarity``.
 
     ``vectors`` has a unique ``id`` and ``terms``, an array of (``word``, ``weight``) with positive weights and
-    no word twice. Rows with a similarity of 0 aren't returned. Similarities are exact, and each is at least
-    ``slack`` times the one that an exhaustive search finds at that rank.
+    no word twice. Rows with a similarity of 0 aren't returned.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.where(F.size("terms") > 0).select("id", _unit(F.col("terms")).alias("terms"))
@@ -75,41 +130,30 @@ def most_similar(vectors: DataFrame, k: int, common_share: float = 0.05, slack:
     bags = rows.join(rows.groupBy("key").agg(F.min("id").alias("bag")), "key")
     members = bags.select("bag", "id").checkpoint()
     postings = bags.where("id = bag").select("bag", F.explode("terms").alias("term")).select("bag", "term.*")
-    words = postings.groupBy("word").agg(F.count("*").alias("n"), F.sum(F.col("weight") * F.col("weight")).alias("squares")).checkpoint()
-    n_bags = postings.agg(F.count_distinct("bag")).first()[0]
+    words = postings.groupBy("word").agg(F.count("*").alias("n"), F.sum(F.col("weight") * F.col("weight")).alias("squares"))
+    words = words.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    n_bags = members.where("id = bag").count()
     common_from = _most_common(words, n_bags, common_share)
-    postings = postings.join(words.select("word", "n"), "word").checkpoint()
-    common = postings.where(F.col("n") >= common_from)
-
-    in_common = common.groupBy("bag").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("terms"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("c")
+    postings = postings.join(words.select("word", "n", "number"), "word").checkpoint()
+
+    n_blocks = -(-n_bags // ROWS_PER_BLOCK) or 1
+
+    def block(bag: str) -> Column:
+        return F.pmod(F.xxhash64(bag), F.lit(n_blocks)).cast("int")
+
+    # Vectors without common words are there, too: they may be near by their rare ones.
+    common = F.collect_list(F.when(F.col("n") >= common_from, F.struct("number", "weight")))
+    blocks = postings.groupBy("bag").agg(common.alias("terms")).withColumn("block", block("bag"))
+    blocks = blocks.select("bag", "block", F.col("terms.number").alias("words"), F.col("terms.weight").alias("weights"))
+    blocks = blocks.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    blocks = blocks.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("with")
+    parts = _shared(postings.where(F.col("n") < common_from))
+    parts = parts.withColumns({"low": F.least(block("a"), block("b")), "high": F.greatest(block("a"), block("b"))})
+    id_type = vectors.schema["id"].dataType.simpleString()
+    compared = blocks.groupBy("low", "high").cogroup(parts.groupBy("low", "high")).applyInArrow(
+        _compare_blocks(k), f"x {id_type}, y {id_type}, similarity double"
     )
-    in_common = in_common.checkpoint()
-    shared = _shared(postings.where(F.col("n") < common_from)).checkpoint()
-    both_ways = shared.select(F.col("a").alias("x"), F.col("b").alias("y"), "part").union(shared.select("b", "a", "part"))
-    best = top_k_per_group(both_ways, ["x"], [F.desc("part")], k)
-    bound = best.groupBy("x").agg(F.when(F.count("*") == k, F.min("part")).otherwise(0.0).alias("bound"))
-    bound = postings.select(F.col("bag").alias("x")).distinct().join(bound, "x", "left").fillna(0.0, "bound").checkpoint()
-
-    def of(side: str, *cols: str) -> DataFrame:
-        return in_common.select(F.col("bag").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in cols))
-
-    likely = both_ways.join(bound, "x").join(of("x", "c"), "x", "left").join(of("y", "c"), "y", "left").fillna(0.0, ["c_x", "c_y"])
-    likely = likely.where(F.col("part") + F.col("c_x") * F.col("c_y") >= F.col("bound")).select("x", "y", "part")
-
-    # Vectors that may be near by their common words alone: both hold much of their weight there.
-    asking = bound.join(of("x", "c"), "x").where(F.col("c_x") * slack > F.col("bound"))
-    deepest = F.when(F.col("bound") > 0, _level(F.col("bound") / (F.col("c_x") * slack))).otherwise(LEVELS)
-    asking = asking.select("x", F.explode(F.sequence(F.lit(0), deepest)).alias("level"))
-    asking = asking.join(common.select(F.col("bag").alias("x"), "word"), "x")
-    found = common.join(of("bag", "c"), "bag").select(F.col("bag").alias("y"), "word", _level(F.col("c_bag")).alias("level"))
-    by_common = asking.join(found, ["word", "level"]).where("x != y").select("x", "y").distinct().withColumn("part", F.lit(0.0))
-
-    pairs = likely.union(by_common).groupBy("x", "y").agg(F.max("part").alias("part"))
-    pairs = pairs.join(of("x", "terms"), "x", "left").join(of("y", "terms"), "y", "left")
-    added = F.aggregate(F.map_entries("terms_x"), F.lit(0.0), lambda total, t: total + t["value"] * F.coalesce(F.try_element_at("terms_y", t["key"]), F.lit(0.0)))
-    scored = pairs.select("x", "y", (F.col("part") + F.coalesce(added, F.lit(0.0))).alias("similarity"))
-    near = top_k_per_group(scored, ["x"], [F.desc("similarity"), F.col("y")], k).select("x", "y", "similarity")
+    near = top_k_per_group(compared, ["x"], [F.desc("similarity"), F.col("y")], k).select("x", "y", "similarity")
 
     # Back from distinct vectors to rows: k + 1 rows of a vector are enough for any other row.
     shown = top_k_per_group(members, ["bag"], [F.col("id")], k + 1).select(F.col("bag").alias("y"), F.col("id").alias("other"))

@@ -60,6 +60,23 @@ def test_search_compares_few_pairs(spark, monkeypatch):
     assert pairs[0].count() < len(bags) ** 2 / 2 * 0.1
 
 
+def test_few_words_give_few_pairs(spark, monkeypatch):
+    """Every row shares words with most others, as descriptions of one small vocabulary do; blocks are compared instead."""
+    draw = random.Random(6)
+    bags = {i: {f"w{w}": draw.uniform(0.1, 3) for w in draw.sample(range(60), 12)} | {f"own{i // 3}": 1.0} for i in range(400)}
+    pairs = []
+    shared = nearest._shared
+    monkeypatch.setattr(nearest, "_shared", lambda postings: pairs.append(shared(postings)) or pairs[-1])
+    monkeypatch.setattr(nearest, "ROWS_PER_BLOCK", 90, raising=False)
+    monkeypatch.setattr(nearest, "PAIRS_PER_VECTOR", 10, raising=False)
+    vectors = spark.createDataFrame([(i, list(bag.items())) for i, bag in bags.items()], "id long, terms array<struct<word string, weight double>>")
+    found = defaultdict(list)
+    for r in nearest.most_similar(vectors, 5).orderBy("id", "rank").collect():
+        found[r.id].append((r.other, r.similarity))
+    check(found, bags, 5)
+    assert 0 < pairs[0].count() <= 10 * len(bags)
+
+
 def test_search_of_nothing(spark):
     assert nearest.most_similar(spark.createDataFrame([], "id long, terms array<struct<word string, weight double>>"), 5).count() == 0
 

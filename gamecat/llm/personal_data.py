@@ -11,8 +11,9 @@ kind, the lowest that keeps ``precision``; where there is none, nothing is
 added.
 
 Positions are code points, ends exclusive. Null and empty texts have no
-spans. Repeated rows get the same spans. Training uses about
-``training_rows`` proposals, drawn by a hash from all of them.
+spans. Repeated rows get the same spans. The trees and thresholds come from
+all proposals: those that look the same to the trees are counted, and each
+look is learned once, weighted by its count.
 """
 
 from __future__ import annotations
@@ -138,25 +139,22 @@ def _with_features(df: DataFrame) -> DataFrame:
     return df.withColumns(_features(F.col("kind"), F.col("value"), F.col("before")))
 
 
-def _accepted(proposals: DataFrame, training_rows: int, precision: float, seed: int = 5) -> DataFrame | None:
+def _accepted(proposals: DataFrame, precision: float, seed: int = 5) -> DataFrame | None:
     """Proposals without a strict span that the trees accept; None if there is nothing to learn from."""
-    counts = {x["sure"]: x["count"] for x in proposals.groupBy("sure").count().collect()}
-    if len(counts) < 2:
-        return None
-    drawn = F.pmod(F.xxhash64(ROW, "start", "kind"), F.lit(1_000_000))
-    sample = proposals.where(drawn < F.lit(1_000_000 * min(1.0, training_rows / sum(counts.values()))))
     forms = F.when(F.col("sure"), F.array("value", _altered(F.col("kind"), F.col("value")))).otherwise(F.array("value"))
-    sample = sample.withColumn("value", F.explode(forms)).withColumn("fold", F.pmod(F.xxhash64("start", ROW), F.lit(3)))
+    examples = proposals.withColumn("value", F.explode(forms)).withColumn("held_out", F.pmod(F.xxhash64("start", ROW), F.lit(3)) == 0)
     names = list(_features(F.lit(""), F.lit(""), F.lit("")))
-    sample = stored(_with_features(sample).select(F.col("sure").cast("double").alias("label"), "kind", "fold", *names), "personal-data")
-    training = sample.where("fold > 0")
+    looks = _with_features(examples).groupBy(F.col("sure").cast("double").alias("label"), "kind", "held_out", *names)
+    looks = stored(looks.agg(F.count("*").cast("double").alias("n")), "personal-data")
+    training = looks.where("not held_out")
     if training.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed)
+    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed, weightCol="n")
     model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]).fit(training)
     chance = vector_to_array(F.col("probability"))[1]
 
-    bins = model.transform(sample.where("fold = 0")).groupBy("kind", F.floor(chance * 50).alias("bin")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    bins = model.transform(looks.where("held_out")).groupBy("kind", F.floor(chance * 50).alias("bin"))
+    bins = bins.agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     least = dict.fromkeys(KINDS, 2.0)
     totals = dict.fromkeys(KINDS, (0.0, 0))
     for x in sorted(bins.collect(), key=lambda x: -x["bin"]):
@@ -168,9 +166,7 @@ def _accepted(proposals: DataFrame, training_rows: int, precision: float, seed:
     return model.transform(_with_features(proposals.where(~F.col("sure")))).where(chance >= threshold)
 
 
-def find_personal_data(
-    docs: DataFrame, text_col: str = "text", training_rows: int = 30_000, precision: float = 0.98, into: str = "personal"
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float = 0.98, into: str = "personal") -> DataFrame:
     """Add ``into``: strict and added spans, each an array of (start, kind number from 1, end), in order."""
     keyed = numbered(docs)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -185,7 +181,7 @@ def find_personal_data(
     strict = listed(found.where("strict"), "strict")
     none = F.array().cast(strict.schema["__strict"].dataType)
     out = keyed.drop(into).join(strict, F.col(ROW) == F.col("__strict_of"), "left")
-    accepted = _accepted(found.where("not strict"), training_rows, precision)
+    accepted = _accepted(found.where("not strict"), precision)
     if accepted is None:
         out = out.withColumns({"__added": none, "__added_of": F.lit(None)})
     else:

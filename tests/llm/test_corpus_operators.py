@@ -288,6 +288,21 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def test_personal_data_is_learned_from_all_proposals(spark, tmp_path, monkeypatch):
+    """Addresses and numbers are made up for the test."""
+    texts = [" ".join(f"write to u{i}x{j}@example.org or ask for 030 {2000 + j} 4417," for j in range(500)) for i in range(40)]
+    spark.createDataFrame([(text,) for text in texts], "text string").write.parquet(str(tmp_path / "docs"))
+    kept, keep = [], personal_data.stored
+    monkeypatch.setattr(personal_data, "stored", lambda df, name: kept.append(keep(df, name)) or kept[-1])
+    personal_data.find_personal_data(spark.read.parquet(str(tmp_path / "docs")))
+    found, looks = kept
+    sure, others = (found.where("not strict").where(F.col("sure") == x).count() for x in (True, False))
+    assert sure == 20_000 and others >= 20_000
+    # Sure ones are learned in two forms.
+    assert looks.agg(F.sum("n")).first()[0] == 2 * sure + others
+    assert looks.count() < 1_000
+
+
 def test_personal_data_equals_plain_patterns(spark, tmp_path):
     """Random strings of the characters that matter, and addresses and numbers made up for the test, many in one text."""
     draw = random.Random(12)

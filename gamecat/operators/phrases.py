@@ -19,7 +19,8 @@ WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 def _anchors(text: Column) -> Column:
     """Pairs of neighbouring words; for phrases of fewer words, the single words and an empty one as well."""
     words = F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), F.lit(0))
-    pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
+    # A lookup of the next word inside the function would split the whole text again for each word.
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat_ws(" ", word, following))
     return F.array_distinct(F.concat(F.array(F.lit("")), words, pairs))
 
 

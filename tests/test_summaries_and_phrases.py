@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -111,3 +112,12 @@ def test_set_phrases_come_first(spark):
     assert (best.first_word, best.second_word, best.n_pairs) == ("open", "world", 30)
     assert not {("big", "new"), ("new", "big")} & {(r.first_word, r.second_word) for r in found}
     assert max(Counter((r.first_word, r.second_word) for r in found).values()) == 1
+
+
+def test_long_texts_are_split_into_words_once(spark):
+    """Splitting the text again for each of its words would take minutes."""
+    text = " ".join(f"word{i}" for i in range(60_000)) + " Iron Tides"
+    began = time.monotonic()
+    found = find_phrases(spark.createDataFrame([(1, text)], "id long, text string"), spark.createDataFrame([("iron tides",)], "phrase string"))
+    assert [tuple(r) for r in found.collect()] == [(1, "iron tides", 1)]
+    assert time.monotonic() - began < 60

@@ -7,6 +7,7 @@ import random
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from gamecat.plans import common, models, reports
@@ -87,3 +88,22 @@ def test_report_suite_reads_a_csv_delivery(spark, sf0001):
     }
     assert from_csv["most_recommended"] == from_table["most_recommended"] == 10
     assert from_csv["avg_price_by_score"] == from_table["avg_price_by_score"]
+
+
+def test_score_model_learns_from_parts_of_bounded_size(spark, sf0001, monkeypatch):
+    """One file may hold all listings, but no task gets them all."""
+    given = []
+
+    class Pipeline:
+        def fit(self, rows):
+            given.append(rows)
+            raise InterruptedError
+
+    monkeypatch.setattr(models, "LISTINGS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(models, "score_pipeline", lambda seed: Pipeline())
+    for job in (models.metacritic_score_model, models.train_score_model):
+        with pytest.raises(InterruptedError):
+            job(spark, sf0001)
+    for rows in given:
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) > 20 and max(sizes) <= 20
